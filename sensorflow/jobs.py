@@ -50,3 +50,183 @@ def feature_snapshot_strict(spark: SparkSession, folder: str, as_of: str = SNAPS
     """The feature row under the strict reading: all five hours, no future samples,
     a true 240-minute window."""
     return _snapshot(spark, folder, as_of, STRICT)
+
+
+# ---------------------------------------------------------------- dimensions
+
+def tag_catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The id-to-name lookup the ingest joins against."""
+    from sensorflow.sources.catalog import tag_catalog_scan as scan
+    return scan(_tables(spark, folder).catalog)
+
+
+def tag_window_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tag's window length in minutes."""
+    from sensorflow.sources.catalog import tag_window_scan as scan
+    return scan(_tables(spark, folder).windows)
+
+
+def catalog_allowlist_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog restricted to the monitored tags."""
+    from sensorflow.operators.enrich import catalog_allowlist_filter as restrict
+    from sensorflow.sources.catalog import tag_catalog_scan as scan
+    t = _tables(spark, folder)
+    return restrict(scan(t.catalog), [n for _, n in monitored_list(t.monitored)])
+
+
+def sanitize_tag_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Column names for every tag name, flagging names that would share a column."""
+    from sensorflow.operators.reports import sanitize_tag_names as sanitize
+    t = _tables(spark, folder)
+    return sanitize(t.catalog, t.monitored)
+
+
+def monitored_config_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of the allow-list against the catalog and windows."""
+    from sensorflow.operators.reports import monitored_config_check as check
+    t = _tables(spark, folder)
+    return check(t.monitored, t.catalog, t.windows)
+
+
+# ---------------------------------------------------------------- archive
+
+def lookback_partition_scan(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Archive rows a feature row at ``as_of`` may use (the pruned hour partitions)."""
+    from sensorflow.sources.archive import lookback_partition_scan as scan
+    return scan(_tables(spark, folder).archive, as_of, DEFAULT)
+
+
+def archive_hour_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every arrival hour with its row and tag counts."""
+    from sensorflow.sources.archive import archive_hour_inventory as inventory
+    return inventory(_tables(spark, folder).archive)
+
+
+def allowlist_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive rows of the monitored tags only."""
+    from sensorflow.operators.enrich import allowlist_filter as keep
+    t = _tables(spark, folder)
+    return keep(t.archive, [n for _, n in monitored_list(t.monitored)])
+
+
+def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct samples of the archive with first arrival and copy count."""
+    from sensorflow.operators.dedupe import dedupe_readings as dedupe
+    return dedupe(_tables(spark, folder).archive)
+
+
+def parse_sample_time(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorflow.operators import reports
+    return reports.parse_sample_time(_tables(spark, folder).archive)
+
+
+def value_to_double(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorflow.operators import reports
+    return reports.value_to_double(_tables(spark, folder).archive)
+
+
+def unparsable_readings(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Quarantine rows that can never count; they are written apart from the archive
+    and returned as read back."""
+    from sensorflow.operators import reports
+    rows = reports.unparsable_readings(_tables(spark, folder).archive)
+    path = quarantine_path or run_dir(spark, "quarantine")
+    rows.write.mode("append").partitionBy("problem").parquet(path)
+    return spark.read.parquet(path).select(*rows.columns)
+
+
+def avg_by_tag(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorflow.operators import reports
+    return reports.avg_by_tag(_tables(spark, folder).archive)
+
+
+def hourly_tag_averages(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorflow.operators import reports
+    return reports.hourly_tag_averages(_tables(spark, folder).archive)
+
+
+def late_and_future_readings(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorflow.operators import reports
+    return reports.late_and_future_readings(_tables(spark, folder).archive)
+
+
+def batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorflow.operators import reports
+    return reports.batch_row_counts(_tables(spark, folder).archive)
+
+
+def tag_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorflow.operators import reports
+    t = _tables(spark, folder)
+    return reports.tag_last_seen(t.catalog, t.archive)
+
+
+def tag_value_map(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorflow.operators import reports
+    return reports.tag_value_map(_tables(spark, folder).archive)
+
+
+# ---------------------------------------------------------------- stages of the feature row
+
+def _stages(spark: SparkSession, folder: str, as_of: str, cfg: FeatureConfig = DEFAULT):
+    from sensorflow.plans.stages import SnapshotStages
+    t = _tables(spark, folder)
+    return SnapshotStages(t.archive, t.windows, monitored_list(t.monitored, cfg), as_of, cfg)
+
+
+def join_tag_windows(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    return _stages(spark, folder, as_of).with_windows
+
+
+def window_class_filter(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    return _stages(spark, folder, as_of).supported
+
+
+def trailing_time_filter(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    return _stages(spark, folder, as_of).timed
+
+
+def trailing_avg_by_tag(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    return _stages(spark, folder, as_of).trailing_avgs
+
+
+def lookback_avg_by_tag(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """240-minute tags averaged over everything scanned, as the live job does."""
+    return _stages(spark, folder, as_of).lookback_avgs
+
+
+def trailing_avg_240(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """240-minute tags averaged over a true 240-minute window (strict lookback)."""
+    return _stages(spark, folder, as_of, STRICT).lookback_avgs
+
+
+def union_window_results(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    return _stages(spark, folder, as_of).union
+
+
+def tag_feature_values(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    return _stages(spark, folder, as_of).feature_values
+
+
+def pivot_tag_averages(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    return _stages(spark, folder, as_of).pivot
+
+
+def count_tags_in_period(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    return _stages(spark, folder, as_of).count_in_period
+
+
+def attach_avg_to_readings(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    return _stages(spark, folder, as_of).attached
+
+
+# ---------------------------------------------------------------- documents
+
+# Keywords whose lines are gathered by the keyword report.
+KEYWORDS = ("tion", "chen", "the", "ist", "ment")
+
+
+def keyword_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document line containing each keyword."""
+    from sensorflow.operators.keywords import keyword_group as group
+    return group(_tables(spark, folder).documents, KEYWORDS)
