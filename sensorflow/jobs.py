@@ -230,3 +230,310 @@ def keyword_group(spark: SparkSession, folder: str) -> DataFrame:
     """Every document line containing each keyword."""
     from sensorflow.operators.keywords import keyword_group as group
     return group(_tables(spark, folder).documents, KEYWORDS)
+
+
+# ---------------------------------------------------------------- replays
+
+def _replay(spark: SparkSession, folder: str, cfg: FeatureConfig) -> DataFrame:
+    from sensorflow.plans.replay import snapshot_replay as replay
+    t = _tables(spark, folder)
+    return replay(t.archive, t.windows, monitored_list(t.monitored, cfg), t.replay_times, cfg)
+
+
+def snapshot_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature row at every requested past instant, as the live job would have published it."""
+    return _replay(spark, folder, DEFAULT)
+
+
+def snapshot_replay_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict feature row at every requested past instant."""
+    return _replay(spark, folder, STRICT)
+
+
+# Whole minutes of the backfilled day (first instant and count).
+BACKFILL_START = "2026-03-08 00:00:00"
+BACKFILL_MINUTES = 1200
+
+
+def minute_feature_backfill(spark: SparkSession, folder: str, start: str = BACKFILL_START,
+                            minutes: int = BACKFILL_MINUTES) -> DataFrame:
+    """Long-form feature values at every whole minute of a day, from the archive."""
+    from pyspark.sql import functions as F
+
+    from sensorflow.operators.features import monitored_frame, tag_feature_values
+    from sensorflow.plans.sweep import grid_instant, grid_means
+    from sensorflow.timeutil import floor_seconds
+
+    t = _tables(spark, folder)
+    monitored = monitored_list(t.monitored)
+    t0 = floor_seconds(start)
+    means = grid_means(t.archive, t.windows, [n for _, n in monitored], t0, minutes, DEFAULT)
+    values = tag_feature_values(means, monitored_frame(spark, monitored), keys=["_k"])
+    return values.select(grid_instant(t0).alias("as_of"), "position", "tagname", "value", "windows")
+
+
+# ---------------------------------------------------------------- XML drops
+
+def xml_tag_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every well-formed <tag> record of every drop, as nested all-text rows."""
+    from sensorflow.sources import xml_drops
+    return xml_drops.xml_tag_records(_tables(spark, folder).xml_drops)
+
+
+def flatten_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat reading per sample, with its tag number and source file."""
+    from sensorflow.sources import xml_drops
+    return xml_drops.flatten_readings(_tables(spark, folder).xml_drops)
+
+
+def join_tag_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings named from the catalog; unknown ids dropped."""
+    from sensorflow.operators.enrich import join_tag_names as name
+    from sensorflow.sources import xml_drops
+    from sensorflow.sources.catalog import tag_catalog_scan as scan
+    t = _tables(spark, folder)
+    return name(xml_drops.flatten_readings(t.xml_drops), scan(t.catalog)).select(
+        "file_path", "tagno", "tagname", "timestamp1", "value", "confidence")
+
+
+def unknown_tag_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose tag number is not in the catalog."""
+    from sensorflow.operators.enrich import unknown_tag_readings as unknown
+    from sensorflow.sources import xml_drops
+    from sensorflow.sources.catalog import tag_catalog_scan as scan
+    t = _tables(spark, folder)
+    return unknown(xml_drops.flatten_readings(t.xml_drops), scan(t.catalog))
+
+
+def xml_corrupt_records(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Drops holding malformed records; the bad records' texts go to a quarantine folder."""
+    from sensorflow.sources import xml_drops
+    drops = _tables(spark, folder).xml_drops
+    path = quarantine_path or run_dir(spark, "xml_quarantine")
+    xml_drops.corrupt_records(drops).write.mode("append").parquet(path)
+    return spark.read.parquet(path).select("file_path", "modified_at").distinct()
+
+
+def distinct_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorflow.sources import xml_drops
+    return xml_drops.distinct_source_files(_tables(spark, folder).xml_drops)
+
+
+def skip_empty_drops(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorflow.sources import xml_drops
+    return xml_drops.skip_empty_drops(_tables(spark, folder).xml_drops)
+
+
+# Batch time and largest file age of the age-filtered pickup.
+PICKUP_TIME = "2026-03-09 00:00:00"
+PICKUP_MAX_AGE_SECONDS = 3600
+
+
+def file_age_filter(spark: SparkSession, folder: str, batch_time: str = PICKUP_TIME,
+                    max_age_seconds: int = PICKUP_MAX_AGE_SECONDS) -> DataFrame:
+    """Drops that landed within the allowed age before the batch time."""
+    from sensorflow.sources import xml_drops
+    return xml_drops.file_age_filter(_tables(spark, folder).xml_drops, instant_lit(batch_time), max_age_seconds)
+
+
+def redelivered_drops(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorflow.sources import xml_drops
+    return xml_drops.redelivered_drops(_tables(spark, folder).xml_drops)
+
+
+def _ingest_rows(spark: SparkSession, folder: str, arrival=None, upto: str | None = None):
+    from sensorflow.plans.ingest import archive_rows
+    from sensorflow.sources.catalog import tag_catalog_scan as scan
+    t = _tables(spark, folder)
+    drops = t.xml_drops
+    if upto is not None:
+        drops = drops.filter(drops["modified_at"] <= instant_lit(upto))
+    return t, archive_rows(drops, scan(t.catalog), arrival)
+
+
+def xml_ingest_archive(spark: SparkSession, folder: str, archive_path: str | None = None) -> DataFrame:
+    """Archive every landed drop: known-tag readings, partitioned by arrival hour.
+
+    Malformed records are quarantined with their file and readings of unknown
+    tag ids are reported, both beside the archive; the archive is returned as
+    read back.
+    """
+    from sensorflow.operators.enrich import unknown_tag_readings as unknown
+    from sensorflow.sinks.archive import read_archive, write_archive_batch
+    from sensorflow.sources import xml_drops
+    from sensorflow.sources.catalog import tag_catalog_scan as scan
+    t, rows = _ingest_rows(spark, folder)
+    root = archive_path or run_dir(spark, "archive")
+    write_archive_batch(rows, root, batch_id=0)
+    xml_drops.corrupt_records(t.xml_drops).write.mode("overwrite").parquet(f"{root}_quarantine")
+    unknown(xml_drops.flatten_readings(t.xml_drops), scan(t.catalog)).write.mode("overwrite").parquet(
+        f"{root}_unknown_tags")
+    return read_archive(spark, root)
+
+
+def archive_partition_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ingested rows as hour-partitioned Parquet (twice under one batch id,
+    which must leave them once) and read them back."""
+    from sensorflow.sinks.archive import read_archive, write_archive_batch
+    _, rows = _ingest_rows(spark, folder)
+    root = run_dir(spark, "archive")
+    write_archive_batch(rows, root, batch_id=1)
+    write_archive_batch(rows, root, batch_id=1)
+    return read_archive(spark, root)
+
+
+def archive_hour_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the archive into a few large files per hour and read it back."""
+    from sensorflow.sinks.archive import compact_archive
+    from sensorflow.sources.tables import ARCHIVE_COLUMNS
+    root = run_dir(spark, "archive_compacted")
+    compact_archive(_tables(spark, folder).archive, root)
+    return spark.read.parquet(root).select(*ARCHIVE_COLUMNS)
+
+
+# The one-tick batch: drops landed by this instant are archived, then published.
+TICK = "2026-03-08 20:30:00"
+
+
+def ingest_then_snapshot(spark: SparkSession, folder: str, tick: str = TICK) -> DataFrame:
+    """One batch tick as a batch: archive the drops landed by ``tick`` (arrival =
+    tick), then publish the feature row at the tick over the combined archive."""
+    from sensorflow.sinks.archive import read_archive, write_archive_batch
+    from sensorflow.sources.tables import ARCHIVE_COLUMNS
+    from sensorflow.timeutil import floor_seconds
+    t, rows = _ingest_rows(spark, folder, arrival=instant_lit(tick), upto=tick)
+    root = run_dir(spark, "archive")
+    write_archive_batch(rows, root, batch_id=floor_seconds(tick))
+    archive = t.archive.select(*ARCHIVE_COLUMNS).unionByName(read_archive(spark, root))
+    row = snapshot_plan.feature_snapshot(archive, t.windows, monitored_list(t.monitored), tick, DEFAULT)
+    path = run_dir(spark, "feature_table")
+    feature_table.append_by_name(row, path)
+    return spark.read.parquet(path)
+
+
+# Ticks of the replayed live job: every whole minute in (start, end].
+TICKS_AFTER = "2026-03-08 20:00:00"
+TICKS_UNTIL = "2026-03-09 00:00:00"
+
+
+def drop_tick_replay(spark: SparkSession, folder: str, after: str = TICKS_AFTER, until: str = TICKS_UNTIL) -> DataFrame:
+    """Replay the live job minute by minute over the drops.
+
+    Each drop belongs to the first whole-minute tick at or after it lands; its
+    readings take the tick as arrival and are archived first (one batch id per
+    tick).  A tick whose batch has readings publishes the feature row over the
+    archive as it stood then.  All ticks are computed in one pass over the
+    minute grid (see :mod:`sensorflow.plans.sweep`) and appended to the feature
+    table, which is returned.
+    """
+    from pyspark.sql import functions as F
+
+    from sensorflow.operators.features import TIME_PART_COLUMNS, feature_columns, wide_features, with_time_parts
+    from sensorflow.plans.ingest import minute_tick
+    from sensorflow.plans.sweep import grid_instant, grid_means
+    from sensorflow.sinks.archive import read_archive
+    from sensorflow.sources.tables import ARCHIVE_COLUMNS
+    from sensorflow.timeutil import floor_seconds
+
+    t = _tables(spark, folder)
+    lo, hi = floor_seconds(after), floor_seconds(until)
+    drops = t.xml_drops.filter(
+        (F.col("modified_at") > instant_lit(after)) & (F.col("modified_at") <= instant_lit(until)))
+    from sensorflow.plans.ingest import archive_rows
+    from sensorflow.sources.catalog import tag_catalog_scan as scan
+    rows = archive_rows(drops, scan(t.catalog), arrival=minute_tick(F.col("modified_at")))
+    root = run_dir(spark, "archive")
+    _write_ticks(rows, root)
+    archive = t.archive.select(*ARCHIVE_COLUMNS).unionByName(read_archive(spark, root))
+    monitored = monitored_list(t.monitored)
+    t0, steps = lo + 60, (hi - lo) // 60
+    means = grid_means(archive, t.windows, [n for _, n in monitored], t0, steps, DEFAULT)
+    ticks = (
+        read_archive(spark, root)
+        .select(((F.unix_seconds(F.to_timestamp("processed_timestamp")) - t0) / 60).cast("bigint").alias("_k"))
+        .distinct()
+    )
+    wide = wide_features(means.join(ticks, "_k", "left_semi"), monitored, ["_k"])
+    out = with_time_parts(wide.withColumn("datetimeval", grid_instant(t0))).select(
+        "datetimeval", *feature_columns(monitored), *TIME_PART_COLUMNS, "alltagsinperiod")
+    path = run_dir(spark, "feature_table")
+    feature_table.append_by_name(out, path)
+    return spark.read.parquet(path)
+
+
+def _write_ticks(rows: DataFrame, root: str) -> None:
+    """Archive each tick's readings under its own batch id (the tick's Unix seconds)."""
+    from pyspark.sql import functions as F
+
+    from sensorflow.sources.tables import ARCHIVE_COLUMNS, PARTITION_COLUMNS
+    (
+        rows.select(*ARCHIVE_COLUMNS)
+        .withColumn("batch_id", F.unix_seconds(F.to_timestamp("processed_timestamp")))
+        .hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION_COLUMNS, "batch_id").parquet(root)
+    )
+
+
+# ---------------------------------------------------------------- feature table
+
+def feature_table_append(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Append the feature row to an existing table whose columns are in another
+    order; values land in their own named columns."""
+    from pyspark.sql.types import StructType
+
+    row = _snapshot(spark, folder, as_of, DEFAULT)
+    from sensorflow.operators.features import feature_columns
+
+    tags = set(feature_columns(monitored_list(_tables(spark, folder).monitored)))
+    fields = row.schema.fields
+    tag_fields = sorted((f for f in fields if f.name in tags), key=lambda f: f.name)
+    rest = [f for f in fields if f.name not in tags]
+    path = run_dir(spark, "feature_table")
+    feature_table.create_empty(spark, path, StructType(tag_fields + rest))
+    feature_table.append_by_name(row, path)
+    return spark.read.parquet(path).select(*row.columns)
+
+
+def _empty_table(spark: SparkSession, schema, name: str) -> tuple[str, str]:
+    import uuid
+    table = f"{name}_{uuid.uuid4().hex[:10]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{run_dir(spark, name)}'")
+    return table, cols
+
+
+def sql_insert(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Append the feature row through a temporary view and ``INSERT ... BY NAME``."""
+    row = _snapshot(spark, folder, as_of, DEFAULT)
+    table, _ = _empty_table(spark, row.schema, "feature_rows")
+    feature_table.sql_insert(row, table)
+    return spark.table(table).select(*row.columns)
+
+
+def save_as_table(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Create the feature table on first save, then append the same row again."""
+    import uuid
+    row = _snapshot(spark, folder, as_of, DEFAULT)
+    table = f"feature_history_{uuid.uuid4().hex[:10]}"
+    path = run_dir(spark, "feature_history")
+    feature_table.save_as_table(row, table, path)
+    feature_table.save_as_table(row, table, path)
+    return spark.table(table).select(*row.columns)
+
+
+def feature_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge replayed rows into the feature table keyed by snapshot time, twice;
+    the rerun replaces rather than repeats."""
+    rows = _replay(spark, folder, DEFAULT).drop("replay_id")
+    path = run_dir(spark, "feature_table")
+    feature_table.merge_by_key(rows, path)
+    return feature_table.merge_by_key(rows, path)
+
+
+def csv_export(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Export the long-form feature values as CSV with a header and read them back."""
+    values = _stages(spark, folder, as_of).feature_values
+    path = run_dir(spark, "csv_export")
+    feature_table.csv_export(values, path)
+    return feature_table.read_csv_export(spark, path, values.schema)

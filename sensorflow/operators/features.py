@@ -74,9 +74,10 @@ def feature_columns(monitored: Sequence[tuple[int, str]]) -> list[str]:
 def feature_row(means: DataFrame, monitored: Sequence[tuple[int, str]], keys: Sequence[str] = ("datetimeval",)) -> DataFrame:
     """The wide feature row(s) with calendar parts and the count of means.
 
-    ``keys`` must include ``datetimeval``; extra keys (a replay id) come first.
+    ``keys`` must include ``datetimeval``; extra keys (a replay id) come first and
+    keys starting with ``_`` are internal and dropped.
     """
     wide = wide_features(means, monitored, keys)
-    extra = [k for k in keys if k != "datetimeval"]
+    extra = [k for k in keys if k != "datetimeval" and not k.startswith("_")]
     out = with_time_parts(wide)
     return out.select(*extra, "datetimeval", *feature_columns(monitored), *TIME_PART_COLUMNS, "alltagsinperiod")
