@@ -87,10 +87,13 @@ def window_means(
     before deduplication and shrink the shuffle; the result equals deduplicating
     first.  Two hash aggregates follow: distinct samples, then the means.
     """
-    joined = window_class_filter(join_tag_windows(rows, windows), cfg)
-    kept = joined.withColumn("_v", value_double("value")).filter(
-        F.col("_v").isNotNull() & counts_at(as_of_s, cfg)
+    # Parse each row once, before the join multiplies tags listed under two windows.
+    parsed = rows.withColumns({"_v": value_double("value"), "_st": sample_epoch("timestamp1")}).filter(
+        F.col("_v").isNotNull()
     )
+    joined = window_class_filter(join_tag_windows(parsed, windows), cfg)
+    untimed = _isin(F.col("windowsec"), cfg.untimed_windows)
+    kept = joined.filter(untimed | in_window(F.col("_st"), as_of_s, cfg))
     sample_cols = [*keys, "tagname", "windowsec", *SAMPLE_KEYS[1:]]
     distinct = kept.select(*sample_cols, "_v").dropDuplicates(sample_cols)
     return distinct.groupBy(*keys, "tagname", "windowsec").agg(
