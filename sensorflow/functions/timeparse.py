@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# month/day/year hour:minute:second at the start of the text; anything after the
-# seconds is ignored.
-SAMPLE_TIME_PREFIX = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})"
+# month/day/year hour:minute:second at the start of the text (one or two digits
+# each, four for the year); anything after the seconds is ignored.
+SAMPLE_TIME_PREFIX = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}"
+SAMPLE_TIME_FORMAT = "M/d/yyyy H:m:s XXX"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,14 +23,13 @@ def _col(c: Column | str) -> Column:
 def sample_time(text: Column | str) -> Column:
     """Parse a sample-time text to a UTC timestamp; NULL when it has no valid prefix.
 
+    One regular-expression match extracts the prefix, which is parsed with an
+    explicit UTC offset so the result does not depend on the session zone.
     Impossible dates or times (month 13, March 32, hour 24, second 60) give NULL,
     as does a NULL text.  Runs entirely as JVM expressions.
     """
-    t = _col(text)
-    part = [F.regexp_extract(t, SAMPLE_TIME_PREFIX, i).cast("int") for i in range(1, 7)]
-    month, day, year, hour, minute, second = part
-    ts = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(t.rlike(SAMPLE_TIME_PREFIX) & (second < 60), ts)
+    prefix = F.regexp_extract(_col(text), SAMPLE_TIME_PREFIX, 0)
+    return F.try_to_timestamp(F.concat(prefix, F.lit(" +00:00")), F.lit(SAMPLE_TIME_FORMAT))
 
 
 def sample_epoch(text: Column | str) -> Column:

@@ -5,24 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number: optional sign, digits with an optional fraction (or a fraction
-# alone), optional exponent.  Status texts such as 'Bad Input' do not match.
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number (optional sign, digits with an optional fraction or a fraction
+# alone, optional exponent), or NaN / Infinity in any case.  Status texts such as
+# 'Bad Input' do not match.
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i)(nan|[+-]?infinity)$"
+# White space trimmed before reading.
+BLANKS = " \t\n\r\f\u000b"
 
 
 def value_double(text: Column | str) -> Column:
     """Read a value text as a double after trimming white space.
 
-    Status texts, the empty text and NULL give NULL.  'NaN' and 'Infinity' in any
-    case (Infinity optionally signed) give those doubles.  The regular expression
-    gates the cast so that texts Spark would otherwise accept, such as '1d', stay
-    missing.
+    Status texts, the empty text and NULL give NULL.  The cast runs first and
+    the regular expression only confirms texts the cast accepted, so texts Spark
+    would otherwise read, such as '1d' or 'inf', stay missing.
     """
-    t = F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"^\s+|\s+$", "")
-    low = F.lower(t)
-    return (
-        F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
-        .when(low == "nan", F.lit(float("nan")))
-        .when(low.isin("infinity", "+infinity"), F.lit(float("inf")))
-        .when(low == "-infinity", F.lit(float("-inf")))
-    )
+    t = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(BLANKS))
+    number = t.try_cast("double")
+    return F.when(number.isNotNull() & t.rlike(NUMBER_TEXT), number)

@@ -24,10 +24,15 @@ def _isin(c: Column, values: Sequence[int]) -> Column:
     return c.isin(list(values)) if values else F.lit(False)
 
 
-def join_tag_windows(samples: DataFrame, windows: DataFrame) -> DataFrame:
-    """Pair each sample with every window row of its tag; tags without one drop out."""
-    w = broadcast_bounded(windows.select("tagname", "windowsec"))
-    return samples.join(w, "tagname", "inner")
+def join_tag_windows(samples: DataFrame, windows: DataFrame, bounded: bool = False) -> DataFrame:
+    """Pair each sample with every window row of its tag; tags without one drop out.
+
+    ``bounded`` states that ``windows`` is already known to be small (restricted
+    to the allow-list and the supported lengths), so it is broadcast without
+    counting it first.
+    """
+    w = windows.select("tagname", "windowsec")
+    return samples.join(F.broadcast(w) if bounded else broadcast_bounded(w), "tagname", "inner")
 
 
 def window_class_filter(df: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
@@ -81,7 +86,8 @@ def window_means(
 ) -> DataFrame:
     """Mean per (tag, window) of the distinct samples that count at the instant.
 
-    ``rows`` are allow-listed lookback rows; ``keys`` names extra grouping
+    ``rows`` are allow-listed lookback rows and ``windows`` the allow-listed
+    window rows; ``keys`` names extra grouping
     columns (such as a replay id) that carry their own ``as_of_s``.  The window
     test and the value parse depend only on the sample's texts, so they run
     before deduplication and shrink the shuffle; the result equals deduplicating
@@ -91,7 +97,10 @@ def window_means(
     parsed = rows.withColumns({"_v": value_double("value"), "_st": sample_epoch("timestamp1")}).filter(
         F.col("_v").isNotNull()
     )
-    joined = window_class_filter(join_tag_windows(parsed, windows), cfg)
+    # Distinct (tag, supported window) pairs of allow-listed tags: at most
+    # allow-list length x number of supported windows rows, safe to broadcast.
+    supported = window_class_filter(windows.select("tagname", "windowsec"), cfg).distinct()
+    joined = join_tag_windows(parsed, supported, bounded=True)
     untimed = _isin(F.col("windowsec"), cfg.untimed_windows)
     kept = joined.filter(untimed | in_window(F.col("_st"), as_of_s, cfg))
     sample_cols = [*keys, "tagname", "windowsec", *SAMPLE_KEYS[1:]]

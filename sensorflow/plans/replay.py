@@ -11,6 +11,7 @@ use :mod:`sensorflow.plans.sweep` instead, which never copies rows per instant.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from sensorflow.operators.enrich import allowlist_filter
 from sensorflow.operators.features import feature_row
 from sensorflow.operators.joins import broadcast_bounded
 from sensorflow.operators.windows import window_means
+from sensorflow.sources.archive import hour_range
 from sensorflow.sources.tables import PARTITION_COLUMNS
 
 INSTANT_KEYS = ("datetimeval", "_as_of_s")
@@ -71,7 +73,16 @@ def replay_means(archive: DataFrame, windows: DataFrame, monitored: Sequence[tup
                  instants: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Window means per instant: (datetimeval, _as_of_s, tagname, windowsec, avg, samples)."""
     names = [n for _, n in monitored]
-    rows = replay_rows(archive, instants, names, cfg)
+    # The instants' overall span (one aggregate row) bounds the hours to scan, so
+    # the archive is pruned to them before the join.
+    span = instants.agg(F.unix_micros(F.min("datetimeval")).alias("lo"),
+                        F.unix_micros(F.max("datetimeval")).alias("hi")).first()
+    if span["lo"] is None:
+        scoped = archive.filter(F.lit(False))
+    else:
+        lo = datetime.fromtimestamp(span["lo"] / 1e6, tz=timezone.utc) - timedelta(hours=cfg.lookback_hours)
+        scoped = hour_range(archive, lo, datetime.fromtimestamp(span["hi"] / 1e6, tz=timezone.utc))
+    rows = replay_rows(scoped, instants, names, cfg)
     return window_means(rows, allowlist_filter(windows, names), F.col("_as_of_s"), cfg, keys=list(INSTANT_KEYS))
 
 

@@ -9,7 +9,7 @@ those folders and a flat file is pruned by its row-group statistics.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from sensorflow.config import FeatureConfig
 from sensorflow.functions.timeparse import arrival_time, hour_start
 from sensorflow.sources.tables import ARCHIVE_COLUMNS, PARTITION_COLUMNS
-from sensorflow.timeutil import instant_lit, previous_hours
+from sensorflow.timeutil import hour_floor, instant_lit, previous_hours
+
+# Longest hour range written out as an explicit list of partitions.
+MAX_LISTED_HOURS = 48
 
 
 def hour_predicate(hours: list[datetime]) -> Column:
@@ -31,6 +34,22 @@ def hour_predicate(hours: list[datetime]) -> Column:
     return pred
 
 
+def hour_range(archive: DataFrame, first, last) -> DataFrame:
+    """Archive rows whose arrival hour lies between the hours of ``first`` and ``last``.
+
+    A short range becomes an explicit list of hours, which is both a partition
+    filter and a Parquet row-group filter; a long one a comparison on the hour
+    start, which still prunes partitions.
+    """
+    lo, hi = hour_floor(first), hour_floor(last)
+    n = int((hi - lo).total_seconds() // 3600) + 1
+    if n <= 0:
+        return archive.filter(F.lit(False))
+    if n <= MAX_LISTED_HOURS:
+        return archive.filter(hour_predicate([lo + timedelta(hours=k) for k in range(n)]))
+    return archive.filter(hour_start().between(instant_lit(lo), instant_lit(hi)))
+
+
 def present_hours(archive: DataFrame, hours: list[datetime]) -> set[tuple[int, int, int, int]]:
     """Which of the given hours hold at least one archive row.
 
