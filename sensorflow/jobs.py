@@ -537,3 +537,14 @@ def csv_export(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) ->
     path = run_dir(spark, "csv_export")
     feature_table.csv_export(values, path)
     return feature_table.read_csv_export(spark, path, values.schema)
+
+
+def left_join_tag_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings named from the catalog, keeping unknown ids with a NULL tagname
+    (the live job drops them)."""
+    from sensorflow.operators.enrich import left_join_tag_names as name
+    from sensorflow.sources import xml_drops
+    from sensorflow.sources.catalog import tag_catalog_scan as scan
+    t = _tables(spark, folder)
+    return name(xml_drops.flatten_readings(t.xml_drops), scan(t.catalog)).select(
+        "file_path", "tagno", "tagname", "timestamp1", "value", "confidence")

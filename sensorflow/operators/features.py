@@ -81,3 +81,15 @@ def feature_row(means: DataFrame, monitored: Sequence[tuple[int, str]], keys: Se
     extra = [k for k in keys if k != "datetimeval" and not k.startswith("_")]
     out = with_time_parts(wide)
     return out.select(*extra, "datetimeval", *feature_columns(monitored), *TIME_PART_COLUMNS, "alltagsinperiod")
+
+
+def pad_missing_columns(df: DataFrame, columns: Sequence[str], data_type: str = "double") -> DataFrame:
+    """Add each expected column the frame lacks as a typed NULL, in one projection.
+
+    The feature row itself never needs this (its columns come from the
+    allow-list), but frames built elsewhere, such as a pivot without explicit
+    values, can be brought to the feature table's columns this way.
+    """
+    present = set(df.columns)
+    missing = [F.lit(None).cast(data_type).alias(c) for c in columns if c not in present]
+    return df.select("*", *missing) if missing else df
