@@ -359,15 +359,21 @@ def xml_ingest_archive(spark: SparkSession, folder: str, archive_path: str | Non
     read back.
     """
     from sensorflow.operators.enrich import unknown_tag_readings as unknown
+    from sensorflow.plans.ingest import archive_rows
     from sensorflow.sinks.archive import read_archive, write_archive_batch
     from sensorflow.sources import xml_drops
     from sensorflow.sources.catalog import tag_catalog_scan as scan
-    t, rows = _ingest_rows(spark, folder)
+    t = _tables(spark, folder)
+    catalog = scan(t.catalog)
     root = archive_path or run_dir(spark, "archive")
-    write_archive_batch(rows, root, batch_id=0)
-    xml_drops.corrupt_records(t.xml_drops).write.mode("overwrite").parquet(f"{root}_quarantine")
-    unknown(xml_drops.flatten_readings(t.xml_drops), scan(t.catalog)).write.mode("overwrite").parquet(
-        f"{root}_unknown_tags")
+    # The records feed three outputs; parse the drops once.
+    records = xml_drops.parsed_records(t.xml_drops).persist()
+    try:
+        write_archive_batch(archive_rows(t.xml_drops, catalog, parsed=records), root, batch_id=0)
+        xml_drops.corrupt_from_records(records).write.mode("overwrite").parquet(f"{root}_quarantine")
+        unknown(xml_drops.flatten_records(records), catalog).write.mode("overwrite").parquet(f"{root}_unknown_tags")
+    finally:
+        records.unpersist()
     return read_archive(spark, root)
 
 
@@ -431,7 +437,7 @@ def drop_tick_replay(spark: SparkSession, folder: str, after: str = TICKS_AFTER,
     from sensorflow.operators.features import TIME_PART_COLUMNS, feature_columns, wide_features, with_time_parts
     from sensorflow.plans.ingest import minute_tick
     from sensorflow.plans.sweep import grid_instant, grid_means
-    from sensorflow.sinks.archive import read_archive
+    from sensorflow.sinks.archive import read_archive, write_archive_batch
     from sensorflow.sources.tables import ARCHIVE_COLUMNS
     from sensorflow.timeutil import floor_seconds
 
@@ -443,7 +449,8 @@ def drop_tick_replay(spark: SparkSession, folder: str, after: str = TICKS_AFTER,
     from sensorflow.sources.catalog import tag_catalog_scan as scan
     rows = archive_rows(drops, scan(t.catalog), arrival=minute_tick(F.col("modified_at")))
     root = run_dir(spark, "archive")
-    _write_ticks(rows, root)
+    # One batch identity for the whole replay; rows keep their own tick as arrival.
+    write_archive_batch(rows, root, batch_id=lo)
     archive = t.archive.select(*ARCHIVE_COLUMNS).unionByName(read_archive(spark, root))
     monitored = monitored_list(t.monitored)
     t0, steps = lo + 60, (hi - lo) // 60
@@ -461,20 +468,6 @@ def drop_tick_replay(spark: SparkSession, folder: str, after: str = TICKS_AFTER,
     return spark.read.parquet(path)
 
 
-def _write_ticks(rows: DataFrame, root: str) -> None:
-    """Archive each tick's readings under its own batch id (the tick's Unix seconds)."""
-    from pyspark.sql import functions as F
-
-    from sensorflow.sources.tables import ARCHIVE_COLUMNS, PARTITION_COLUMNS
-    (
-        rows.select(*ARCHIVE_COLUMNS)
-        .withColumn("batch_id", F.unix_seconds(F.to_timestamp("processed_timestamp")))
-        .hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS, "batch_id").parquet(root)
-    )
-
-
 # ---------------------------------------------------------------- feature table
 
 def feature_table_append(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:

@@ -20,7 +20,7 @@ from sensorflow.config import FeatureConfig
 from sensorflow.functions.timeparse import arrival_time
 from sensorflow.operators.enrich import allowlist_filter
 from sensorflow.operators.features import feature_row
-from sensorflow.operators.joins import broadcast_bounded
+from sensorflow.operators.joins import BROADCAST_ROWS, broadcast_bounded
 from sensorflow.operators.windows import window_means
 from sensorflow.sources.archive import hour_range
 from sensorflow.sources.tables import PARTITION_COLUMNS
@@ -55,9 +55,19 @@ def lookback_pairs(archive: DataFrame, instants: DataFrame, cfg: FeatureConfig =
     return cand.select(*INSTANT_KEYS, *PARTITION_COLUMNS)
 
 
-def replay_rows(archive: DataFrame, instants: DataFrame, names: Sequence[str], cfg: FeatureConfig) -> DataFrame:
-    """Allow-listed archive rows in each instant's lookback that had arrived by then."""
-    pairs = broadcast_bounded(lookback_pairs(archive, instants, cfg))
+def replay_rows(archive: DataFrame, instants: DataFrame, names: Sequence[str], cfg: FeatureConfig,
+                n_instants: int | None = None) -> DataFrame:
+    """Allow-listed archive rows in each instant's lookback that had arrived by then.
+
+    The (instant, hour) pairs number at most ``lookback_hours + 1`` per instant;
+    with ``n_instants`` known that bound decides the broadcast without
+    computing the pairs twice.
+    """
+    pairs = lookback_pairs(archive, instants, cfg)
+    if n_instants is not None and n_instants * (cfg.lookback_hours + 1) <= BROADCAST_ROWS:
+        pairs = F.broadcast(pairs)
+    elif n_instants is None:
+        pairs = broadcast_bounded(pairs)
     rows = allowlist_filter(archive, names).join(pairs, list(PARTITION_COLUMNS), "inner")
     return rows.filter(arrival_time("processed_timestamp") <= F.col("datetimeval"))
 
@@ -76,13 +86,14 @@ def replay_means(archive: DataFrame, windows: DataFrame, monitored: Sequence[tup
     # The instants' overall span (one aggregate row) bounds the hours to scan, so
     # the archive is pruned to them before the join.
     span = instants.agg(F.unix_micros(F.min("datetimeval")).alias("lo"),
-                        F.unix_micros(F.max("datetimeval")).alias("hi")).first()
+                        F.unix_micros(F.max("datetimeval")).alias("hi"),
+                        F.count(F.lit(1)).alias("n")).first()
     if span["lo"] is None:
         scoped = archive.filter(F.lit(False))
     else:
         lo = datetime.fromtimestamp(span["lo"] / 1e6, tz=timezone.utc) - timedelta(hours=cfg.lookback_hours)
         scoped = hour_range(archive, lo, datetime.fromtimestamp(span["hi"] / 1e6, tz=timezone.utc))
-    rows = replay_rows(scoped, instants, names, cfg)
+    rows = replay_rows(scoped, instants, names, cfg, n_instants=span["n"])
     return window_means(rows, allowlist_filter(windows, names), F.col("_as_of_s"), cfg, keys=list(INSTANT_KEYS))
 
 

@@ -75,7 +75,12 @@ def xml_tag_records(drops: DataFrame) -> DataFrame:
 
 def flatten_readings(drops: DataFrame, keep_file_time: bool = False) -> DataFrame:
     """One flat reading per sample of every well-formed record, texts as written."""
-    recs = parsed_records(drops).filter("well_formed")
+    return flatten_records(parsed_records(drops), keep_file_time)
+
+
+def flatten_records(records: DataFrame, keep_file_time: bool = False) -> DataFrame:
+    """:func:`flatten_readings` from already parsed records."""
+    recs = records.filter("well_formed")
     extra = ["modified_at"] if keep_file_time else []
     return recs.select("file_path", *extra, "tagno", F.explode("tagdata").alias("_s")).select(
         "file_path", *extra, "tagno",
@@ -86,7 +91,12 @@ def flatten_readings(drops: DataFrame, keep_file_time: bool = False) -> DataFram
 
 def corrupt_records(drops: DataFrame) -> DataFrame:
     """Malformed records with their file and text, for the quarantine."""
-    return parsed_records(drops).filter(~F.col("well_formed")).select("file_path", "modified_at", "record_no", "record")
+    return corrupt_from_records(parsed_records(drops))
+
+
+def corrupt_from_records(records: DataFrame) -> DataFrame:
+    """:func:`corrupt_records` from already parsed records."""
+    return records.filter(~F.col("well_formed")).select("file_path", "modified_at", "record_no", "record")
 
 
 def xml_corrupt_records(drops: DataFrame) -> DataFrame:
