@@ -22,10 +22,12 @@ from sensorflow.operators.enrich import allowlist_filter
 from sensorflow.operators.features import feature_row
 from sensorflow.operators.joins import BROADCAST_ROWS, broadcast_bounded
 from sensorflow.operators.windows import window_means
-from sensorflow.sources.archive import hour_range
+from sensorflow.sources.archive import hour_list_filter, hour_range
 from sensorflow.sources.tables import PARTITION_COLUMNS
 
 INSTANT_KEYS = ("datetimeval", "_as_of_s")
+# Most distinct archive hours listed as a partition filter for one replay.
+MAX_SCAN_HOURS = 20_000
 
 
 def lookback_pairs(archive: DataFrame, instants: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
@@ -83,17 +85,23 @@ def replay_means(archive: DataFrame, windows: DataFrame, monitored: Sequence[tup
                  instants: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Window means per instant: (datetimeval, _as_of_s, tagname, windowsec, avg, samples)."""
     names = [n for _, n in monitored]
-    # The instants' overall span (one aggregate row) bounds the hours to scan, so
-    # the archive is pruned to them before the join.
-    span = instants.agg(F.unix_micros(F.min("datetimeval")).alias("lo"),
-                        F.unix_micros(F.max("datetimeval")).alias("hi"),
-                        F.count(F.lit(1)).alias("n")).first()
-    if span["lo"] is None:
-        scoped = archive.filter(F.lit(False))
+    # The hours any instant can read (at most one row per hour of the requests'
+    # span, a bound set by time, not data volume) become a partition filter.
+    reach = F.explode(F.sequence(F.lit(0), F.lit(cfg.lookback_hours))).alias("_k")
+    hours = (
+        instants.select(F.date_trunc("hour", "datetimeval").alias("_h"), reach)
+        .select(F.unix_seconds(F.col("_h") - F.make_interval(hours=F.col("_k"))).alias("_hs"))
+        .distinct().limit(MAX_SCAN_HOURS + 1).collect()
+    )
+    n_instants = instants.count()
+    if len(hours) <= MAX_SCAN_HOURS:
+        scoped = hour_list_filter(archive, sorted(datetime.fromtimestamp(r["_hs"], tz=timezone.utc) for r in hours))
     else:
+        span = instants.agg(F.unix_micros(F.min("datetimeval")).alias("lo"),
+                            F.unix_micros(F.max("datetimeval")).alias("hi")).first()
         lo = datetime.fromtimestamp(span["lo"] / 1e6, tz=timezone.utc) - timedelta(hours=cfg.lookback_hours)
         scoped = hour_range(archive, lo, datetime.fromtimestamp(span["hi"] / 1e6, tz=timezone.utc))
-    rows = replay_rows(scoped, instants, names, cfg, n_instants=span["n"])
+    rows = replay_rows(scoped, instants, names, cfg, n_instants=n_instants)
     return window_means(rows, allowlist_filter(windows, names), F.col("_as_of_s"), cfg, keys=list(INSTANT_KEYS))
 
 

@@ -50,6 +50,15 @@ def hour_range(archive: DataFrame, first, last) -> DataFrame:
     return archive.filter(hour_start().between(instant_lit(lo), instant_lit(hi)))
 
 
+def hour_list_filter(archive: DataFrame, hours: list[datetime]) -> DataFrame:
+    """Archive rows of the given arrival hours: an explicit partition list when short,
+    else an ``IN`` on a packed hour key (still a partition filter)."""
+    if len(hours) <= MAX_LISTED_HOURS:
+        return archive.filter(hour_predicate(hours))
+    key = F.col("year") * 1_000_000 + F.col("month") * 10_000 + F.col("day") * 100 + F.col("hour")
+    return archive.filter(key.isin([h.year * 1_000_000 + h.month * 10_000 + h.day * 100 + h.hour for h in hours]))
+
+
 def present_hours(archive: DataFrame, hours: list[datetime]) -> set[tuple[int, int, int, int]]:
     """Which of the given hours hold at least one archive row.
 
