@@ -1,25 +1,48 @@
 """Published jobs: each takes a Spark session and the folder holding the tables.
 
 Every job reads the telemetry tables it needs from ``<folder>/<name>.parquet``
-and returns a DataFrame; jobs that write (archives, feature tables, exports)
-write to a new folder under the session's shared checkpoint folder and return
-what they read back.
+and returns a DataFrame; jobs that write (archives, feature tables, exports,
+quarantines) write to a new folder under the session's shared checkpoint folder
+and return what they read back.  Instants and other parameters default to the
+values the published jobs use and can be overridden.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorflow.config import DEFAULT, STRICT, FeatureConfig
+from sensorflow.operators import dedupe as dedupe_ops
+from sensorflow.operators import enrich, features, keywords, reports
+from sensorflow.plans import ingest, replay, stages, sweep
 from sensorflow.plans import snapshot as snapshot_plan
 from sensorflow.session import run_dir, use_utc
+from sensorflow.sinks import archive as archive_sink
 from sensorflow.sinks import feature_table
-from sensorflow.sources.catalog import monitored_list
-from sensorflow.sources.tables import Tables
-from sensorflow.timeutil import instant_lit
+from sensorflow.sources import archive as archive_src
+from sensorflow.sources import catalog, xml_drops
+from sensorflow.sources.tables import ARCHIVE_COLUMNS, Tables
+from sensorflow.timeutil import floor_seconds, instant_lit
 
-# Instants at which the published jobs evaluate the feature row.
+# Instant at which the published feature-row jobs are evaluated.
 SNAPSHOT_AS_OF = "2026-03-08 19:45:00"
+# Whole minutes of the backfilled day (first instant and count).
+BACKFILL_START = "2026-03-08 00:00:00"
+BACKFILL_MINUTES = 1200
+# Batch time and largest file age of the age-filtered pickup.
+PICKUP_TIME = "2026-03-09 00:00:00"
+PICKUP_MAX_AGE_SECONDS = 3600
+# The one-tick batch: drops landed by this instant are archived, then published.
+TICK = "2026-03-08 20:30:00"
+# Ticks of the replayed live job: every whole minute in (TICKS_AFTER, TICKS_UNTIL].
+TICKS_AFTER = "2026-03-08 20:00:00"
+TICKS_UNTIL = "2026-03-09 00:00:00"
+# Keywords whose lines are gathered by the keyword report.
+KEYWORDS = ("tion", "chen", "the", "ist", "ment")
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -27,9 +50,24 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def _monitored(t: Tables, cfg: FeatureConfig = DEFAULT) -> list[tuple[int, str]]:
+    return catalog.monitored_list(t.monitored, cfg)
+
+
+def _names(monitored: list[tuple[int, str]]) -> list[str]:
+    return [name for _, name in monitored]
+
+
+# ---------------------------------------------------------------- feature row
+
 def _snapshot(spark: SparkSession, folder: str, as_of: str, cfg: FeatureConfig) -> DataFrame:
     t = _tables(spark, folder)
-    return snapshot_plan.feature_snapshot(t.archive, t.windows, monitored_list(t.monitored, cfg), as_of, cfg)
+    return snapshot_plan.feature_snapshot(t.archive, t.windows, _monitored(t, cfg), as_of, cfg)
+
+
+def _publish(row: DataFrame, path: str) -> DataFrame:
+    feature_table.append_by_name(row, path)
+    return row.sparkSession.read.parquet(path)
 
 
 def feature_snapshot(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF,
@@ -39,11 +77,8 @@ def feature_snapshot(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_
     The row is appended by column name to the Parquet feature table at
     ``table_path`` (a new table under the shared folder when not given).
     """
-    row = _snapshot(spark, folder, as_of, DEFAULT)
-    path = table_path or run_dir(spark, "feature_table")
-    feature_table.append_by_name(row, path)
-    published = spark.read.parquet(path)
-    return published.filter(published["datetimeval"] == instant_lit(as_of))
+    published = _publish(_snapshot(spark, folder, as_of, DEFAULT), table_path or run_dir(spark, "feature_table"))
+    return published.filter(F.col("datetimeval") == instant_lit(as_of))
 
 
 def feature_snapshot_strict(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
@@ -56,79 +91,68 @@ def feature_snapshot_strict(spark: SparkSession, folder: str, as_of: str = SNAPS
 
 def tag_catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The id-to-name lookup the ingest joins against."""
-    from sensorflow.sources.catalog import tag_catalog_scan as scan
-    return scan(_tables(spark, folder).catalog)
+    return catalog.tag_catalog_scan(_tables(spark, folder).catalog)
 
 
 def tag_window_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each tag's window length in minutes."""
-    from sensorflow.sources.catalog import tag_window_scan as scan
-    return scan(_tables(spark, folder).windows)
+    return catalog.tag_window_scan(_tables(spark, folder).windows)
 
 
 def catalog_allowlist_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog restricted to the monitored tags."""
-    from sensorflow.operators.enrich import catalog_allowlist_filter as restrict
-    from sensorflow.sources.catalog import tag_catalog_scan as scan
     t = _tables(spark, folder)
-    return restrict(scan(t.catalog), [n for _, n in monitored_list(t.monitored)])
+    return enrich.catalog_allowlist_filter(catalog.tag_catalog_scan(t.catalog), _names(_monitored(t)))
 
 
 def sanitize_tag_names(spark: SparkSession, folder: str) -> DataFrame:
     """Column names for every tag name, flagging names that would share a column."""
-    from sensorflow.operators.reports import sanitize_tag_names as sanitize
     t = _tables(spark, folder)
-    return sanitize(t.catalog, t.monitored)
+    return reports.sanitize_tag_names(t.catalog, t.monitored)
 
 
 def monitored_config_check(spark: SparkSession, folder: str) -> DataFrame:
     """Problems of the allow-list against the catalog and windows."""
-    from sensorflow.operators.reports import monitored_config_check as check
     t = _tables(spark, folder)
-    return check(t.monitored, t.catalog, t.windows)
+    return reports.monitored_config_check(t.monitored, t.catalog, t.windows)
 
 
 # ---------------------------------------------------------------- archive
 
 def lookback_partition_scan(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Archive rows a feature row at ``as_of`` may use (the pruned hour partitions)."""
-    from sensorflow.sources.archive import lookback_partition_scan as scan
-    return scan(_tables(spark, folder).archive, as_of, DEFAULT)
+    return archive_src.lookback_partition_scan(_tables(spark, folder).archive, as_of, DEFAULT)
 
 
 def archive_hour_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every arrival hour with its row and tag counts."""
-    from sensorflow.sources.archive import archive_hour_inventory as inventory
-    return inventory(_tables(spark, folder).archive)
+    return archive_src.archive_hour_inventory(_tables(spark, folder).archive)
 
 
 def allowlist_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Archive rows of the monitored tags only."""
-    from sensorflow.operators.enrich import allowlist_filter as keep
     t = _tables(spark, folder)
-    return keep(t.archive, [n for _, n in monitored_list(t.monitored)])
+    return enrich.allowlist_filter(t.archive, _names(_monitored(t)))
 
 
 def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct samples of the archive with first arrival and copy count."""
-    from sensorflow.operators.dedupe import dedupe_readings as dedupe
-    return dedupe(_tables(spark, folder).archive)
+    return dedupe_ops.dedupe_readings(_tables(spark, folder).archive)
 
 
 def parse_sample_time(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorflow.operators import reports
+    """Each distinct sample-time text with its instant and Unix seconds."""
     return reports.parse_sample_time(_tables(spark, folder).archive)
 
 
 def value_to_double(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorflow.operators import reports
+    """Each distinct value text with the number it states."""
     return reports.value_to_double(_tables(spark, folder).archive)
 
 
 def unparsable_readings(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Quarantine rows that can never count; they are written apart from the archive
     and returned as read back."""
-    from sensorflow.operators import reports
     rows = reports.unparsable_readings(_tables(spark, folder).archive)
     path = quarantine_path or run_dir(spark, "quarantine")
     rows.write.mode("append").partitionBy("problem").parquet(path)
@@ -136,57 +160,67 @@ def unparsable_readings(spark: SparkSession, folder: str, quarantine_path: str |
 
 
 def avg_by_tag(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorflow.operators import reports
+    """Mean of every tag over the whole deduplicated archive."""
     return reports.avg_by_tag(_tables(spark, folder).archive)
 
 
 def hourly_tag_averages(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorflow.operators import reports
+    """Per tag and hour of sample time: count, mean, min and max of distinct samples."""
     return reports.hourly_tag_averages(_tables(spark, folder).archive)
 
 
 def late_and_future_readings(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorflow.operators import reports
+    """Samples filed under a later hour than measured, or dated after arrival."""
     return reports.late_and_future_readings(_tables(spark, folder).archive)
 
 
 def batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorflow.operators import reports
+    """Rows and tags written by each past arrival batch."""
     return reports.batch_row_counts(_tables(spark, folder).archive)
 
 
 def tag_last_seen(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorflow.operators import reports
+    """Latest arrival and sample time of every catalog tag, exposing silent sensors."""
     t = _tables(spark, folder)
     return reports.tag_last_seen(t.catalog, t.archive)
 
 
 def tag_value_map(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorflow.operators import reports
+    """Each archived reading's name and value packed in one map."""
     return reports.tag_value_map(_tables(spark, folder).archive)
 
 
+def archive_hour_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the archive into a few large files per hour and read it back."""
+    root = run_dir(spark, "archive_compacted")
+    archive_sink.compact_archive(_tables(spark, folder).archive, root)
+    return spark.read.parquet(root).select(*ARCHIVE_COLUMNS)
+
+
 # ---------------------------------------------------------------- stages of the feature row
 
-def _stages(spark: SparkSession, folder: str, as_of: str, cfg: FeatureConfig = DEFAULT):
-    from sensorflow.plans.stages import SnapshotStages
+def _stages(spark: SparkSession, folder: str, as_of: str, cfg: FeatureConfig = DEFAULT) -> stages.SnapshotStages:
     t = _tables(spark, folder)
-    return SnapshotStages(t.archive, t.windows, monitored_list(t.monitored, cfg), as_of, cfg)
+    return stages.SnapshotStages(t.archive, t.windows, _monitored(t, cfg), as_of, cfg)
 
 
 def join_tag_windows(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Deduplicated monitored lookback samples paired with each window row of their tag."""
     return _stages(spark, folder, as_of).with_windows
 
 
 def window_class_filter(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Window-paired samples of the supported lengths."""
     return _stages(spark, folder, as_of).supported
 
 
 def trailing_time_filter(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Samples young enough for their tag's 1, 5 or 10 minute window."""
     return _stages(spark, folder, as_of).timed
 
 
 def trailing_avg_by_tag(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Mean per (tag, window) over each tag's trailing window."""
     return _stages(spark, folder, as_of).trailing_avgs
 
 
@@ -201,43 +235,35 @@ def trailing_avg_240(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_
 
 
 def union_window_results(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Every per-window mean of the feature row."""
     return _stages(spark, folder, as_of).union
 
 
 def tag_feature_values(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """The feature row in long form."""
     return _stages(spark, folder, as_of).feature_values
 
 
 def pivot_tag_averages(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """The means as one wide row with a fixed column per monitored tag."""
     return _stages(spark, folder, as_of).pivot
 
 
 def count_tags_in_period(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """How many window means make up the feature row."""
     return _stages(spark, folder, as_of).count_in_period
 
 
 def attach_avg_to_readings(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Each windowed sample next to its (tag, window) mean."""
     return _stages(spark, folder, as_of).attached
 
 
-# ---------------------------------------------------------------- documents
-
-# Keywords whose lines are gathered by the keyword report.
-KEYWORDS = ("tion", "chen", "the", "ist", "ment")
-
-
-def keyword_group(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document line containing each keyword."""
-    from sensorflow.operators.keywords import keyword_group as group
-    return group(_tables(spark, folder).documents, KEYWORDS)
-
-
-# ---------------------------------------------------------------- replays
+# ---------------------------------------------------------------- replays and backfills
 
 def _replay(spark: SparkSession, folder: str, cfg: FeatureConfig) -> DataFrame:
-    from sensorflow.plans.replay import snapshot_replay as replay
     t = _tables(spark, folder)
-    return replay(t.archive, t.windows, monitored_list(t.monitored, cfg), t.replay_times, cfg)
+    return replay.snapshot_replay(t.archive, t.windows, _monitored(t, cfg), t.replay_times, cfg)
 
 
 def snapshot_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,107 +276,80 @@ def snapshot_replay_strict(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(spark, folder, STRICT)
 
 
-# Whole minutes of the backfilled day (first instant and count).
-BACKFILL_START = "2026-03-08 00:00:00"
-BACKFILL_MINUTES = 1200
-
-
 def minute_feature_backfill(spark: SparkSession, folder: str, start: str = BACKFILL_START,
                             minutes: int = BACKFILL_MINUTES) -> DataFrame:
     """Long-form feature values at every whole minute of a day, from the archive."""
-    from pyspark.sql import functions as F
-
-    from sensorflow.operators.features import monitored_frame, tag_feature_values
-    from sensorflow.plans.sweep import grid_instant, grid_means
-    from sensorflow.timeutil import floor_seconds
-
     t = _tables(spark, folder)
-    monitored = monitored_list(t.monitored)
+    monitored = _monitored(t)
     t0 = floor_seconds(start)
-    means = grid_means(t.archive, t.windows, [n for _, n in monitored], t0, minutes, DEFAULT)
-    values = tag_feature_values(means, monitored_frame(spark, monitored), keys=["_k"])
-    return values.select(grid_instant(t0).alias("as_of"), "position", "tagname", "value", "windows")
+    means = sweep.grid_means(t.archive, t.windows, _names(monitored), t0, minutes, DEFAULT)
+    values = features.tag_feature_values(means, features.monitored_frame(spark, monitored), keys=["_k"])
+    return values.select(sweep.grid_instant(t0).alias("as_of"), "position", "tagname", "value", "windows")
 
 
 # ---------------------------------------------------------------- XML drops
 
 def xml_tag_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every well-formed <tag> record of every drop, as nested all-text rows."""
-    from sensorflow.sources import xml_drops
     return xml_drops.xml_tag_records(_tables(spark, folder).xml_drops)
 
 
 def flatten_readings(spark: SparkSession, folder: str) -> DataFrame:
     """One flat reading per sample, with its tag number and source file."""
-    from sensorflow.sources import xml_drops
     return xml_drops.flatten_readings(_tables(spark, folder).xml_drops)
 
 
-def join_tag_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings named from the catalog; unknown ids dropped."""
-    from sensorflow.operators.enrich import join_tag_names as name
-    from sensorflow.sources import xml_drops
-    from sensorflow.sources.catalog import tag_catalog_scan as scan
+def _named_readings(spark: SparkSession, folder: str, join) -> DataFrame:
     t = _tables(spark, folder)
-    return name(xml_drops.flatten_readings(t.xml_drops), scan(t.catalog)).select(
+    return join(xml_drops.flatten_readings(t.xml_drops), catalog.tag_catalog_scan(t.catalog)).select(
         "file_path", "tagno", "tagname", "timestamp1", "value", "confidence")
 
 
+def join_tag_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings named from the catalog; unknown ids dropped."""
+    return _named_readings(spark, folder, enrich.join_tag_names)
+
+
+def left_join_tag_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings named from the catalog, keeping unknown ids with a NULL tagname
+    (the live job drops them)."""
+    return _named_readings(spark, folder, enrich.left_join_tag_names)
+
+
 def unknown_tag_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings whose tag number is not in the catalog."""
-    from sensorflow.operators.enrich import unknown_tag_readings as unknown
-    from sensorflow.sources import xml_drops
-    from sensorflow.sources.catalog import tag_catalog_scan as scan
     t = _tables(spark, folder)
-    return unknown(xml_drops.flatten_readings(t.xml_drops), scan(t.catalog))
+    return enrich.unknown_tag_readings(xml_drops.flatten_readings(t.xml_drops), catalog.tag_catalog_scan(t.catalog))
 
 
 def xml_corrupt_records(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Drops holding malformed records; the bad records' texts go to a quarantine folder."""
-    from sensorflow.sources import xml_drops
-    drops = _tables(spark, folder).xml_drops
     path = quarantine_path or run_dir(spark, "xml_quarantine")
-    xml_drops.corrupt_records(drops).write.mode("append").parquet(path)
+    xml_drops.corrupt_records(_tables(spark, folder).xml_drops).write.mode("append").parquet(path)
     return spark.read.parquet(path).select("file_path", "modified_at").distinct()
 
 
 def distinct_source_files(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorflow.sources import xml_drops
+    """Each non-empty drop, once."""
     return xml_drops.distinct_source_files(_tables(spark, folder).xml_drops)
 
 
 def skip_empty_drops(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorflow.sources import xml_drops
+    """Drops for which a batch writes nothing, with the reason."""
     return xml_drops.skip_empty_drops(_tables(spark, folder).xml_drops)
 
 
-# Batch time and largest file age of the age-filtered pickup.
-PICKUP_TIME = "2026-03-09 00:00:00"
-PICKUP_MAX_AGE_SECONDS = 3600
-
-
 def file_age_filter(spark: SparkSession, folder: str, batch_time: str = PICKUP_TIME,
                     max_age_seconds: int = PICKUP_MAX_AGE_SECONDS) -> DataFrame:
     """Drops that landed within the allowed age before the batch time."""
-    from sensorflow.sources import xml_drops
     return xml_drops.file_age_filter(_tables(spark, folder).xml_drops, instant_lit(batch_time), max_age_seconds)
 
 
 def redelivered_drops(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorflow.sources import xml_drops
+    """Drops repeating an earlier drop byte for byte, with the original."""
     return xml_drops.redelivered_drops(_tables(spark, folder).xml_drops)
 
 
-def _ingest_rows(spark: SparkSession, folder: str, arrival=None, upto: str | None = None):
-    from sensorflow.plans.ingest import archive_rows
-    from sensorflow.sources.catalog import tag_catalog_scan as scan
-    t = _tables(spark, folder)
-    drops = t.xml_drops
-    if upto is not None:
-        drops = drops.filter(drops["modified_at"] <= instant_lit(upto))
-    return t, archive_rows(drops, scan(t.catalog), arrival)
-
-
 def xml_ingest_archive(spark: SparkSession, folder: str, archive_path: str | None = None) -> DataFrame:
     """Archive every landed drop: known-tag readings, partitioned by arrival hour.
 
@@ -358,114 +357,73 @@ def xml_ingest_archive(spark: SparkSession, folder: str, archive_path: str | Non
     tag ids are reported, both beside the archive; the archive is returned as
     read back.
     """
-    from sensorflow.operators.enrich import unknown_tag_readings as unknown
-    from sensorflow.plans.ingest import archive_rows
-    from sensorflow.sinks.archive import read_archive, write_archive_batch
-    from sensorflow.sources import xml_drops
-    from sensorflow.sources.catalog import tag_catalog_scan as scan
     t = _tables(spark, folder)
-    catalog = scan(t.catalog)
+    names = catalog.tag_catalog_scan(t.catalog)
     root = archive_path or run_dir(spark, "archive")
     # The records feed three outputs; parse the drops once.
     records = xml_drops.parsed_records(t.xml_drops).persist()
     try:
-        write_archive_batch(archive_rows(t.xml_drops, catalog, parsed=records), root, batch_id=0)
+        archive_sink.write_archive_batch(ingest.archive_rows(t.xml_drops, names, parsed=records), root, batch_id=0)
         xml_drops.corrupt_from_records(records).write.mode("overwrite").parquet(f"{root}_quarantine")
-        unknown(xml_drops.flatten_records(records), catalog).write.mode("overwrite").parquet(f"{root}_unknown_tags")
+        enrich.unknown_tag_readings(xml_drops.flatten_records(records), names).write.mode("overwrite").parquet(
+            f"{root}_unknown_tags")
     finally:
         records.unpersist()
-    return read_archive(spark, root)
+    return archive_sink.read_archive(spark, root)
 
 
 def archive_partition_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ingested rows as hour-partitioned Parquet (twice under one batch id,
     which must leave them once) and read them back."""
-    from sensorflow.sinks.archive import read_archive, write_archive_batch
-    _, rows = _ingest_rows(spark, folder)
+    t = _tables(spark, folder)
+    rows = ingest.archive_rows(t.xml_drops, catalog.tag_catalog_scan(t.catalog))
     root = run_dir(spark, "archive")
-    write_archive_batch(rows, root, batch_id=1)
-    write_archive_batch(rows, root, batch_id=1)
-    return read_archive(spark, root)
-
-
-def archive_hour_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the archive into a few large files per hour and read it back."""
-    from sensorflow.sinks.archive import compact_archive
-    from sensorflow.sources.tables import ARCHIVE_COLUMNS
-    root = run_dir(spark, "archive_compacted")
-    compact_archive(_tables(spark, folder).archive, root)
-    return spark.read.parquet(root).select(*ARCHIVE_COLUMNS)
-
-
-# The one-tick batch: drops landed by this instant are archived, then published.
-TICK = "2026-03-08 20:30:00"
+    archive_sink.write_archive_batch(rows, root, batch_id=1)
+    archive_sink.write_archive_batch(rows, root, batch_id=1)
+    return archive_sink.read_archive(spark, root)
 
 
 def ingest_then_snapshot(spark: SparkSession, folder: str, tick: str = TICK) -> DataFrame:
     """One batch tick as a batch: archive the drops landed by ``tick`` (arrival =
     tick), then publish the feature row at the tick over the combined archive."""
-    from sensorflow.sinks.archive import read_archive, write_archive_batch
-    from sensorflow.sources.tables import ARCHIVE_COLUMNS
-    from sensorflow.timeutil import floor_seconds
-    t, rows = _ingest_rows(spark, folder, arrival=instant_lit(tick), upto=tick)
+    t = _tables(spark, folder)
+    drops = t.xml_drops.filter(F.col("modified_at") <= instant_lit(tick))
+    rows = ingest.archive_rows(drops, catalog.tag_catalog_scan(t.catalog), arrival=instant_lit(tick))
     root = run_dir(spark, "archive")
-    write_archive_batch(rows, root, batch_id=floor_seconds(tick))
-    archive = t.archive.select(*ARCHIVE_COLUMNS).unionByName(read_archive(spark, root))
-    row = snapshot_plan.feature_snapshot(archive, t.windows, monitored_list(t.monitored), tick, DEFAULT)
-    path = run_dir(spark, "feature_table")
-    feature_table.append_by_name(row, path)
-    return spark.read.parquet(path)
-
-
-# Ticks of the replayed live job: every whole minute in (start, end].
-TICKS_AFTER = "2026-03-08 20:00:00"
-TICKS_UNTIL = "2026-03-09 00:00:00"
+    archive_sink.write_archive_batch(rows, root, batch_id=floor_seconds(tick))
+    archive = t.archive.select(*ARCHIVE_COLUMNS).unionByName(archive_sink.read_archive(spark, root))
+    row = snapshot_plan.feature_snapshot(archive, t.windows, _monitored(t), tick, DEFAULT)
+    return _publish(row, run_dir(spark, "feature_table"))
 
 
 def drop_tick_replay(spark: SparkSession, folder: str, after: str = TICKS_AFTER, until: str = TICKS_UNTIL) -> DataFrame:
     """Replay the live job minute by minute over the drops.
 
     Each drop belongs to the first whole-minute tick at or after it lands; its
-    readings take the tick as arrival and are archived first (one batch id per
-    tick).  A tick whose batch has readings publishes the feature row over the
-    archive as it stood then.  All ticks are computed in one pass over the
-    minute grid (see :mod:`sensorflow.plans.sweep`) and appended to the feature
-    table, which is returned.
+    readings take the tick as arrival and are archived first.  A tick whose
+    batch has readings publishes the feature row over the archive as it stood
+    then.  All ticks are computed in one pass over the minute grid (see
+    :mod:`sensorflow.plans.sweep`) and appended to the feature table, which is
+    returned.
     """
-    from pyspark.sql import functions as F
-
-    from sensorflow.operators.features import TIME_PART_COLUMNS, feature_columns, wide_features, with_time_parts
-    from sensorflow.plans.ingest import minute_tick
-    from sensorflow.plans.sweep import grid_instant, grid_means
-    from sensorflow.sinks.archive import read_archive, write_archive_batch
-    from sensorflow.sources.tables import ARCHIVE_COLUMNS
-    from sensorflow.timeutil import floor_seconds
-
     t = _tables(spark, folder)
     lo, hi = floor_seconds(after), floor_seconds(until)
-    drops = t.xml_drops.filter(
-        (F.col("modified_at") > instant_lit(after)) & (F.col("modified_at") <= instant_lit(until)))
-    from sensorflow.plans.ingest import archive_rows
-    from sensorflow.sources.catalog import tag_catalog_scan as scan
-    rows = archive_rows(drops, scan(t.catalog), arrival=minute_tick(F.col("modified_at")))
+    drops = t.xml_drops.filter((F.col("modified_at") > instant_lit(after)) & (F.col("modified_at") <= instant_lit(until)))
+    rows = ingest.archive_rows(drops, catalog.tag_catalog_scan(t.catalog), arrival=ingest.minute_tick(F.col("modified_at")))
     root = run_dir(spark, "archive")
     # One batch identity for the whole replay; rows keep their own tick as arrival.
-    write_archive_batch(rows, root, batch_id=lo)
-    archive = t.archive.select(*ARCHIVE_COLUMNS).unionByName(read_archive(spark, root))
-    monitored = monitored_list(t.monitored)
+    archive_sink.write_archive_batch(rows, root, batch_id=lo)
+    written = archive_sink.read_archive(spark, root)
+    archive = t.archive.select(*ARCHIVE_COLUMNS).unionByName(written)
+    monitored = _monitored(t)
     t0, steps = lo + 60, (hi - lo) // 60
-    means = grid_means(archive, t.windows, [n for _, n in monitored], t0, steps, DEFAULT)
-    ticks = (
-        read_archive(spark, root)
-        .select(((F.unix_seconds(F.to_timestamp("processed_timestamp")) - t0) / 60).cast("bigint").alias("_k"))
-        .distinct()
-    )
-    wide = wide_features(means.join(ticks, "_k", "left_semi"), monitored, ["_k"])
-    out = with_time_parts(wide.withColumn("datetimeval", grid_instant(t0))).select(
-        "datetimeval", *feature_columns(monitored), *TIME_PART_COLUMNS, "alltagsinperiod")
-    path = run_dir(spark, "feature_table")
-    feature_table.append_by_name(out, path)
-    return spark.read.parquet(path)
+    means = sweep.grid_means(archive, t.windows, _names(monitored), t0, steps, DEFAULT)
+    ticks = written.select(
+        ((F.unix_seconds(F.to_timestamp("processed_timestamp")) - t0) / 60).cast("bigint").alias("_k")).distinct()
+    wide = features.wide_features(means.join(ticks, "_k", "left_semi"), monitored, ["_k"])
+    out = features.with_time_parts(wide.withColumn("datetimeval", sweep.grid_instant(t0))).select(
+        "datetimeval", *features.feature_columns(monitored), *features.TIME_PART_COLUMNS, "alltagsinperiod")
+    return _publish(out, run_dir(spark, "feature_table"))
 
 
 # ---------------------------------------------------------------- feature table
@@ -473,40 +431,34 @@ def drop_tick_replay(spark: SparkSession, folder: str, after: str = TICKS_AFTER,
 def feature_table_append(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Append the feature row to an existing table whose columns are in another
     order; values land in their own named columns."""
-    from pyspark.sql.types import StructType
-
+    t = _tables(spark, folder)
     row = _snapshot(spark, folder, as_of, DEFAULT)
-    from sensorflow.operators.features import feature_columns
-
-    tags = set(feature_columns(monitored_list(_tables(spark, folder).monitored)))
-    fields = row.schema.fields
-    tag_fields = sorted((f for f in fields if f.name in tags), key=lambda f: f.name)
-    rest = [f for f in fields if f.name not in tags]
+    tags = set(features.feature_columns(_monitored(t)))
+    tag_fields = sorted((f for f in row.schema.fields if f.name in tags), key=lambda f: f.name)
+    rest = [f for f in row.schema.fields if f.name not in tags]
     path = run_dir(spark, "feature_table")
     feature_table.create_empty(spark, path, StructType(tag_fields + rest))
     feature_table.append_by_name(row, path)
     return spark.read.parquet(path).select(*row.columns)
 
 
-def _empty_table(spark: SparkSession, schema, name: str) -> tuple[str, str]:
-    import uuid
+def _empty_table(spark: SparkSession, schema: StructType, name: str) -> str:
     table = f"{name}_{uuid.uuid4().hex[:10]}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{run_dir(spark, name)}'")
-    return table, cols
+    return table
 
 
 def sql_insert(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Append the feature row through a temporary view and ``INSERT ... BY NAME``."""
     row = _snapshot(spark, folder, as_of, DEFAULT)
-    table, _ = _empty_table(spark, row.schema, "feature_rows")
+    table = _empty_table(spark, row.schema, "feature_rows")
     feature_table.sql_insert(row, table)
     return spark.table(table).select(*row.columns)
 
 
 def save_as_table(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Create the feature table on first save, then append the same row again."""
-    import uuid
     row = _snapshot(spark, folder, as_of, DEFAULT)
     table = f"feature_history_{uuid.uuid4().hex[:10]}"
     path = run_dir(spark, "feature_history")
@@ -532,12 +484,8 @@ def csv_export(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) ->
     return feature_table.read_csv_export(spark, path, values.schema)
 
 
-def left_join_tag_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings named from the catalog, keeping unknown ids with a NULL tagname
-    (the live job drops them)."""
-    from sensorflow.operators.enrich import left_join_tag_names as name
-    from sensorflow.sources import xml_drops
-    from sensorflow.sources.catalog import tag_catalog_scan as scan
-    t = _tables(spark, folder)
-    return name(xml_drops.flatten_readings(t.xml_drops), scan(t.catalog)).select(
-        "file_path", "tagno", "tagname", "timestamp1", "value", "confidence")
+# ---------------------------------------------------------------- documents
+
+def keyword_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document line containing each keyword."""
+    return keywords.keyword_group(_tables(spark, folder).documents, KEYWORDS)
