@@ -31,10 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorflow.config import FeatureConfig
 from sensorflow.plans.ingest import archive_rows
 from sensorflow.plans.snapshot import feature_snapshot
-from sensorflow.sinks.archive import read_archive, write_archive_batch
+from sensorflow.sinks.archive import read_archive, read_archive_hours, write_archive_batch
 from sensorflow.sources.tables import ARCHIVE_COLUMNS
 from sensorflow.sources.xml_drops import drops_from_files
-from sensorflow.timeutil import instant_lit
+from sensorflow.timeutil import instant_lit, previous_hours
 
 
 def drop_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
@@ -81,11 +81,18 @@ class FeatureJob:
     # it to stop the query between the write and the commit.
     after_archive_write: Callable[[int], None] | None = None
 
-    def archive_so_far(self, spark: SparkSession) -> DataFrame:
-        written = read_archive(spark, self.archive_root)
-        if self.archive is None:
-            return written
-        return self.archive.select(*ARCHIVE_COLUMNS).unionByName(written)
+    def archive_so_far(self, spark: SparkSession, as_of=None) -> DataFrame:
+        """Earlier archive plus the batches written so far; with ``as_of`` only the
+        hour folders its lookback can read are opened."""
+        if as_of is None:
+            written = read_archive(spark, self.archive_root)
+        else:
+            written = read_archive_hours(spark, self.archive_root, previous_hours(as_of, self.cfg.lookback_hours))
+        parts = [p for p in (self.archive, written) if p is not None]
+        out = parts[0].select(*ARCHIVE_COLUMNS)
+        for p in parts[1:]:
+            out = out.unionByName(p.select(*ARCHIVE_COLUMNS))
+        return out
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -105,7 +112,7 @@ class FeatureJob:
             self.after_archive_write(batch_id)
         if self.feature_root is None:
             return
-        row = feature_snapshot(self.archive_so_far(spark), self.windows, self.monitored, as_of, self.cfg)
+        row = feature_snapshot(self.archive_so_far(spark, as_of), self.windows, self.monitored, as_of, self.cfg)
         (
             row.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
             .coalesce(1)
