@@ -489,3 +489,8 @@ def csv_export(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) ->
 def keyword_group(spark: SparkSession, folder: str) -> DataFrame:
     """Every document line containing each keyword."""
     return keywords.keyword_group(_tables(spark, folder).documents, KEYWORDS)
+
+
+def archive_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival hours missing inside the archive span and the rows each gap hides."""
+    return reports.archive_gap_report(_tables(spark, folder).archive)

@@ -130,3 +130,39 @@ def monitored_config_check(monitored: DataFrame, catalog: DataFrame, windows: Da
         joined.select("position", "tagname", F.explode(problems).alias("problem"))
         .filter(F.col("problem").isNotNull())
     )
+
+
+def archive_gap_report(archive: DataFrame, lookback_hours: int = 4) -> DataFrame:
+    """Arrival hours missing inside the archive's span and what each gap hides.
+
+    The live job's lookback stops at the first missing hour, so a gap at hour
+    ``g`` shortens the lookback of feature rows published in hours ``g+1`` to
+    ``g+lookback_hours-1``; they lose hours ``g-1`` back to ``g-lookback_hours+1``.
+    Per missing hour: the affected publishing hours, and how many archive hours
+    and rows are hidden at most (at ``g+1``).  Hours are enumerated from the
+    archive's first to last arrival hour (a table as long as the span in hours);
+    the hidden hours are found by equi-joining each gap's earlier hours.
+    """
+    hours = archive_hour_counts(archive)
+    span = hours.agg(F.min("hour_start").alias("_lo"), F.max("hour_start").alias("_hi"))
+    every = span.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    missing = every.join(hours.select("hour_start"), "hour_start", "left_anti").withColumnRenamed(
+        "hour_start", "missing_hour")
+    back = missing.select(
+        "missing_hour",
+        F.explode(F.sequence(F.lit(1), F.lit(lookback_hours - 1))).alias("_k"),
+    ).withColumn("hour_start", F.col("missing_hour") - F.make_interval(hours=F.col("_k")))
+    hidden = back.join(hours, "hour_start", "left").groupBy("missing_hour").agg(
+        F.count("rows").alias("hidden_hours"), F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("hidden_rows"))
+    return hidden.select(
+        "missing_hour",
+        (F.col("missing_hour") + F.expr("INTERVAL 1 HOUR")).alias("affected_from"),
+        (F.col("missing_hour") + F.make_interval(hours=F.lit(lookback_hours - 1))).alias("affected_until"),
+        "hidden_hours", "hidden_rows",
+    )
+
+
+def archive_hour_counts(archive: DataFrame) -> DataFrame:
+    """Rows per arrival hour (hour_start, rows)."""
+    return archive.groupBy("year", "month", "day", "hour").agg(F.count(F.lit(1)).alias("rows")).select(
+        hour_start().alias("hour_start"), "rows")
