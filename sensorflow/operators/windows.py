@@ -52,11 +52,6 @@ def in_window(epoch: Column, as_of_s: Column, cfg: FeatureConfig) -> Column:
     return ok
 
 
-def counts_at(as_of_s: Column, cfg: FeatureConfig) -> Column:
-    """Whether a (sample, window) row counts in the average at ``as_of_s``."""
-    return _isin(F.col("windowsec"), cfg.untimed_windows) | in_window(sample_epoch("timestamp1"), as_of_s, cfg)
-
-
 def trailing_time_filter(df: DataFrame, as_of_s: Column, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Samples of the timed windows young enough for their tag's window at the instant."""
     timed = [w for w in cfg.windows if w not in cfg.untimed_windows]
