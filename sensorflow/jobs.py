@@ -51,6 +51,8 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def _monitored(t: Tables, cfg: FeatureConfig = DEFAULT) -> list[tuple[int, str]]:
+    """The allow-list, refused when a name would share a column with another tag."""
+    reports.refuse_colliding_allowlist(t.monitored, t.catalog)
     return catalog.monitored_list(t.monitored, cfg)
 
 

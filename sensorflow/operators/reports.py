@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.config import FeatureConfig
-from sensorflow.functions.names import clean_name
+from sensorflow.functions.names import NameCollisionError, clean_name
 from sensorflow.functions.timeparse import arrival_time, hour_start, sample_epoch, sample_time
 from sensorflow.functions.values import value_double
 from sensorflow.operators.dedupe import SAMPLE_KEYS, dedupe_readings
@@ -107,6 +107,16 @@ def sanitize_tag_names(catalog: DataFrame, monitored: DataFrame) -> DataFrame:
     return cleaned.join(per_key, "_key").select("tagname", "clean_name", (F.col("_n") > 1).alias("collides"))
 
 
+def refuse_colliding_allowlist(monitored: DataFrame, catalog: DataFrame) -> None:
+    """Raise before any feature row is built when a monitored name shares its column
+    name (ignoring case) with another catalog or monitored name."""
+    names = sanitize_tag_names(catalog, monitored).filter("collides")
+    bad = names.join(monitored.select("tagname"), "tagname", "left_semi").limit(5).collect()
+    if bad:
+        raise NameCollisionError(
+            "monitored tags collide with other names after cleaning: " + ", ".join(r.tagname for r in bad))
+
+
 def monitored_config_check(monitored: DataFrame, catalog: DataFrame, windows: DataFrame,
                            cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Problems of the allow-list, one row each: not in the catalog, no window,

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.config import FeatureConfig
+from sensorflow.functions.names import check_distinct_columns
 from sensorflow.plans.ingest import archive_rows
 from sensorflow.plans.snapshot import feature_snapshot
 from sensorflow.sinks.archive import read_archive, read_archive_hours, write_archive_batch
@@ -123,6 +124,9 @@ class FeatureJob:
     def start(self, drops: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         """Start the query; ``trigger`` defaults to a 60-second processing-time tick."""
         trig = trigger or {"processingTime": "60 seconds"}
+        if self.feature_root is not None and self.monitored:
+            # Refuse an allow-list whose names would share a column before any batch runs.
+            check_distinct_columns(name for _, name in self.monitored)
         return (
             drops.withColumn("_batch_time", F.current_timestamp())
             .writeStream.foreachBatch(self.process_batch)

@@ -90,3 +90,14 @@ def test_colliding_allow_list_is_refused(spark):
     archive, windows, _ = _frames(spark)
     with pytest.raises(NameCollisionError):
         feature_snapshot(archive, windows, [(1, "P.temp"), (2, "p_TEMP")], AS_OF, DEFAULT)
+
+
+def test_allow_list_colliding_with_catalog_is_refused(spark):
+    from sensorflow.functions.names import NameCollisionError
+    from sensorflow.operators.reports import refuse_colliding_allowlist
+    # Made-up names for the test: the monitored 'P.flow' collides with the catalog's 'p_FLOW'.
+    monitored = spark.createDataFrame([(1, "P.flow"), (2, "P.temp")], "position int, tagname string")
+    catalog = spark.createDataFrame([(1, "P.flow"), (2, "p_FLOW"), (3, "P.temp")], "tagid bigint, tagname string")
+    with pytest.raises(NameCollisionError):
+        refuse_colliding_allowlist(monitored, catalog)
+    refuse_colliding_allowlist(monitored.filter("position = 2"), catalog)
