@@ -13,7 +13,7 @@ import duckdb
 import sensorflow
 from sensorflow import jobs
 from tests.conftest import assert_same_rows, data_root
-from tests.xml_reference import flat_readings, tag_key
+from tests.xml_plain import flat_readings, tag_key
 
 SQL = (Path(sensorflow.__file__).parent / "plans/feature_snapshot.sql").read_text()
 

@@ -6,7 +6,7 @@ import pytest
 
 from sensorflow import jobs
 from tests.conftest import assert_same_rows, data_root
-from tests.xml_reference import flat_readings, records, tag_key
+from tests.xml_plain import flat_readings, records, tag_key
 
 FOLDERS = ["sf0.01", "odd"]
 
