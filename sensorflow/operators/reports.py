@@ -14,7 +14,7 @@ from sensorflow.config import FeatureConfig
 from sensorflow.functions.names import NameCollisionError, clean_name
 from sensorflow.functions.timeparse import arrival_time, hour_start, sample_epoch, sample_time
 from sensorflow.functions.values import value_double
-from sensorflow.operators.dedupe import SAMPLE_KEYS, dedupe_readings
+from sensorflow.operators.dedupe import SAMPLE_KEYS
 from sensorflow.sources.tables import ARCHIVE_DATA_COLUMNS
 
 
@@ -42,17 +42,25 @@ def unparsable_readings(archive: DataFrame) -> DataFrame:
 
 def avg_by_tag(archive: DataFrame) -> DataFrame:
     """Mean of every tag over the whole deduplicated archive (one vote per sample)."""
-    groups = dedupe_readings(archive).withColumn("_v", value_double("value")).filter(F.col("_v").isNotNull())
+    # The number depends only on the value text, so it is parsed once per row before
+    # deduplication (and carried through it) instead of again after it.
+    groups = (
+        archive.select(*SAMPLE_KEYS, value_double("value").alias("_v"))
+        .filter(F.col("_v").isNotNull())
+        .dropDuplicates(list(SAMPLE_KEYS))
+    )
     return groups.groupBy("tagname").agg(F.avg("_v").alias("avg"), F.count(F.lit(1)).alias("samples"))
 
 
 def hourly_tag_averages(archive: DataFrame) -> DataFrame:
     """Per tag and hour of sample time: count, mean, min and max of distinct samples."""
+    # Parse once per row before deduplication; the parsed columns depend only on
+    # the sample's texts and ride along with the distinct samples.
     groups = (
-        archive.select(*SAMPLE_KEYS).distinct()
-        .select("tagname", F.date_trunc("hour", sample_time("timestamp1")).alias("sample_hour"),
-                value_double("value").alias("_v"))
+        archive.select(*SAMPLE_KEYS, F.date_trunc("hour", sample_time("timestamp1")).alias("sample_hour"),
+                       value_double("value").alias("_v"))
         .filter(F.col("sample_hour").isNotNull() & F.col("_v").isNotNull())
+        .dropDuplicates(list(SAMPLE_KEYS))
     )
     return groups.groupBy("tagname", "sample_hour").agg(
         F.count(F.lit(1)).alias("samples"), F.avg("_v").alias("avg"),
