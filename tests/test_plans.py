@@ -40,3 +40,35 @@ def test_snapshot_projects_only_needed_columns(spark):
     plan = _plan(df)
     archive_scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "timestamp1" in line]
     assert archive_scan and all("tagno" not in line for line in archive_scan)
+
+
+def test_replay_and_grid_scans_are_pruned_to_reachable_hours(spark):
+    from pyspark.sql import functions as F
+
+    from sensorflow.plans.replay import snapshot_replay
+    from sensorflow.plans.sweep import grid_means
+    from sensorflow.timeutil import floor_seconds
+
+    t = Tables(spark, f"{data_root()}/sf0.01")
+    root = run_dir(spark, "partitioned")
+    t.archive.write.partitionBy(*PARTITION_COLUMNS).parquet(root)
+    archive = spark.read.parquet(root)
+    monitored = monitored_list(t.monitored)
+    times = spark.createDataFrame([(1, "2026-03-03 21:35:00")], "replay_id bigint, as_of string").withColumn(
+        "as_of", F.to_timestamp("as_of"))
+    replay_plan = _plan(snapshot_replay(archive, t.windows, monitored, times, DEFAULT))
+    grid_plan = _plan(grid_means(archive, t.windows, [n for _, n in monitored],
+                                 floor_seconds("2026-03-08 18:00:00"), 60, DEFAULT))
+    for plan in (replay_plan, grid_plan):
+        filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters: [") and "hour" in line]
+        assert filters and all("day#" in f for f in filters)
+        for python in ("BatchEvalPython", "ArrowEvalPython"):
+            assert python not in plan
+
+
+def test_xml_parsing_stays_in_the_jvm(spark):
+    from sensorflow.sources.xml_drops import flatten_readings
+    plan = _plan(flatten_readings(Tables(spark, f"{data_root()}/sf0.01").xml_drops))
+    assert "from_xml" in plan or "XmlToStructs" in plan
+    for python in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
+        assert python not in plan
