@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pytest
 
 import sensorflow
 from sensorflow import jobs
@@ -18,8 +19,9 @@ from tests.xml_plain import flat_readings, tag_key
 SQL = (Path(sensorflow.__file__).parent / "plans/feature_snapshot.sql").read_text()
 
 
-def test_ingest_then_snapshot_matches_sql(spark):
-    folder = f"{data_root()}/sf0.01"
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_ingest_then_snapshot_matches_sql(spark, name):
+    folder = f"{data_root()}/{name}"
     tick = datetime(2026, 3, 8, 20, 30, tzinfo=timezone.utc)
     drops = [r.asDict() for r in spark.read.parquet(f"{folder}/xml_drops.parquet").collect()]
     landed = [d for d in drops if d["modified_at"].replace(tzinfo=timezone.utc) <= tick]
@@ -45,10 +47,11 @@ def test_ingest_then_snapshot_matches_sql(spark):
     assert_same_rows(jobs.ingest_then_snapshot(spark, folder).collect(), expected)
 
 
-def test_drop_tick_replay_matches_sql(spark):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_drop_tick_replay_matches_sql(spark, name):
     import math
 
-    folder = f"{data_root()}/sf0.01"
+    folder = f"{data_root()}/{name}"
     drops = [r.asDict() for r in spark.read.parquet(f"{folder}/xml_drops.parquet").collect()]
     names = {}
     for r in spark.read.parquet(f"{folder}/tag_catalog.parquet").collect():
