@@ -1,11 +1,21 @@
 """Feature rows at many past instants (replays of the live job).
 
-Each instant reads its own lookback: its arrival hour and the unbroken run of up
-to four earlier hours, only rows that had arrived by then.  The instants are
-expanded into (instant, hour) pairs, a small table joined to the archive on the
-hour keys; rows are therefore copied once per instant whose lookback holds them,
-which suits sparse request lists.  Dense regular grids (one instant a minute)
-use :mod:`sensorflow.plans.sweep` instead, which never copies rows per instant.
+Every instant in one arrival hour ``H`` reads the same lookback hours, and a
+sample seen through an earlier hour is visible at every instant of ``H``; only
+copies arriving within ``H`` itself and the window bounds depend on the exact
+instant.  So the archive is joined to (request hour, lookback hour) pairs, which
+copies a row at most five times whatever the number of requests, and each
+sample gets one visibility interval per request hour:
+
+* from its first arrival in ``H`` (or the start of ``H`` when an earlier hour
+  holds it), and, in the strict reading, not before its sample time,
+* for timed windows, until ``60 * W`` seconds after its sample time.
+
+Each interval adds its value when it opens and removes it when it closes.
+Events are summed per (hour, tag, window, time) -- at most one row per distinct
+event time, a bound set by time resolution, not data volume -- and a running sum
+ordered by time, with the request instants merged in, gives every request's
+sums and counts.
 """
 
 from __future__ import annotations
@@ -13,15 +23,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.config import FeatureConfig
-from sensorflow.functions.timeparse import arrival_time
+from sensorflow.functions.timeparse import arrival_time, hour_start, sample_epoch
+from sensorflow.functions.values import value_double
+from sensorflow.operators.dedupe import SAMPLE_KEYS
 from sensorflow.operators.enrich import allowlist_filter
 from sensorflow.operators.features import feature_row
-from sensorflow.operators.joins import BROADCAST_ROWS, broadcast_bounded
-from sensorflow.operators.windows import window_means
+from sensorflow.operators.joins import BROADCAST_ROWS
+from sensorflow.operators.windows import window_class_filter
 from sensorflow.sources.archive import hour_list_filter, hour_range
 from sensorflow.sources.tables import PARTITION_COLUMNS
 
@@ -57,23 +69,6 @@ def lookback_pairs(archive: DataFrame, instants: DataFrame, cfg: FeatureConfig =
     return cand.select(*INSTANT_KEYS, *PARTITION_COLUMNS)
 
 
-def replay_rows(archive: DataFrame, instants: DataFrame, names: Sequence[str], cfg: FeatureConfig,
-                n_instants: int | None = None) -> DataFrame:
-    """Allow-listed archive rows in each instant's lookback that had arrived by then.
-
-    The (instant, hour) pairs number at most ``lookback_hours + 1`` per instant;
-    with ``n_instants`` known that bound decides the broadcast without
-    computing the pairs twice.
-    """
-    pairs = lookback_pairs(archive, instants, cfg)
-    if n_instants is not None and n_instants * (cfg.lookback_hours + 1) <= BROADCAST_ROWS:
-        pairs = F.broadcast(pairs)
-    elif n_instants is None:
-        pairs = broadcast_bounded(pairs)
-    rows = allowlist_filter(archive, names).join(pairs, list(PARTITION_COLUMNS), "inner")
-    return rows.filter(arrival_time("processed_timestamp") <= F.col("datetimeval"))
-
-
 def distinct_instants(times: DataFrame, at: str = "as_of") -> DataFrame:
     """One row per distinct instant with its whole-second Unix time."""
     return times.select(F.col(at).alias("datetimeval")).distinct().withColumn(
@@ -81,28 +76,109 @@ def distinct_instants(times: DataFrame, at: str = "as_of") -> DataFrame:
     )
 
 
+def _hour_pairs(archive: DataFrame, hours: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    """(request hour ``_H``, archive hour keys) for each distinct request hour."""
+    instants = hours.select(F.col("_H").alias("datetimeval"), F.lit(0).alias("_as_of_s"))
+    return lookback_pairs(archive, instants, cfg).withColumnRenamed("datetimeval", "_H").drop("_as_of_s")
+
+
 def replay_means(archive: DataFrame, windows: DataFrame, monitored: Sequence[tuple[int, str]],
                  instants: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Window means per instant: (datetimeval, _as_of_s, tagname, windowsec, avg, samples)."""
     names = [n for _, n in monitored]
-    # The hours any instant can read (at most one row per hour of the requests'
-    # span, a bound set by time, not data volume) become a partition filter.
+    # Request hours: at most one row per hour of the requests' span.
+    req = instants.withColumn("_H", F.date_trunc("hour", "datetimeval"))
+    hours = req.select("_H").distinct()
     reach = F.explode(F.sequence(F.lit(0), F.lit(cfg.lookback_hours))).alias("_k")
-    hours = (
-        instants.select(F.date_trunc("hour", "datetimeval").alias("_h"), reach)
-        .select(F.unix_seconds(F.col("_h") - F.make_interval(hours=F.col("_k"))).alias("_hs"))
+    needed = (
+        hours.select("_H", reach)
+        .select(F.unix_seconds(F.col("_H") - F.make_interval(hours=F.col("_k"))).alias("_hs"))
         .distinct().limit(MAX_SCAN_HOURS + 1).collect()
     )
-    n_instants = instants.count()
-    if len(hours) <= MAX_SCAN_HOURS:
-        scoped = hour_list_filter(archive, sorted(datetime.fromtimestamp(r["_hs"], tz=timezone.utc) for r in hours))
+    n_hours = hours.count()
+    if len(needed) <= MAX_SCAN_HOURS:
+        scoped = hour_list_filter(archive, sorted(datetime.fromtimestamp(r["_hs"], tz=timezone.utc) for r in needed))
     else:
         span = instants.agg(F.unix_micros(F.min("datetimeval")).alias("lo"),
                             F.unix_micros(F.max("datetimeval")).alias("hi")).first()
         lo = datetime.fromtimestamp(span["lo"] / 1e6, tz=timezone.utc) - timedelta(hours=cfg.lookback_hours)
         scoped = hour_range(archive, lo, datetime.fromtimestamp(span["hi"] / 1e6, tz=timezone.utc))
-    rows = replay_rows(scoped, instants, names, cfg, n_instants=n_instants)
-    return window_means(rows, allowlist_filter(windows, names), F.col("_as_of_s"), cfg, keys=list(INSTANT_KEYS))
+
+    pairs = _hour_pairs(scoped, hours, cfg)
+    if n_hours * (cfg.lookback_hours + 1) <= BROADCAST_ROWS:
+        pairs = F.broadcast(pairs)
+    supported = window_class_filter(allowlist_filter(windows, names).select("tagname", "windowsec"), cfg).distinct()
+    copies = (
+        allowlist_filter(scoped, names)
+        .select(*SAMPLE_KEYS, *PARTITION_COLUMNS, "processed_timestamp",
+                value_double("value").alias("_v"), sample_epoch("timestamp1").alias("_st"))
+        .filter(F.col("_v").isNotNull())
+        .join(pairs, list(PARTITION_COLUMNS), "inner")
+        .join(F.broadcast(supported), "tagname", "inner")
+    )
+    untimed = F.col("windowsec").isin(list(cfg.untimed_windows)) if cfg.untimed_windows else F.lit(False)
+    copies = copies.filter(untimed | F.col("_st").isNotNull())
+    h_us = F.unix_micros("_H")
+    # A copy filed under an earlier hour is visible from the start of H; one filed
+    # under H from its own arrival.
+    opens = F.when(F.unix_micros(hour_start()) < h_us, h_us).otherwise(
+        F.unix_micros(arrival_time("processed_timestamp")))
+    group = ["_H", "tagname", "windowsec", *SAMPLE_KEYS[1:]]
+    samples = copies.groupBy(*group).agg(
+        F.min(opens).alias("_open"), F.first("_v").alias("_v"), F.first("_st").alias("_st"))
+    st_us = F.col("_st") * 1_000_000
+    lo = F.col("_open") if not cfg.strict else F.greatest(F.col("_open"), F.coalesce(st_us, F.col("_open")))
+    # Timed windows: floor(T) - 60 W <= st  <=>  T < st + 60 W + 1 (seconds).
+    hi = F.when(untimed, F.lit(None).cast("bigint")).otherwise(
+        (F.col("_st") + F.col("windowsec") * 60 + 1) * 1_000_000)
+    h_end = h_us + 3_600_000_000
+    spans = samples.select("_H", "tagname", "windowsec", "_v", lo.alias("_lo"), hi.alias("_hi")).filter(
+        (F.col("_lo") < h_end) & (F.col("_hi").isNull() | (F.col("_lo") < F.col("_hi"))))
+
+    v = F.col("_v")
+    marks = {
+        "_sum": F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v).otherwise(F.lit(0.0)),
+        "_n": F.lit(1),
+        "_nan": F.isnan(v).cast("int"),
+        "_pinf": (v == F.lit(float("inf"))).cast("int"),
+        "_ninf": (v == F.lit(float("-inf"))).cast("int"),
+    }
+    event = F.explode(F.array(
+        F.struct(F.col("_lo").alias("_t"), F.lit(1).alias("_sign")),
+        F.struct(F.col("_hi").alias("_t"), F.lit(-1).alias("_sign")),
+    )).alias("_e")
+    deltas = (
+        spans.select("_H", "tagname", "windowsec", *[e.alias(n) for n, e in marks.items()], event)
+        .filter(F.col("_e._t").isNotNull() & (F.col("_e._t") < h_end))
+        .groupBy("_H", "tagname", "windowsec", F.col("_e._t").alias("_t"))
+        .agg(*[F.sum(F.col(n) * F.col("_e._sign")).alias(n) for n in marks])
+        .withColumn("_order", F.lit(0))
+    )
+    # The request instants of each hour, once per (tag, window) with events there.
+    series = deltas.select("_H", "tagname", "windowsec").distinct()
+    probes = (
+        req.join(series, "_H", "inner")
+        .select("_H", "tagname", "windowsec", F.unix_micros("datetimeval").alias("_t"),
+                *[F.lit(0).cast("double" if n == "_sum" else "bigint").alias(n) for n in marks],
+                F.lit(1).alias("_order"), "datetimeval", "_as_of_s")
+    )
+    merged = deltas.withColumns({"datetimeval": F.lit(None).cast("timestamp"),
+                                 "_as_of_s": F.lit(None).cast("bigint")}).unionByName(probes)
+    # Events at an instant's own time apply before it: opening bounds are inclusive,
+    # closing bounds exclusive.
+    running = Window.partitionBy("_H", "tagname", "windowsec").orderBy("_t", "_order").rowsBetween(
+        Window.unboundedPreceding, 0)
+    totals = merged.select(
+        "tagname", "windowsec", "datetimeval", "_as_of_s", "_order",
+        *[F.sum(n).over(running).alias(n) for n in marks])
+    avg = (
+        F.when((F.col("_nan") > 0) | ((F.col("_pinf") > 0) & (F.col("_ninf") > 0)), F.lit(float("nan")))
+        .when(F.col("_pinf") > 0, F.lit(float("inf")))
+        .when(F.col("_ninf") > 0, F.lit(float("-inf")))
+        .otherwise(F.col("_sum") / F.col("_n"))
+    )
+    return totals.filter((F.col("_order") == 1) & (F.col("_n") > 0)).select(
+        "datetimeval", "_as_of_s", "tagname", "windowsec", avg.alias("avg"), F.col("_n").cast("bigint").alias("samples"))
 
 
 def snapshot_replay(archive: DataFrame, windows: DataFrame, monitored: Sequence[tuple[int, str]],

@@ -58,3 +58,36 @@ def test_drop_ticks_equal_one_tick_at_a_time(spark):
     for tick in [ticks[0], ticks[len(ticks) // 2], ticks[-1]]:
         expected = feature_snapshot(archive, t.windows, monitored, tick, DEFAULT).collect()
         assert_same_rows([got[tick]], expected)
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_dense_requests_match_sql(spark, strict):
+    """Many requests in few hours (every 37 s, some with fractional seconds, some
+    repeated), spanning a missing archive hour, against the DuckDB statement."""
+    import datetime as dt
+    from pathlib import Path
+
+    import duckdb
+
+    import sensorflow
+    from sensorflow.plans.replay import snapshot_replay
+
+    folder = f"{data_root()}/sf0.01"
+    start = dt.datetime(2026, 3, 8, 14, 50, 0)
+    times = [(i, start + dt.timedelta(seconds=37 * i, microseconds=(250_000 if i % 5 == 0 else 0)))
+             for i in range(400)] + [(1000, start + dt.timedelta(seconds=37 * 3))]
+    t = Tables(spark, folder)
+    cfg = STRICT if strict else DEFAULT
+    frame = spark.createDataFrame(times, "replay_id bigint, as_of timestamp")
+    got = snapshot_replay(t.archive, t.windows, monitored_list(t.monitored), frame, cfg).collect()
+    name = "snapshot_replay_strict.sql" if strict else "snapshot_replay.sql"
+    sql = (Path(sensorflow.__file__).parent / "plans" / name).read_text().replace("replay_times", "dense_times")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for table in ("tag_archive", "tag_windows", "monitored_tags"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    con.execute("CREATE TABLE dense_times (replay_id BIGINT, as_of TIMESTAMP)")
+    con.executemany("INSERT INTO dense_times VALUES (?, ?)", times)
+    expected = con.execute(sql).fetchall()
+    assert len(expected) > 300
+    assert_same_rows(got, expected)
