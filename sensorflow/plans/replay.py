@@ -34,6 +34,7 @@ from sensorflow.operators.enrich import allowlist_filter
 from sensorflow.operators.features import feature_row
 from sensorflow.operators.joins import BROADCAST_ROWS
 from sensorflow.operators.windows import window_class_filter
+from sensorflow.plans.sweep import mean_from_marks, value_marks
 from sensorflow.sources.archive import hour_list_filter, hour_range
 from sensorflow.sources.tables import PARTITION_COLUMNS
 
@@ -135,14 +136,7 @@ def replay_means(archive: DataFrame, windows: DataFrame, monitored: Sequence[tup
     spans = samples.select("_H", "tagname", "windowsec", "_v", lo.alias("_lo"), hi.alias("_hi")).filter(
         (F.col("_lo") < h_end) & (F.col("_hi").isNull() | (F.col("_lo") < F.col("_hi"))))
 
-    v = F.col("_v")
-    marks = {
-        "_sum": F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v).otherwise(F.lit(0.0)),
-        "_n": F.lit(1),
-        "_nan": F.isnan(v).cast("int"),
-        "_pinf": (v == F.lit(float("inf"))).cast("int"),
-        "_ninf": (v == F.lit(float("-inf"))).cast("int"),
-    }
+    marks = value_marks(F.col("_v"))
     event = F.explode(F.array(
         F.struct(F.col("_lo").alias("_t"), F.lit(1).alias("_sign")),
         F.struct(F.col("_hi").alias("_t"), F.lit(-1).alias("_sign")),
@@ -171,14 +165,9 @@ def replay_means(archive: DataFrame, windows: DataFrame, monitored: Sequence[tup
     totals = merged.select(
         "tagname", "windowsec", "datetimeval", "_as_of_s", "_order",
         *[F.sum(n).over(running).alias(n) for n in marks])
-    avg = (
-        F.when((F.col("_nan") > 0) | ((F.col("_pinf") > 0) & (F.col("_ninf") > 0)), F.lit(float("nan")))
-        .when(F.col("_pinf") > 0, F.lit(float("inf")))
-        .when(F.col("_ninf") > 0, F.lit(float("-inf")))
-        .otherwise(F.col("_sum") / F.col("_n"))
-    )
     return totals.filter((F.col("_order") == 1) & (F.col("_n") > 0)).select(
-        "datetimeval", "_as_of_s", "tagname", "windowsec", avg.alias("avg"), F.col("_n").cast("bigint").alias("samples"))
+        "datetimeval", "_as_of_s", "tagname", "windowsec", mean_from_marks().alias("avg"),
+        F.col("_n").cast("bigint").alias("samples"))
 
 
 def snapshot_replay(archive: DataFrame, windows: DataFrame, monitored: Sequence[tuple[int, str]],
