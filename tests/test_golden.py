@@ -101,3 +101,45 @@ def test_allow_list_colliding_with_catalog_is_refused(spark):
     with pytest.raises(NameCollisionError):
         refuse_colliding_allowlist(monitored, catalog)
     refuse_colliding_allowlist(monitored.filter("position = 2"), catalog)
+
+
+def test_non_finite_values_agree_across_plans(spark):
+    """NaN and infinities give the same cells in the one-instant row, the replay and
+    the minute grid, including after an infinity has left a window."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from sensorflow.operators.features import monitored_frame, tag_feature_values
+    from sensorflow.plans.replay import snapshot_replay
+    from sensorflow.plans.sweep import grid_instant, grid_means
+    from sensorflow.timeutil import floor_seconds
+
+    archive, windows, monitored = _frames(spark)
+    # Made-up extra readings for the test: non-finite values for a 1-minute and a 240-minute tag.
+    extra = spark.createDataFrame([
+        ("1", "P.flow.a", "01/01/2024 02:26:00", "Infinity", "100", "2024-01-01 02:26:30.000", 2024, 1, 1, 2),
+        ("4", "P.load", "01/01/2024 02:20:00", "NaN", "100", "2024-01-01 02:21:00.000", 2024, 1, 1, 2),
+        ("4", "P.load", "01/01/2024 02:22:00", "-infinity", "100", "2024-01-01 02:23:00.000", 2024, 1, 1, 2),
+    ], archive.schema)
+    archive = archive.unionByName(extra)
+    instants = ["2024-01-01 02:21:30", "2024-01-01 02:26:30", "2024-01-01 02:27:00", "2024-01-01 02:30:00"]
+    direct = {}
+    for at in instants:
+        for r in feature_snapshot(archive, windows, monitored, at, DEFAULT).collect():
+            direct[r.datetimeval] = r.asDict()
+    times = spark.createDataFrame([(i, dt.datetime.fromisoformat(at)) for i, at in enumerate(instants)],
+                                  "replay_id bigint, as_of timestamp")
+    replayed = {r.datetimeval: r.asDict() for r in snapshot_replay(archive, windows, monitored, times, DEFAULT).collect()}
+    assert set(replayed) == set(direct)
+    for k, row in direct.items():
+        other = dict(replayed[k])
+        other.pop("replay_id")
+        assert str(other) == str(row)
+    t0 = floor_seconds(instants[0])
+    means = grid_means(archive, windows, [n for _, n in monitored], t0, 9, DEFAULT)
+    grid = tag_feature_values(means, monitored_frame(spark, monitored), keys=["_k"]).select(
+        grid_instant(t0).alias("as_of"), "tagname", "value")
+    for r in grid.filter(F.col("as_of").isin([F.lit(dt.datetime.fromisoformat(a)) for a in instants])).collect():
+        col = r.tagname.replace(".", "_")
+        assert str(r.value) == str(direct[r.as_of][col])
