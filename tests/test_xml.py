@@ -103,3 +103,11 @@ def test_record_edge_cases(spark):
     assert_same_rows(got, [("a.xml", "007", "t1", "5", None), ("b.xml", "5", "t5", "x", "0")])
     assert_same_rows(xml_drops.xml_corrupt_records(df).select("file_path").collect(), [("b.xml",)])
     assert_same_rows(xml_drops.skip_empty_drops(df).collect(), [("c.xml", "empty"), ("d.xml", "no_records")])
+
+
+def test_left_join_keeps_unknown_ids(spark):
+    folder = f"{data_root()}/sf0.01"
+    known = jobs.join_tag_names(spark, folder).collect()
+    unknown = [(r.file_path, r.tagno, None, r.timestamp1, r.value, r.confidence)
+               for r in jobs.unknown_tag_readings(spark, folder).collect()]
+    assert_same_rows(jobs.left_join_tag_names(spark, folder).collect(), known + unknown)
