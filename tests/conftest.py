@@ -18,6 +18,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"].rstrip("/")
 
 
+def tables_folder(name: str) -> str:
+    """A table folder under TEST_DATA_DIR; tests on a folder that is not there are skipped."""
+    path = f"{data_root()}/{name}"
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is not present")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="sensorflow-tests-")

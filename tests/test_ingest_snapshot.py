@@ -13,7 +13,7 @@ import pytest
 
 import sensorflow
 from sensorflow import jobs
-from tests.conftest import assert_same_rows, data_root
+from tests.conftest import assert_same_rows, data_root, tables_folder
 from tests.xml_plain import flat_readings, tag_key
 
 SQL = (Path(sensorflow.__file__).parent / "plans/feature_snapshot.sql").read_text()
@@ -21,7 +21,7 @@ SQL = (Path(sensorflow.__file__).parent / "plans/feature_snapshot.sql").read_tex
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_ingest_then_snapshot_matches_sql(spark, name):
-    folder = f"{data_root()}/{name}"
+    folder = tables_folder(name)
     tick = datetime(2026, 3, 8, 20, 30, tzinfo=timezone.utc)
     drops = [r.asDict() for r in spark.read.parquet(f"{folder}/xml_drops.parquet").collect()]
     landed = [d for d in drops if d["modified_at"].replace(tzinfo=timezone.utc) <= tick]
@@ -51,7 +51,7 @@ def test_ingest_then_snapshot_matches_sql(spark, name):
 def test_drop_tick_replay_matches_sql(spark, name):
     import math
 
-    folder = f"{data_root()}/{name}"
+    folder = tables_folder(name)
     drops = [r.asDict() for r in spark.read.parquet(f"{folder}/xml_drops.parquet").collect()]
     names = {}
     for r in spark.read.parquet(f"{folder}/tag_catalog.parquet").collect():

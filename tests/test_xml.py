@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sensorflow import jobs
-from tests.conftest import assert_same_rows, data_root
+from tests.conftest import assert_same_rows, data_root, tables_folder
 from tests.xml_plain import flat_readings, records, tag_key
 
 FOLDERS = ["sf0.01", "odd"]
@@ -21,7 +21,7 @@ def _catalog(spark, folder):
 
 @pytest.mark.parametrize("name", FOLDERS)
 def test_tag_records(spark, name):
-    folder = f"{data_root()}/{name}"
+    folder = tables_folder(name)
     expected = [
         (d["file_path"], tagno, [tuple(s) for s in samples])
         for d in _drops(spark, folder)
@@ -33,13 +33,13 @@ def test_tag_records(spark, name):
 
 @pytest.mark.parametrize("name", FOLDERS)
 def test_flatten_readings(spark, name):
-    folder = f"{data_root()}/{name}"
+    folder = tables_folder(name)
     assert_same_rows(jobs.flatten_readings(spark, folder).collect(), flat_readings(_drops(spark, folder)))
 
 
 @pytest.mark.parametrize("name", FOLDERS)
 def test_known_and_unknown_readings_partition_the_readings(spark, name):
-    folder = f"{data_root()}/{name}"
+    folder = tables_folder(name)
     catalog = _catalog(spark, folder)
     names = {}
     for tagid, tagname in catalog:
@@ -57,7 +57,7 @@ def test_known_and_unknown_readings_partition_the_readings(spark, name):
 
 @pytest.mark.parametrize("name", FOLDERS)
 def test_corrupt_and_empty_drops(spark, name):
-    folder = f"{data_root()}/{name}"
+    folder = tables_folder(name)
     drops = _drops(spark, folder)
     bad, skipped = [], []
     for d in drops:
