@@ -96,7 +96,8 @@ def replay_means(archive: DataFrame, windows: DataFrame, monitored: Sequence[tup
         .select(F.unix_seconds(F.col("_H") - F.make_interval(hours=F.col("_k"))).alias("_hs"))
         .distinct().limit(MAX_SCAN_HOURS + 1).collect()
     )
-    n_hours = hours.count()
+    # Each request hour is one of the needed hours, so their number bounds the pairs.
+    n_hours = len(needed)
     if len(needed) <= MAX_SCAN_HOURS:
         scoped = hour_list_filter(archive, sorted(datetime.fromtimestamp(r["_hs"], tz=timezone.utc) for r in needed))
     else:
