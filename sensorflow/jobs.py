@@ -25,7 +25,7 @@ from sensorflow.sinks import archive as archive_sink
 from sensorflow.sinks import feature_table
 from sensorflow.sources import archive as archive_src
 from sensorflow.sources import catalog, xml_drops
-from sensorflow.sources.tables import ARCHIVE_COLUMNS, Tables
+from sensorflow.sources.tables import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, Tables
 from sensorflow.timeutil import floor_seconds, instant_lit
 
 # Instant at which the published feature-row jobs are evaluated.
@@ -68,8 +68,10 @@ def _snapshot(spark: SparkSession, folder: str, as_of: str, cfg: FeatureConfig)
 
 
 def _publish(row: DataFrame, path: str) -> DataFrame:
+    """Append to the feature table and read it back (declared schema: a batch with
+    no feature row leaves the table empty, not unreadable)."""
     feature_table.append_by_name(row, path)
-    return row.sparkSession.read.parquet(path)
+    return row.sparkSession.read.schema(row.schema).parquet(path)
 
 
 def feature_snapshot(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF,
@@ -158,7 +160,7 @@ def unparsable_readings(spark: SparkSession, folder: str, quarantine_path: str |
     rows = reports.unparsable_readings(_tables(spark, folder).archive)
     path = quarantine_path or run_dir(spark, "quarantine")
     rows.write.mode("append").partitionBy("problem").parquet(path)
-    return spark.read.parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def avg_by_tag(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +198,7 @@ def archive_hour_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the archive into a few large files per hour and read it back."""
     root = run_dir(spark, "archive_compacted")
     archive_sink.compact_archive(_tables(spark, folder).archive, root)
-    return spark.read.parquet(root).select(*ARCHIVE_COLUMNS)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(root).select(*ARCHIVE_COLUMNS)
 
 
 # ---------------------------------------------------------------- stages of the feature row
@@ -327,8 +329,9 @@ def unknown_tag_readings(spark: SparkSession, folder: str) -> DataFrame:
 def xml_corrupt_records(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Drops holding malformed records; the bad records' texts go to a quarantine folder."""
     path = quarantine_path or run_dir(spark, "xml_quarantine")
-    xml_drops.corrupt_records(_tables(spark, folder).xml_drops).write.mode("append").parquet(path)
-    return spark.read.parquet(path).select("file_path", "modified_at").distinct()
+    bad = xml_drops.corrupt_records(_tables(spark, folder).xml_drops)
+    bad.write.mode("append").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path).select("file_path", "modified_at").distinct()
 
 
 def distinct_source_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,9 +442,10 @@ def feature_table_append(spark: SparkSession, folder: str, as_of: str = SNAPSHOT
     tag_fields = sorted((f for f in row.schema.fields if f.name in tags), key=lambda f: f.name)
     rest = [f for f in row.schema.fields if f.name not in tags]
     path = run_dir(spark, "feature_table")
-    feature_table.create_empty(spark, path, StructType(tag_fields + rest))
+    table_schema = StructType(tag_fields + rest)
+    feature_table.create_empty(spark, path, table_schema)
     feature_table.append_by_name(row, path)
-    return spark.read.parquet(path).select(*row.columns)
+    return spark.read.schema(table_schema).parquet(path).select(*row.columns)
 
 
 def _empty_table(spark: SparkSession, schema: StructType, name: str) -> str:

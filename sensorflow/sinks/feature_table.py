@@ -17,6 +17,7 @@ class SchemaMismatchError(ValueError):
 
 
 def _existing_schema(spark: SparkSession, path: str):
+    """The table's schema, or None when the folder holds no Parquet file yet."""
     try:
         return spark.read.parquet(path).schema
     except AnalysisException:
@@ -40,12 +41,14 @@ def append_by_name(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet feature table, creating it on first use."""
     schema = _existing_schema(df.sparkSession, path)
     out = df if schema is None else _aligned(df, schema)
-    out.coalesce(1).write.mode("append").parquet(path)
+    # One partition even when empty, so the table always holds its schema.
+    out.repartition(1).write.mode("append").parquet(path)
 
 
 def create_empty(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty Parquet table with the given schema."""
-    spark.createDataFrame([], schema).coalesce(1).write.mode("errorifexists").parquet(path)
+    """Create an empty Parquet table with the given schema (one file holding only
+    the schema, so later appends are checked against it)."""
+    spark.createDataFrame([], schema).repartition(1).write.mode("errorifexists").parquet(path)
 
 
 def insert_into_by_name(df: DataFrame, table: str) -> None:
@@ -91,14 +94,14 @@ def merge_by_key(df: DataFrame, path: str, key: str = "datetimeval") -> DataFram
                 versions.append(int(name[2:]))
     incoming = df.dropDuplicates([key])
     if versions:
-        current = spark.read.parquet(f"{path}/v={max(versions)}")
+        current = spark.read.schema(incoming.schema).parquet(f"{path}/v={max(versions)}")
         incoming = _aligned(incoming, current.schema)
         merged = current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
     else:
         merged = incoming
     nxt = (max(versions) + 1) if versions else 0
     merged.repartition(F.col(key)).write.mode("errorifexists").parquet(f"{path}/v={nxt}")
-    return spark.read.parquet(f"{path}/v={nxt}")
+    return spark.read.schema(merged.schema).parquet(f"{path}/v={nxt}")
 
 
 def csv_export(df: DataFrame, path: str) -> None:

@@ -10,6 +10,10 @@ ARCHIVE_COLUMNS = (
 )
 ARCHIVE_DATA_COLUMNS = ARCHIVE_COLUMNS[:6]
 PARTITION_COLUMNS = ("year", "month", "day", "hour")
+ARCHIVE_SCHEMA = (
+    "tagno string, tagname string, timestamp1 string, value string, confidence string, "
+    "processed_timestamp string, year int, month int, day int, hour int"
+)
 
 
 class Tables:

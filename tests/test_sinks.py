@@ -49,3 +49,13 @@ def test_archive_batch_rewrite_is_idempotent(spark):
     write_archive_batch(rows, root, 8)
     assert read_archive(spark, root).count() == 2 * rows.count()
     assert read_archive(spark, root).columns == t.archive.columns
+
+
+def test_jobs_with_no_rows_read_back_empty(spark):
+    from sensorflow import jobs
+
+    folder = f"{data_root()}/sf0.01"
+    # Instants with no archive rows in their lookback: nothing to publish, nothing to archive.
+    assert jobs.feature_snapshot(spark, folder, as_of="2030-01-01 00:00:00").count() == 0
+    empty_tick = jobs.ingest_then_snapshot(spark, folder, tick="2020-01-01 00:00:00")
+    assert empty_tick.count() == 0 and len(empty_tick.columns) == 35
