@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from sensorflow.config import DEFAULT, STRICT, FeatureConfig
 from sensorflow.operators import dedupe as dedupe_ops
@@ -51,8 +52,17 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def _monitored(t: Tables, cfg: FeatureConfig = DEFAULT) -> list[tuple[int, str]]:
-    """The allow-list, refused when a name would share a column with another tag."""
-    reports.refuse_colliding_allowlist(t.monitored, t.catalog)
+    """The allow-list, refused when a name would share a column with another tag.
+
+    Names are checked against the catalog when the folder has one, and always
+    against each other.
+    """
+    try:
+        names = t.catalog
+    except AnalysisException:
+        names = None
+    if names is not None:
+        reports.refuse_colliding_allowlist(t.monitored, names)
     return catalog.monitored_list(t.monitored, cfg)
 
 
