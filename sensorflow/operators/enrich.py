@@ -32,14 +32,15 @@ def catalog_allowlist_filter(catalog: DataFrame, names: Sequence[str]) -> DataFr
     return allowlist_filter(catalog, names).select("tagno", "tagname")
 
 
-def join_tag_names(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+def join_tag_names(readings: DataFrame, catalog: DataFrame, small: bool | None = None) -> DataFrame:
     """Name each reading: one row per matching catalog row; unknown ids are dropped.
 
     ``catalog`` is the ``tag_catalog_scan`` frame (tagno bigint, tagname).  An id
-    listed twice names its readings twice.  The catalog is a bounded dimension
-    and is broadcast after its size is checked.
+    listed twice names its readings twice.  The catalog is broadcast after its
+    size is checked, or as ``small`` says when the caller checked it already.
     """
-    cat = broadcast_bounded(catalog.select(F.col("tagno").alias("_catalog_id"), F.col("tagname")))
+    cat = catalog.select(F.col("tagno").alias("_catalog_id"), F.col("tagname"))
+    cat = broadcast_bounded(cat) if small is None else (F.broadcast(cat) if small else cat)
     return (
         readings.withColumn("_tag_key", tagno_key("tagno"))
         .join(cat, F.col("_tag_key") == F.col("_catalog_id"), "inner")

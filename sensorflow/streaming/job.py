@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.config import FeatureConfig
 from sensorflow.functions.names import check_distinct_columns
+from sensorflow.operators.joins import BROADCAST_ROWS
 from sensorflow.plans.ingest import archive_rows
 from sensorflow.plans.snapshot import feature_snapshot
 from sensorflow.sinks.archive import read_archive, read_archive_hours, write_archive_batch
@@ -81,6 +82,7 @@ class FeatureJob:
     # Called after the archive write of a batch and before its snapshot; tests use
     # it to stop the query between the write and the commit.
     after_archive_write: Callable[[int], None] | None = None
+    _catalog_small: bool | None = field(default=None, init=False, repr=False)
 
     def archive_so_far(self, spark: SparkSession, as_of=None) -> DataFrame:
         """Earlier archive plus the batches written so far; with ``as_of`` only the
@@ -101,7 +103,8 @@ class FeatureJob:
         if not stamped:
             return
         as_of = datetime.fromtimestamp(stamped[0]["t"] / 1_000_000, tz=timezone.utc)
-        rows = archive_rows(batch.drop("_batch_time"), self.catalog, arrival=instant_lit(as_of))
+        rows = archive_rows(batch.drop("_batch_time"), self.catalog, arrival=instant_lit(as_of),
+                            catalog_small=self._catalog_small)
         rows = rows.persist()
         try:
             if rows.isEmpty():
@@ -124,6 +127,8 @@ class FeatureJob:
     def start(self, drops: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         """Start the query; ``trigger`` defaults to a 60-second processing-time tick."""
         trig = trigger or {"processingTime": "60 seconds"}
+        # Size the catalog once per query rather than in every micro-batch.
+        self._catalog_small = self.catalog.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
         if self.feature_root is not None and self.monitored:
             # Refuse an allow-list whose names would share a column before any batch runs.
             check_distinct_columns(name for _, name in self.monitored)
