@@ -7,7 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import decontamination, packing
+from sensorflow.llm import decontamination, language, neighbours, packing, resampling, urls
+
+#: Verdict, host and beginning of the path; a rule covers the host's subdomains too.
+URL_RULES = [
+    ("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"), ("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +39,32 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "carried.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path and verdict, by the listed rules or else by its path template."""
+    return urls.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    found = neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def _held_out(doc_id: str = "doc_id"):
+    """A fifth of the documents, by a checksum of their id, is kept from training."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5)) == 0
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language as predicted from its text alone."""
+    docs = _table(spark, folder, "documents")
+    model = language.train(docs.where(~_held_out()).select("text", "lang"))
+    return language.identify(docs, model, carry=["doc_id"]).select(
+        "carried.doc_id", F.coalesce(_held_out("carried.doc_id"), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that read like those labelled good, as many as the labels suggest."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.bytetext import text_blocks
 from sensorflow.llm.tokens import WordTokenizer
-from sensorflow.session import run_dir
+from sensorflow.llm.tables import written
 
 SEQUENCE_TOKENS = 2048
 #: A sequence with at most this many free places is nearly full.
@@ -141,7 +141,6 @@ def pack_documents(docs: DataFrame, tokenizer_definition: str, capacity: int = S
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer_definition)
-    folder = run_dir(spark, "packing")
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(batches, shared.value, capacity)
@@ -150,12 +149,8 @@ def pack_documents(docs: DataFrame, tokenizer_definition: str, capacity: int = S
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _merge(batches, capacity, nearly_full)
 
-    def written(bins: DataFrame, level: int) -> DataFrame:
-        bins.write.parquet(f"{folder}/level-{level}")
-        return spark.read.schema(_BIN_SCHEMA).parquet(f"{folder}/level-{level}")
-
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    bins = written(rows.mapInArrow(pack_partition, _BIN_SCHEMA), 0)
+    bins = written(rows.mapInArrow(pack_partition, _BIN_SCHEMA), "packing-0")
     full = bins.where("done")
     underfull = bins.where("not done")
     left = underfull.count()
@@ -165,7 +160,7 @@ def pack_documents(docs: DataFrame, tokenizer_definition: str, capacity: int = S
             break
         # Rows are dealt out by their place in the written table, evenly whatever they hold.
         dealt = underfull.withColumn("deal", F.pmod(F.monotonically_increasing_id(), F.lit(tasks)))
-        merged = written(dealt.repartition(tasks, "deal").drop("deal").mapInArrow(merge_partition, _BIN_SCHEMA), level)
+        merged = written(dealt.repartition(tasks, "deal").drop("deal").mapInArrow(merge_partition, _BIN_SCHEMA), f"packing-{level}")
         full = full.unionByName(merged.where("done"))
         underfull = merged.where("not done")
         before, left = left, underfull.count()
