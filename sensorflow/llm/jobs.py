@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import decontamination, language, neighbours, packing, resampling, urls
+from sensorflow.llm import decontamination, html_text, language, neighbours, packing, resampling, urls
 
 #: Verdict, host and beginning of the path; a rule covers the host's subdomains too.
 URL_RULES = [
@@ -68,3 +68,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that read like those labelled good, as many as the labels suggest."""
     return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page, without menus, notices and other boilerplate."""
+    pages = _table(spark, folder, "pages")
+    found = html_text.extract_text(pages, html_text.train(pages), carry=["page_id", "url"])
+    return found.select("carried.page_id", "carried.url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
