@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import decontamination, html_text, language, neighbours, packing, resampling, urls
+from sensorflow.llm import (
+    decontamination,
+    html_text,
+    language,
+    near_duplicates,
+    neighbours,
+    packing,
+    resampling,
+    surrogates,
+    urls,
+)
 
 #: Verdict, host and beginning of the path; a rule covers the host's subdomains too.
 URL_RULES = [
@@ -75,3 +85,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     found = html_text.extract_text(pages, html_text.train(pages), carry=["page_id", "url"])
     return found.select("carried.page_id", "carried.url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+    """All documents with personal data replaced by surrogates; keep ``key`` secret in production."""
+    docs = surrogates.pseudonymize(_table(spark, folder, "documents"), key)
+    return docs.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles and the first document of its class of near copies."""
+    return near_duplicates.duplicate_classes(_table(spark, folder, "documents").select("doc_id", "text"))
