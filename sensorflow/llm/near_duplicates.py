@@ -175,17 +175,26 @@ class CountTree:
                 yield self.order[leaf + i], other.order[near + j]
 
 
-def _pairs_of_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Candidate pairs of different classes between the two parts of a block, or within one part."""
-    left, right = block[block.part == block.low], block[block.part == block.high]
+def _pairs_of_shelf(shelf: pd.DataFrame) -> pd.DataFrame:
+    """Candidate pairs of different classes in the blocks of a shelf: between two parts of a block, or within one."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    if len(left) and len(right):
-        trees = [CountTree(np.stack(side["counts"].to_numpy()).astype(np.int64)) for side in (left, right)]
-        a, b = left["set"].to_numpy(), right["set"].to_numpy()
-        class_a, class_b = left["root"].to_numpy(), right["root"].to_numpy()
-        for i, j in trees[0].pairs(trees[1]):
-            apart = class_a[i] != class_b[j]
-            found.append((np.maximum(a[i], b[j])[apart], np.minimum(a[i], b[j])[apart]))
+    shelf = shelf.sort_values(["shingle", "low", "high"], kind="stable")
+    keys = shelf[["shingle", "low", "high"]].to_numpy()
+    edges = np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1
+    counts = np.stack(shelf["counts"].to_numpy()).astype(np.int64)
+    sets, roots, parts = (shelf[c].to_numpy() for c in ("set", "root", "part"))
+    for start, end in zip([0, *edges], [*edges, len(shelf)]):
+        low, high = keys[start, 1:]
+        left = start + np.flatnonzero(parts[start:end] == low)
+        right = left if low == high else start + np.flatnonzero(parts[start:end] == high)
+        if not len(left) or not len(right):
+            continue
+        tree = CountTree(counts[left])
+        for i, j in tree.pairs(tree if low == high else CountTree(counts[right])):
+            i, j = left[i], right[j]
+            apart = roots[i] != roots[j]
+            a, b = sets[i[apart]], sets[j[apart]]
+            found.append((np.maximum(a, b), np.minimum(a, b)))
     return pd.DataFrame({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])}).drop_duplicates()
 
 
@@ -193,14 +202,18 @@ def _links_between_classes(postings: DataFrame, roots: DataFrame, contents: Data
     """Links that are still missing between sets of different classes in one block."""
     members = postings.select("shingle", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     members = written(members, "members")
-    mixed = members.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n")).where("x != y").select("shingle", "n")
-    parts = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
-    part = F.pmod(F.xxhash64("set"), parts).cast("int")
-    dealt = members.join(mixed, "shingle").join(contents.select("set", "counts"), "set").withColumn("parts", parts).withColumn("part", part)
+    blocks = members.groupBy("shingle").agg(
+        F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n"), F.bit_xor("set").alias("one"), F.bit_xor(F.xxhash64("set")).alias("two"))
+    # Near copies share many shingles: of blocks with the same members, one is enough.
+    mixed = blocks.where("x != y").groupBy("n", "one", "two").agg(F.min("shingle").alias("shingle")).select("shingle", "n")
+    dealt = members.join(mixed, "shingle").withColumn("parts", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int"))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")).cast("int"))
     # A part meets every part of its block once; blocks of usual size have a single part.
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = dealt.select("shingle", "set", "root", "counts", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    pairs = dealt.groupBy("shingle", "low", "high").applyInPandas(_pairs_of_block, "a bigint, b bigint").distinct()
+    dealt = written(dealt.select("shingle", "set", "root", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")), "mixed-blocks")
+    shelves = max(1, dealt.count() // BLOCK_MEMBERS * 4)
+    shelf = F.pmod(F.xxhash64("shingle", "low", "high"), F.lit(shelves)).alias("shelf")
+    pairs = dealt.join(contents.select("set", "counts"), "set").groupBy(shelf).applyInPandas(_pairs_of_shelf, "a bigint, b bigint").distinct()
     return _verified(written(pairs, "class-pairs"), contents)
 
 
