@@ -14,6 +14,7 @@ from sensorflow.llm import (
     near_duplicates,
     neighbours,
     packing,
+    repeats,
     resampling,
     surrogates,
     urls,
@@ -96,3 +97,11 @@ def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "corpus
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of shingles and the first document of its class of near copies."""
     return near_duplicates.duplicate_classes(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"), carry=["doc_id"])
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "carried.doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
