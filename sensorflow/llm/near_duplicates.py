@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.bytetext import ASCII_LOWER, RollingHash, byte_class, mix, text_blocks, word_spans
 from sensorflow.llm.components import connected_components
-from sensorflow.llm.tables import written
+from sensorflow.llm.tables import broadcast_if_small, written
 
 SHINGLE_WORDS = 5
 #: Least similarity (intersection over union) in hundredths.
 SIMILARITY = 80
-GROUPS = 64
+GROUPS = 256
 LEAF = 16
 #: Members of a block that one task compares at once; larger blocks are split into pairs of parts.
 BLOCK_MEMBERS = 20_000
@@ -120,20 +120,20 @@ def _signatures(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
 
 
 def _contents(docs: DataFrame) -> DataFrame:
-    """``set``, its sorted ``shingles`` and their ``counts`` by group, once for each set of ``docs``."""
+    """``set``, its sorted ``shingles`` and their ``counts`` by group, for every text."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, rows, row, hashes in _shingles(batch.column(0)):
                 edges = np.searchsorted(row, np.arange(rows + 1))
                 own = [np.unique(hashes[a:b]) for a, b in zip(edges[:-1], edges[1:])]
-                counts = [np.bincount((h >> np.uint64(58)).astype(np.int64), minlength=GROUPS) for h in own]
+                counts = [np.bincount((h >> np.uint64(56)).astype(np.int64), minlength=GROUPS) for h in own]
                 sets = _set_ids(np.concatenate(own), np.array([len(h) for h in own]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(sets), pa.array([h.view(np.int64) for h in own], pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))],
                     names=["set", "shingles", "counts"])
 
-    return docs.select("text").mapInArrow(collect, "set bigint, shingles array<bigint>, counts array<int>").dropDuplicates(["set"])
+    return docs.select("text").mapInArrow(collect, "set bigint, shingles array<bigint>, counts array<int>")
 
 
 def _enough(overlap: Column, sizes: Column) -> Column:
@@ -141,14 +141,16 @@ def _enough(overlap: Column, sizes: Column) -> Column:
     return overlap * (100 + SIMILARITY) >= sizes * SIMILARITY
 
 
-def _verified(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, counts: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``) that are similar: first by their counts, then by their shingles."""
-    side = lambda name, column: contents.select(F.col("set").alias(name), F.col(column).alias(f"{column}_{name}"))
+    side = lambda table, name, column: table.select(F.col("set").alias(name), F.col(column).alias(f"{column}_{name}"))
     total = lambda values: F.aggregate(values, F.lit(0), lambda s, x: s + x)
-    counted = pairs.join(side("a", "counts"), "a").join(side("b", "counts"), "b")
+    counted = pairs.join(side(counts, "a", "counts"), "a").join(side(counts, "b", "counts"), "b")
     bound = total(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)))
-    possible = written(counted.where(_enough(bound, total(F.col("counts_a")) + total(F.col("counts_b")))).select("a", "b"), "possible-pairs")
-    full = possible.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+    possible = written(counted.where(_enough(bound, total(F.col("counts_a")) + total(F.col("counts_b")))).select("a", "b").distinct(), "possible-pairs")
+    wanted = written(possible.select(F.col("a").alias("set")).union(possible.select("b")).distinct(), "possible-sets")
+    shingles = written(_contents(texts.join(broadcast_if_small(wanted), "set", "left_semi")).select("set", "shingles"), "shingles")
+    full = possible.join(side(shingles, "a", "shingles"), "a").join(side(shingles, "b", "shingles"), "b")
     overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return full.where(_enough(overlap, F.size("shingles_a") + F.size("shingles_b"))).select("a", "b")
 
@@ -198,7 +200,7 @@ def _pairs_of_shelf(shelf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])}).drop_duplicates()
 
 
-def _links_between_classes(postings: DataFrame, roots: DataFrame, contents: DataFrame) -> DataFrame:
+def _links_between_classes(postings: DataFrame, roots: DataFrame, counts: DataFrame, texts: DataFrame) -> DataFrame:
     """Links that are still missing between sets of different classes in one block."""
     members = postings.select("shingle", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     members = written(members, "members")
@@ -213,8 +215,8 @@ def _links_between_classes(postings: DataFrame, roots: DataFrame, contents: Data
     dealt = written(dealt.select("shingle", "set", "root", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")), "mixed-blocks")
     shelves = max(1, dealt.count() // BLOCK_MEMBERS * 4)
     shelf = F.pmod(F.xxhash64("shingle", "low", "high"), F.lit(shelves)).alias("shelf")
-    pairs = dealt.join(contents.select("set", "counts"), "set").groupBy(shelf).applyInPandas(_pairs_of_shelf, "a bigint, b bigint").distinct()
-    return _verified(written(pairs, "class-pairs"), contents)
+    pairs = dealt.join(counts, "set").groupBy(shelf).applyInPandas(_pairs_of_shelf, "a bigint, b bigint").distinct()
+    return _verified(written(pairs, "class-pairs"), counts, texts)
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -235,10 +237,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     postings = postings.select("shingle", "set", F.count("*").over(block).alias("n"), F.min("set").over(block).alias("leader"))
     postings = written(postings.where("n > 1").drop("n"), "postings")
     sources = filled.select("set", "doc_id").join(postings.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    contents = written(_contents(docs.join(sources.select("doc_id"), "doc_id", "left_semi")), "contents")
-    links = written(_verified(postings.where("set != leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct(), contents), "links")
+    texts = written(docs.join(broadcast_if_small(written(sources, "sources")), "doc_id").select("set", "text"), "texts")
+    counts = written(_contents(texts).select("set", "counts"), "counts")
+    links = written(_verified(postings.where("set != leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct(), counts, texts), "links")
     roots = connected_components(links).withColumnRenamed("node", "set")
-    more = written(_links_between_classes(postings, roots, contents), "more-links")
+    more = written(_links_between_classes(postings, roots, counts, texts), "more-links")
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more)).withColumnRenamed("node", "set")
     classes = filled.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
