@@ -27,8 +27,6 @@ class FeatureConfig:
     lookback_window: int = LOOKBACK_WINDOW
     lookback_hours: int = LOOKBACK_HOURS
     strict: bool = False
-    # Largest allow-list accepted: each monitored tag becomes one output column.
-    max_monitored: int = 5000
 
     @property
     def untimed_windows(self) -> tuple[int, ...]:

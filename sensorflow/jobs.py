@@ -365,23 +365,25 @@ def redelivered_drops(spark: SparkSession, folder: str) -> DataFrame:
     return xml_drops.redelivered_drops(_tables(spark, folder).xml_drops)
 
 
-def xml_ingest_archive(spark: SparkSession, folder: str, archive_path: str | None = None) -> DataFrame:
+def xml_ingest_archive(spark: SparkSession, folder: str, archive_path: str | None = None,
+                       batch_id: int | None = None) -> DataFrame:
     """Archive every landed drop: known-tag readings, partitioned by arrival hour.
 
     Malformed records are quarantined with their file and readings of unknown
     tag ids are reported, both beside the archive; the archive is returned as
-    read back.
+    read back.  Every call adds a batch; to retry one, pass its ``batch_id``.
     """
     t = _tables(spark, folder)
     names = catalog.tag_catalog_scan(t.catalog)
     root = archive_path or run_dir(spark, "archive")
+    batch_id = archive_sink.batch_identity() if batch_id is None else batch_id
     # The records feed three outputs; parse the drops once.
     records = xml_drops.parsed_records(t.xml_drops).persist()
     try:
-        archive_sink.write_archive_batch(ingest.archive_rows(t.xml_drops, names, parsed=records), root, batch_id=0)
-        xml_drops.corrupt_from_records(records).write.mode("overwrite").parquet(f"{root}_quarantine")
+        archive_sink.write_archive_batch(ingest.archive_rows(t.xml_drops, names, parsed=records), root, batch_id)
+        xml_drops.corrupt_from_records(records).write.mode("overwrite").parquet(f"{root}_quarantine/batch_id={batch_id}")
         enrich.unknown_tag_readings(xml_drops.flatten_records(records), names).write.mode("overwrite").parquet(
-            f"{root}_unknown_tags")
+            f"{root}_unknown_tags/batch_id={batch_id}")
     finally:
         records.unpersist()
     return archive_sink.read_archive(spark, root)

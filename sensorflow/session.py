@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,13 +16,13 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in local runs and tests, a fresh local
-    folder is created and registered as the checkpoint folder.
+    When the session names none, a folder in its warehouse, which all executors
+    share as well, takes its place.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="sensorflow-")
+        current = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_sensorflow"
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
     return current.rstrip("/")

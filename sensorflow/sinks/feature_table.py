@@ -105,8 +105,9 @@ def merge_by_key(df: DataFrame, path: str, key: str = "datetimeval") -> DataFram
 
 
 def csv_export(df: DataFrame, path: str) -> None:
-    """Write a stage as CSV with one header line (full double precision)."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    """Write a stage as CSV with one header line (full double precision, blanks kept)."""
+    blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("errorifexists").options(header=True, **blanks).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -23,12 +23,9 @@ def monitored_list(monitored: DataFrame, cfg: FeatureConfig = FeatureConfig()) -
     """The ordered allow-list as ``(position, tagname)`` pairs, on the driver.
 
     The allow-list defines the feature row's columns, so it must be known when the
-    plan is built.  It is bounded by ``cfg.max_monitored`` and names that would
-    share a column after cleaning are refused.
+    plan is built.  Names that would share a column after cleaning are refused.
     """
-    rows = monitored.select("position", "tagname").orderBy("position").limit(cfg.max_monitored + 1).collect()
-    if len(rows) > cfg.max_monitored:
-        raise ValueError(f"allow-list longer than {cfg.max_monitored} tags")
+    rows = monitored.select("position", "tagname").orderBy("position").collect()
     pairs = [(int(r.position), r.tagname) for r in rows]
     check_distinct_columns(name for _, name in pairs)
     return pairs

@@ -33,32 +33,39 @@ from sensorflow.functions.names import check_distinct_columns
 from sensorflow.operators.joins import BROADCAST_ROWS
 from sensorflow.plans.ingest import archive_rows
 from sensorflow.plans.snapshot import feature_snapshot
-from sensorflow.sinks.archive import read_archive, read_archive_hours, write_archive_batch
+from sensorflow.sinks.archive import batch_identity, read_archive, read_archive_hours, write_archive_batch
 from sensorflow.sources.tables import ARCHIVE_COLUMNS
 from sensorflow.sources.xml_drops import drops_from_files
 from sensorflow.timeutil import instant_lit, previous_hours
 
 
+# Spark skips files older than a week by default.
+ANY_AGE = "36500d"
+
+
 def drop_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
                 max_file_age: str | None = None, clean_source: str | None = None,
-                source_archive_dir: str | None = None) -> DataFrame:
+                source_archive_dir: str | None = None, name_pattern: str | None = None) -> DataFrame:
     """A stream of drops (file_path, modified_at, size_bytes, body), oldest first.
 
-    ``max_file_age`` bounds how old a file may be relative to the newest seen
-    and how long the source remembers processed files; ``clean_source`` is
-    ``'delete'`` or ``'archive'`` (moving files to ``source_archive_dir``).
+    Every file is read, however old it is, unless ``name_pattern`` (a glob) or
+    ``max_file_age`` excludes it.  The source remembers each file it has read for
+    as long as that age, so a long-lived stream should clean its folder and set
+    one; files older than that, relative to the newest seen, are then skipped.
+    ``clean_source`` is ``'delete'`` or ``'archive'`` (moving files to
+    ``source_archive_dir``).
     """
     reader = (
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.xml")
         .option("latestFirst", False)
+        .option("maxFileAge", max_file_age or ANY_AGE)
     )
+    if name_pattern:
+        reader = reader.option("pathGlobFilter", name_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     if clean_source:
         reader = reader.option("cleanSource", clean_source)
         if source_archive_dir:
@@ -99,6 +106,9 @@ class FeatureJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # A checkpoint keeps its stream's id; under a new one, batch numbers start again at 0.
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        identity = batch_identity(stream, batch_id)
         stamped = batch.limit(1).select(F.unix_micros("_batch_time").alias("t")).collect()
         if not stamped:
             return
@@ -109,7 +119,7 @@ class FeatureJob:
         try:
             if rows.isEmpty():
                 return
-            write_archive_batch(rows, self.archive_root, batch_id)
+            write_archive_batch(rows, self.archive_root, identity)
         finally:
             rows.unpersist()
         if self.after_archive_write is not None:
@@ -118,7 +128,7 @@ class FeatureJob:
             return
         row = feature_snapshot(self.archive_so_far(spark, as_of), self.windows, self.monitored, as_of, self.cfg)
         (
-            row.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+            row.withColumn("batch_id", F.lit(identity).cast("bigint"))
             .coalesce(1)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(self.feature_root)
@@ -146,7 +156,9 @@ def run_available(job: FeatureJob, drops: DataFrame, checkpoint: str, timeout_s:
     committed), then stop: an ``availableNow`` run of the live job."""
     query = job.start(drops, checkpoint, {"availableNow": True})
     try:
-        query.awaitTermination(timeout_s)
+        finished = query.awaitTermination(timeout_s)
+        if finished is False:
+            raise TimeoutError(f"the run was stopped after {timeout_s} seconds with files left to process")
     finally:
         if query.isActive:
             query.stop()

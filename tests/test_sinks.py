@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from sensorflow import jobs
 from sensorflow.session import run_dir
 from sensorflow.sinks import feature_table
 from sensorflow.sinks.archive import read_archive, write_archive_batch
@@ -51,6 +52,20 @@ def test_archive_batch_rewrite_is_idempotent(spark):
     assert read_archive(spark, root).columns == t.archive.columns
 
 
+def test_every_ingest_adds_its_rows_and_a_retry_none(spark, sf01):
+    root = run_dir(spark, "archive")
+    once = jobs.xml_ingest_archive(spark, sf01, root, batch_id=5).count()
+    assert jobs.xml_ingest_archive(spark, sf01, root, batch_id=5).count() == once > 0
+    assert jobs.xml_ingest_archive(spark, sf01, root).count() == 2 * once
+
+
+def test_csv_keeps_outer_blanks(spark):
+    path = run_dir(spark, "csv")
+    names = spark.createDataFrame([("A.B ",), (" C",)], "tagname string")
+    feature_table.csv_export(names, path)
+    assert sorted(r.tagname for r in feature_table.read_csv_export(spark, path, names.schema).collect()) == [" C", "A.B "]
+
+
 def test_jobs_with_no_rows_read_back_empty(spark):
     from sensorflow import jobs
 

@@ -63,10 +63,25 @@ def test_stream_archives_each_reading_once_and_publishes(spark):
     run_available(job, drop_stream(spark, landing, max_files_per_trigger=2), ckpt)
     assert _rows(spark, root) == sorted(EXPECTED)
     published = spark.read.parquet(feats).collect()
-    assert published and {r["batch_id"] for r in published} <= {0, 1}
+    assert published and len({r["batch_id"] for r in published}) <= 2
     assert all(r["alltagsinperiod"] >= 1 for r in published)
 
 
+def test_a_fresh_checkpoint_adds_rows_and_old_drops_are_read(spark):
+    landing, second, root, feats = (run_dir(spark, n) for n in ("landing", "second", "archive", "features"))
+    for folder in (landing, second):
+        _land(folder, sorted(DROPS))
+        oldest = f"{folder.removeprefix('file:')}/{sorted(DROPS)[0]}"
+        os.utime(oldest, (time.time() - 864_000,) * 2)
+    job = FeatureJob(_catalog(spark), _windows(spark), [(1, "P.one"), (2, "P.two")], root, feature_root=feats)
+    run_available(job, drop_stream(spark, landing), run_dir(spark, "ckpt"))
+    assert _rows(spark, root) == sorted(EXPECTED)
+    published = spark.read.parquet(feats).count()
+    run_available(job, drop_stream(spark, second), run_dir(spark, "ckpt"))
+    assert _rows(spark, root) == sorted(EXPECTED * 2)
+    assert spark.read.parquet(feats).count() > published
+
+
 class _Stop(RuntimeError):
     pass
 
