@@ -1,8 +1,9 @@
 """Quality selection by importance resampling.
 
 Bags of hashed words and word pairs are counted over good documents and over the whole corpus.
-The ratio of the two smoothed models weighs every document, and the documents with the largest
-weights after adding Gumbel noise form a sample without replacement.
+The ratio of the two smoothed models, shrunk where counts are too few to tell them apart, weighs
+every document, and the documents with the largest weights after adding Gumbel noise form a sample
+without replacement.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 #: Good documents that the target model is counted over, chosen by a hash of their id.
 TARGET_DOCUMENTS = 20_000
-#: Occurrences that the target must be expected to have of a bucket before its ratio counts.
-LEAST_EXPECTED = 100
+#: Part of the raw model that is mixed into the target's: a word that the target lacks has the same ratio in any corpus.
+RAW_SHARE = 0.001
+#: Evidence against equal models, as a likelihood ratio statistic, at which a bucket's log ratio counts half.
+HALF_EVIDENCE = 20
 #: Bins of one step of the search for the smallest key of the sample.
 BINS = 4096
 
@@ -67,14 +70,19 @@ def count_features(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def log_ratios(target: np.ndarray, raw: np.ndarray, least_expected: float = LEAST_EXPECTED) -> np.ndarray:
-    """Log ratio of target to raw probability for every bucket; 0 for those too rare to judge.
+def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Log ratio of target to raw probability for every bucket, shrunk towards 0 the less its counts prove.
 
-    The ratios are shifted to average 0 over the target's own words, so that a good document
-    weighs about 0 at any length.
+    The many rare words would otherwise drown the few that tell good from bad. The ratios are
+    shifted to average 0 over the target's own words, so that a good document weighs about 0 at
+    any length.
     """
     expected = raw / max(raw.sum(), 1) * target.sum()
-    ratios = np.where(expected >= least_expected, np.log((target + 1) / (expected + 1)), 0.0)
+    ratios = np.zeros(len(raw))
+    used = expected > 0
+    n, e = target[used], expected[used]
+    evidence = 2 * np.maximum(n * np.log(np.maximum(n, 1) / e) - n + e, 0)
+    ratios[used] = np.log((n + RAW_SHARE * e) / (e + RAW_SHARE * e)) * evidence**4 / (evidence**4 + HALF_EVIDENCE**4)
     return ratios - (target * ratios).sum() / max(target.sum(), 1)
 
 

@@ -1,9 +1,10 @@
 """The sample has the size asked for and prefers good documents."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sensorflow.llm.jobs import quality_sample
-from sensorflow.llm.resampling import resample, top_by_key
+from sensorflow.llm.resampling import log_ratios, resample, top_by_key
 
 
 def test_top_by_key_is_exact(spark):
@@ -22,6 +23,13 @@ def test_bad_documents_are_left_out(spark):
     assert len(kept) == 281 and not {i for i in kept if i < 900 and i % 4 == 0}
 
 
+def test_words_that_good_documents_lack_count_at_every_size():
+    for size in (1, 10, 100):
+        # The last word is common in the corpus and absent from good documents; the one before differs by chance.
+        ratios = log_ratios(np.array([20_000, 10_000, 16, 0]) * [size, size, 1, size], np.array([60_000, 30_000, 45, 50]) * [size, size, 1, size])
+        assert ratios[3] < -2 and np.abs(ratios[:3]).max() < 0.1
+
+
 def test_without_labels_all_stay(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
@@ -33,3 +41,8 @@ def test_job_drops_most_of_the_bad(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet").withColumn("good", F.expr("quality = 1 and toxic = 0"))
     share = {r.good: r.kept for r in labels.join(kept.withColumn("in", F.lit(1)), "doc_id", "left").groupBy("good").agg((F.count("in") / F.count("*")).alias("kept")).collect()}
     assert share[True] > 0.8 and share[False] < 0.6
+
+
+def test_job_drops_most_of_the_toxic_from_a_small_table(spark, sf01):
+    toxic = spark.read.parquet(f"{sf01}/labels.parquet").where("toxic = 1")
+    assert toxic.join(quality_sample(spark, sf01), "doc_id", "left_semi").count() < 0.4 * toxic.count()
