@@ -153,19 +153,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, carry: list[str] | None
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, -(-size // pass_bytes))
+    text = F.col("text").cast("string").alias("text")
+    own = F.struct(*[F.col(f"`{c}`") for c in carry])
+    # Later passes read the text again, whether or not ``carry`` names it.
     found = docs.select(
-        F.col("text").cast("string").alias("text"), F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried"),
+        text, (F.struct(own.alias("own"), text) if passes > 1 else own).alias("carried"),
         F.array().cast(_HITS).alias("hits"), F.array().cast("array<string>").alias("items"))
     carried = found.schema["carried"].dataType.simpleString()
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         phrases = spark.sparkContext.broadcast(Phrases([tuple(r) for r in part.collect()], window))
         if number:
-            found = found.select(F.col("carried.text").cast("string").alias("text"), "carried", "hits", "items")
+            found = found.select("carried.text", "carried", "hits", "items")
         found = found.mapInArrow(
             lambda batches, phrases=phrases: _search(batches, phrases.value, shard_words),
             f"carried {carried}, n_words bigint, hits {_HITS}, spans {_SPANS}, items array<string>")
-    return found
+    return found.withColumn("carried", F.col("carried.own")) if passes > 1 else found
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -44,6 +44,13 @@ def test_same_as_a_plain_search(spark, pass_bytes, shard_words):
         assert (row.n_words, got, row.items) == (n, hit, found)
 
 
+def test_several_passes_need_no_carried_text(spark):
+    docs = spark.createDataFrame([(i, f"x{i} one two three y four five six") for i in range(5)] + [(9, None)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, "one two three"), (2, "four five six"), (3, "seven eight"), (4, "y")], "item_id bigint, text string")
+    once, often = (sorted(find_passages(docs, bench, carry=["doc_id"], pass_bytes=size).collect()) for size in (1 << 20, 8))
+    assert once == often and often[0].carried.asDict() == {"doc_id": 0} and often[0]["items"] == ["1", "2", "4"]
+
+
 def test_removed_text_leaves_the_rest(spark):
     docs = spark.createDataFrame([(1, "Vor é one two, three nach", "x"), (2, "one two three", "x"), (3, None, None)], "doc_id bigint, text string, lang string")
     bench = spark.createDataFrame([(7, "One two three")], "item_id bigint, text string")
