@@ -33,6 +33,32 @@ def test_every_kind_keeps_its_form(spark):
     assert spark.range(1).select(_luhn(F.lit(match[7].replace(" ", "")))).first()[0] == 0
 
 
+def test_neighbours_are_told_apart(spark):
+    # Card and phone numbers made up for the test.
+    one, two, amex = "7536784127813050", "4845168114407329", "3782 822463 10005"
+    spaced = " ".join(one[i : i + 4] for i in range(0, 16, 4))
+    texts = [one, two, f"{one} {two}", f"{one}-{two}", f"{spaced} {spaced} {two}", f"12 {one} 34", f"{amex} {amex}", f"+1 017 555 7713 {spaced}", f"{spaced} 017-555-7713", "75367 84127 81305 0012", "2024-01-02 2024-01-03"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = [r.text for r in pseudonymize(docs, "k").orderBy("id").collect()]
+    a, b = got[:2]
+    grouped = " ".join(a[i : i + 4] for i in range(0, 16, 4))
+    assert not {a, b} & {one, two}
+    assert got[2:6] == [f"{a} {b}", f"{a}-{b}", f"{grouped} {grouped} {b}", f"12 {a} 34"]
+    assert amex not in got[6] and got[6][:17] == got[6][18:]
+    assert got[7].endswith(f" {grouped}") and "7713" not in got[7] and got[8].startswith(f"{grouped} ") and "7713" not in got[8]
+    assert got[9] != texts[9] and got[10] == texts[10]
+
+
+def test_addresses_in_any_script(spark):
+    # Addresses made up for the test.
+    texts = ["an info@müller.de.", "rené.müller@firma.de, иван@почта.рф", "写信给li.wei@firma.cn谢谢", "用户@例子.广告", "rene\u0301@firma.de"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = [r.text for r in pseudonymize(docs, "k").orderBy("id").collect()]
+    mail = r"[a-z.]+@mail\d+\.example\.org"
+    for form, text in zip([rf"an {mail}\.", rf"{mail}, {mail}", rf"写信给{mail}谢谢", mail, mail], got):
+        assert re.fullmatch(form, text), text
+
+
 def test_clean_odd_and_repeated_texts(spark):
     texts = ["", None, "No. 12 of 2024-01-02, 3.14 and x@y", "10.0.0.1", "10.0.0.1", "10.0.0.1 " * 500]
     rows = {i: r for i, r in enumerate(pseudonymize(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string"), "k").orderBy("id").collect())}
