@@ -1,0 +1,12 @@
+"""Stages of the corpus pipeline lose no document that they should keep."""
+
+from corpus_pipeline import drop_near_duplicates
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(40))
+    rows = [(None, text("a")), (None, text("b")), (5, text("c")), (5, text("d")), (7, text("e")), (6, text("e") + " end"), (None, text("e")), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:4], rows[5], rows[7]], key=str)
