@@ -20,26 +20,27 @@ from sensorflow.llm.tables import written
 
 #: Letters of scripts that put no spaces between words (Thai to Khmer, kana, Han): there, an address ends where the script changes.
 _UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}"
-_SPACED = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]"
+_SPACED = rf"[\x{{80}}-\x{{10FFFF}}&&[\p{{L}}\p{{M}}\p{{N}}]&&[^{_UNSPACED}]]"
 _LOCAL = rf"(?<![\w.%+\-{_SPACED}])[\w.%+\-{_SPACED}]++|(?=[^\x00-\x7F])(?<![{_UNSPACED}])[{_UNSPACED}0-9_.%+-]++"
 _LABEL = rf"(?:[A-Za-z0-9\-{_SPACED}]+|[{_UNSPACED}0-9-]+)"
 #: Card numbers without separators or in their usual groups; other numbers may follow at once.
 _CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?![ -]?\d))?|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13})(?!\d)"
 #: Card numbers in any other groups, with one kind of separator and no number beside them.
 _ODD_CARD = r"(?=\d(?:[ -]?\d){12,18}(?![ -]?\d))\d{2,7}(?<gap>[ -])\d{2,7}(?:\k<gap>\d{2,7})*+(?![ -]?\d)"
-#: Kinds of entities by their pattern; the first that matches at a place counts.
+#: Kinds of entities by their pattern; the first that matches at a place counts. Most begin with a
+#: look at the next character, which rules out nearly every place at little cost.
 PATTERNS = {
     "email": rf"(?:{_LOCAL})@{_LABEL}(?:\.{_LABEL})+",
-    "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
-    "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
-    "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "card": rf"(?<![\d+])(?<!(?<!\d)-)(?:{_CARD}|{_ODD_CARD})",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}?(?=(?:[ -]" + _CARD + r"){1,9}(?![ -]?\d{4}))|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
-    "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "secret": r"(?=[0-9A-Fa-f])(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
+    "account": r"(?=[A-Z])(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
+    "address": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "card": rf"(?=\d)(?<![\d+])(?<!(?<!\d)-)(?:{_CARD}|{_ODD_CARD})",
+    "phone": r"(?=[+(])(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}?(?=(?:[ -]" + _CARD + r"){1,9}(?![ -]?\d{4}))|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)|(?=\d)(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
+    "social": r"(?=\d)(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
 }
 #: Forms of address by the gender that they tell.
 TITLES = {"m": ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин"], "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"]}
-_NAME = r"(?<!\p{L})(?:" + "|".join(t for own in TITLES.values() for t in own) + r")\.? \p{Lu}[\p{L}'’]+(?:[ -]\p{Lu}[\p{L}'’]+){0,2}"
+_NAME = r"(?=\p{Lu})(?<!\p{L})(?:" + "|".join(t for own in TITLES.values() for t in own) + r")\.? \p{Lu}[\p{L}'’]+(?:[ -]\p{Lu}[\p{L}'’]+){0,2}"
 PATTERN = "|".join([*PATTERNS.values(), _NAME])
 
 #: Parts that surrogate names are put together from, by script.
