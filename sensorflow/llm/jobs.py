@@ -17,6 +17,7 @@ from sensorflow.llm import (
     repeats,
     resampling,
     surrogates,
+    token_files,
     urls,
 )
 
@@ -105,3 +106,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
     return found.select(
         "carried.doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum, as read back from compact files of its token ids."""
+    files = token_files.write_token_files(_table(spark, folder, "documents"), tokenizer_definition("word_bpe_49k.json"))
+    return token_files.read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

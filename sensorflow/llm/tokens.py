@@ -6,11 +6,14 @@ can be cut there and equal cuts share their ids. The ids equal those of the ``to
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
+import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from sensorflow.llm.bytetext import RollingHash, byte_class, gather_ranges
+from sensorflow.llm.bytetext import RollingHash, byte_class, gather_ranges, word_spans
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -127,3 +130,78 @@ class WordTokenizer:
             else:
                 parts.append(ids[id_offsets[row] : id_offsets[row + 1]])
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+
+
+_NOT_WHITE = byte_class((0x00, 0x08), (0x0E, 0x1F), (0x21, 0xFF))
+
+
+class SpacedTokenizer(WordTokenizer):
+    """Encodes blocks of texts with a ``tokenizers`` JSON definition that drops white space.
+
+    No token of such a vocabulary reaches across white space, so the words between it are encoded
+    once each. Special tokens are found where their own spelling stands in a text.
+    """
+
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self._whole = Tokenizer.from_str(definition)
+        self._whole.no_padding()
+        self._whole.no_truncation()
+        self._forget()
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends, first_word = word_spans(data, offsets, _NOT_WHITE)
+        hashes = RollingHash(data).ranges(starts, ends)
+        distinct, example, word = np.unique(hashes, return_index=True, return_inverse=True)
+        at = self._lookup(data, distinct, starts[example], ends[example])
+        counts = self._count[at][word]
+        return self._pool[gather_ranges(self._first[at][word], counts)], np.concatenate([[0], np.cumsum(counts)])[first_word]
+
+    def _encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts, ends)]
+        return _pooled([found.ids for found in self._whole.encode_batch_fast(words, add_special_tokens=False)])
+
+
+class PieceTokenizer(WordTokenizer):
+    """Encodes blocks of texts, each with a space before it, with a ``sentencepiece`` BPE model.
+
+    Spaces stand only at the beginning of such a model's pieces, so a text is cut before every run
+    of spaces and equal cuts are encoded once. The model has to add that first space itself and to
+    leave texts as they are otherwise.
+    """
+
+    def __init__(self, model: bytes):
+        self._pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._space = self._pieces.piece_to_id("▁")
+        self._forget()
+
+    def token_bytes(self) -> list[bytes]:
+        """The text of every id: a space for U+2581, and the byte itself for a byte piece."""
+        pieces = [self._pieces.id_to_piece(i) for i in range(self._pieces.get_piece_size())]
+        return [bytes([int(p[3:5], 16)]) if self._pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        space = data == 0x20
+        cut = space.copy()
+        cut[1:] &= ~space[:-1]
+        filled = offsets[:-1][np.diff(offsets) > 0]
+        cut[filled] = True
+        starts = np.flatnonzero(cut)
+        ends = np.append(starts[1:], len(data)) if len(starts) else starts
+        hashes = RollingHash(data).ranges(starts, ends)
+        distinct, example, word = np.unique(hashes, return_index=True, return_inverse=True)
+        at = self._lookup(data, distinct, starts[example], ends[example])
+        counts = self._count[at][word]
+        ids = self._pool[gather_ranges(self._first[at][word], counts)]
+        return ids, np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
+
+    def _encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = [data[a + 1 : b].tobytes().decode("utf-8", "replace") for a, b in zip(starts, ends)]
+        found = self._pieces.encode(words, num_threads=1)
+        return _pooled([ids if word else [self._space] for word, ids in zip(words, found)])
+
+
+def _pooled(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(first, count, pool)`` of lists of ids that lie one after another."""
+    count = np.array([len(ids) for ids in found], np.int64)
+    return np.cumsum(count) - count, count, np.fromiter((i for ids in found for i in ids), np.uint32, int(count.sum()))
