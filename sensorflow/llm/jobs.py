@@ -17,6 +17,7 @@ from sensorflow.llm import (
     repeats,
     resampling,
     surrogates,
+    token_alignment,
     token_files,
     urls,
 )
@@ -112,3 +113,11 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place and checksum, as read back from compact files of its token ids."""
     files = token_files.write_token_files(_table(spark, folder, "documents"), tokenizer_definition("word_bpe_49k.json"))
     return token_files.read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_alignment_scores(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How well each document's tokens in one vocabulary match those in another, by counts over all documents."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    documents, _ = token_alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_definition(folder=tokenizers), pieces)
+    return documents.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
