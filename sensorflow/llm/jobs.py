@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm import (
     decontamination,
+    hard_negatives,
     html_text,
     language,
     near_duplicates,
@@ -121,3 +122,16 @@ def token_alignment_scores(spark: SparkSession, folder: str, tokenizers: str | N
         pieces = file.read()
     documents, _ = token_alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_definition(folder=tokenizers), pieces)
     return documents.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def hard_negatives_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, scored on components in 256ths.
+
+    Every seventh label is moved on by one, which stands for labelling mistakes.
+    """
+    vectors = _table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    # Numbers that aren't finite stay as they are; flooring would make whole numbers of them.
+    whole = lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(256 * x).cast("double"))
+    scaled = F.transform(F.col("embedding").cast("array<double>"), whole)
+    return hard_negatives.mine_hard_negatives(vectors.select("vec_id", label.alias("label"), scaled.alias("embedding")), F.col("vec_id") % 50 == 0)
