@@ -34,7 +34,7 @@ DICTIONARY_BYTES = 1 << 16
 #: The dictionary is trained on about so many documents, drawn evenly, and so many passages of each.
 SAMPLED_DOCUMENTS, PASSAGES, PASSAGE_IDS = 1000, 4, 1024
 #: Compressed size of a block and of a file, which only a longer document exceeds.
-BLOCK_BYTES, FILE_BYTES = 1 << 20, 64 << 20
+BLOCK_BYTES, FILE_BYTES = 1 << 16, 64 << 20
 
 _ENTRY = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("at", pa.int64()), ("size", pa.int64())])
 _BLOCK_SCHEMA = (
@@ -146,8 +146,8 @@ def write_token_files(docs: DataFrame, tokenizer_definition: str, folder: str |
     placed = frames.withColumn("place", F.monotonically_increasing_id())
     ordered = placed.repartitionByRange(files, "doc_id", "place").sortWithinPartitions("doc_id", "place")
     blocks = ordered.drop("place").mapInArrow(lambda batches: _blocks(batches, name, block_bytes), _BLOCK_SCHEMA)
-    # Small row groups let a reader skip most of a file.
-    blocks.write.option("parquet.block.size", 8 * block_bytes).parquet(f"{folder}/blocks")
+    # Small row groups let a reader skip most of a file, and take little memory.
+    blocks.write.option("parquet.block.size", 128 * block_bytes).parquet(f"{folder}/blocks")
     return folder
 
 
