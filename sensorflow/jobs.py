@@ -34,6 +34,9 @@ SNAPSHOT_AS_OF = "2026-03-08 19:45:00"
 # Whole minutes of the backfilled day (first instant and count).
 BACKFILL_START = "2026-03-08 00:00:00"
 BACKFILL_MINUTES = 1200
+# Every minute of the archived week (first instant and count).
+WEEK_START = "2026-03-02 00:00:00"
+WEEK_MINUTES = 9841
 # Batch time and largest file age of the age-filtered pickup.
 PICKUP_TIME = "2026-03-09 00:00:00"
 PICKUP_MAX_AGE_SECONDS = 3600
@@ -301,6 +304,22 @@ def minute_feature_backfill(spark: SparkSession, folder: str, start: str = BACKF
     return values.select(sweep.grid_instant(t0).alias("as_of"), "position", "tagname", "value", "windows")
 
 
+def late_data_feature_revisions(spark: SparkSession, folder: str, start: str = WEEK_START, minutes: int = WEEK_MINUTES) -> DataFrame:
+    """Every minute's strict feature values as published then, next to their values with all late readings."""
+    t = _tables(spark, folder)
+    t0 = floor_seconds(start)
+    return sweep.late_data_revisions(t.archive, t.windows, _monitored(t), t0, minutes).select(
+        sweep.grid_instant(t0).alias("as_of"), "position", "tagname", "published", "revised", "published_samples", "revised_samples")
+
+
+def tag_window_coverage(spark: SparkSession, folder: str, start: str = WEEK_START, minutes: int = WEEK_MINUTES) -> DataFrame:
+    """How many samples each supported window length would hold for every monitored tag, minute by minute."""
+    t = _tables(spark, folder)
+    t0 = floor_seconds(start)
+    return sweep.window_coverage(t.archive, _monitored(t), t0, minutes).select(
+        sweep.grid_instant(t0).alias("as_of"), "position", "tagname", "samples_1", "samples_5", "samples_10", "samples_240")
+
+
 # ---------------------------------------------------------------- XML drops
 
 def xml_tag_records(spark: SparkSession, folder: str) -> DataFrame:

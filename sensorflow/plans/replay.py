@@ -11,11 +11,9 @@ sample gets one visibility interval per request hour:
   holds it), and, in the strict reading, not before its sample time,
 * for timed windows, until ``60 * W`` seconds after its sample time.
 
-Each interval adds its value when it opens and removes it when it closes.
-Events are summed per (hour, tag, window, time) -- at most one row per distinct
-event time, a bound set by time resolution, not data volume -- and a running sum
-ordered by time, with the request instants merged in, gives every request's
-sums and counts.
+An interval becomes a range of the hour's request instants, in their order, and
+the values of all ranges are added up for every instant (see
+:mod:`sensorflow.plans.ranges`).
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.config import FeatureConfig
@@ -34,7 +32,7 @@ from sensorflow.operators.enrich import allowlist_filter
 from sensorflow.operators.features import feature_row
 from sensorflow.operators.joins import BROADCAST_ROWS
 from sensorflow.operators.windows import window_class_filter
-from sensorflow.plans.sweep import mean_from_marks, value_marks
+from sensorflow.plans.ranges import totals_by_step
 from sensorflow.sources.archive import hour_list_filter, hour_range
 from sensorflow.sources.tables import PARTITION_COLUMNS
 
@@ -137,38 +135,28 @@ def replay_means(archive: DataFrame, windows: DataFrame, monitored: Sequence[tup
     spans = samples.select("_H", "tagname", "windowsec", "_v", lo.alias("_lo"), hi.alias("_hi")).filter(
         (F.col("_lo") < h_end) & (F.col("_hi").isNull() | (F.col("_lo") < F.col("_hi"))))
 
-    marks = value_marks(F.col("_v"))
-    event = F.explode(F.array(
-        F.struct(F.col("_lo").alias("_t"), F.lit(1).alias("_sign")),
-        F.struct(F.col("_hi").alias("_t"), F.lit(-1).alias("_sign")),
-    )).alias("_e")
-    deltas = (
-        spans.select("_H", "tagname", "windowsec", *[e.alias(n) for n, e in marks.items()], event)
-        .filter(F.col("_e._t").isNotNull() & (F.col("_e._t") < h_end))
-        .groupBy("_H", "tagname", "windowsec", F.col("_e._t").alias("_t"))
-        .agg(*[F.sum(F.col(n) * F.col("_e._sign")).alias(n) for n in marks])
-        .withColumn("_order", F.lit(0))
-    )
-    # The request instants of each hour, once per (tag, window) with events there.
-    series = deltas.select("_H", "tagname", "windowsec").distinct()
-    probes = (
-        req.join(series, "_H", "inner")
-        .select("_H", "tagname", "windowsec", F.unix_micros("datetimeval").alias("_t"),
-                *[F.lit(0).cast("double" if n == "_sum" else "bigint").alias(n) for n in marks],
-                F.lit(1).alias("_order"), "datetimeval", "_as_of_s")
-    )
-    merged = deltas.withColumns({"datetimeval": F.lit(None).cast("timestamp"),
-                                 "_as_of_s": F.lit(None).cast("bigint")}).unionByName(probes)
-    # Events at an instant's own time apply before it: opening bounds are inclusive,
-    # closing bounds exclusive.
-    running = Window.partitionBy("_H", "tagname", "windowsec").orderBy("_t", "_order").rowsBetween(
-        Window.unboundedPreceding, 0)
-    totals = merged.select(
-        "tagname", "windowsec", "datetimeval", "_as_of_s", "_order",
-        *[F.sum(n).over(running).alias(n) for n in marks])
-    return totals.filter((F.col("_order") == 1) & (F.col("_n") > 0)).select(
-        "datetimeval", "_as_of_s", "tagname", "windowsec", mean_from_marks().alias("avg"),
-        F.col("_n").cast("bigint").alias("samples"))
+    # The requests of each hour in order, and how many come before each of its minutes.
+    minutes = F.sequence(F.lit(0), F.lit(60))
+    asked = req.groupBy("_H").agg(F.array_sort(F.collect_set(F.unix_micros("datetimeval"))).alias("_times"))
+    before = lambda t: F.size(F.filter("_times", lambda x: x < t))
+    asked = asked.withColumn("_ahead", F.transform(minutes, lambda m: before(F.unix_micros("_H") + m.cast("bigint") * 60_000_000)))
+
+    def place(t: Column) -> Column:
+        """The number of the hour's requests before ``t``."""
+        minute = F.least(F.greatest(F.floor((t - F.unix_micros("_H")) / 60_000_000), F.lit(0)), F.lit(60)).cast("int")
+        ahead = F.get("_ahead", minute)
+        near = F.slice("_times", ahead + 1, F.coalesce(F.get("_ahead", minute + 1), F.size("_times")) - ahead)
+        return (ahead + F.size(F.filter(near, lambda x: x < t))).cast("bigint")
+
+    ranges = spans.join(asked, "_H").select(
+        "_H", "tagname", "windowsec", "_v", F.lit(1).cast("bigint").alias("_n"),
+        place(F.col("_lo")).alias("_a"), F.when(F.col("_hi").isNull(), F.size("_times").cast("bigint")).otherwise(place(F.col("_hi"))).alias("_b"))
+    most = asked.agg(F.max(F.size("_times"))).first()[0] or 0
+    totals = totals_by_step(ranges, ["_H", "tagname", "windowsec"], ["_v", "_n"], most)
+    numbered = asked.select("_H", F.posexplode("_times").alias("_k", "_t")).select(
+        "_H", F.col("_k").cast("bigint").alias("_k"), F.timestamp_micros("_t").alias("datetimeval"), F.floor(F.col("_t") / 1_000_000).alias("_as_of_s"))
+    return totals.join(numbered, ["_H", "_k"]).select(
+        "datetimeval", "_as_of_s", "tagname", "windowsec", (F.col("_v") / F.col("_n")).alias("avg"), F.col("_n").alias("samples"))
 
 
 def snapshot_replay(archive: DataFrame, windows: DataFrame, monitored: Sequence[tuple[int, str]],

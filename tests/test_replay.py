@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from sensorflow import jobs
 from sensorflow.config import DEFAULT, STRICT
+from sensorflow.operators.enrich import allowlist_filter
+from sensorflow.operators.windows import window_means
+from sensorflow.plans import sweep
+from sensorflow.plans.ranges import totals_by_step
+from sensorflow.plans.replay import snapshot_replay
 from sensorflow.plans.snapshot import feature_snapshot
 from sensorflow.plans.stages import SnapshotStages
+from sensorflow.sources.archive import lookback_partition_scan
 from sensorflow.sources.catalog import monitored_list
-from sensorflow.sources.tables import ARCHIVE_COLUMNS, Tables
+from sensorflow.sources.tables import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, Tables
+from sensorflow.timeutil import floor_seconds
 from tests.conftest import assert_same_rows, data_root
 
 
@@ -37,7 +46,6 @@ def test_minute_backfill_equals_direct_values(spark):
         F.col("as_of").isin([F.to_timestamp(F.lit(i)) for i in instants])).collect()
     expected = []
     for at in instants:
-        import datetime as dt
         ts = dt.datetime.fromisoformat(at)
         for r in SnapshotStages(t.archive, t.windows, monitored, at).feature_values.collect():
             expected.append((ts, r.position, r.tagname, r.value, r.windows))
@@ -64,13 +72,11 @@ def test_drop_ticks_equal_one_tick_at_a_time(spark):
 def test_dense_requests_match_sql(spark, strict):
     """Many requests in few hours (every 37 s, some with fractional seconds, some
     repeated), spanning a missing archive hour, against the DuckDB statement."""
-    import datetime as dt
     from pathlib import Path
 
     import duckdb
 
     import sensorflow
-    from sensorflow.plans.replay import snapshot_replay
 
     folder = f"{data_root()}/sf0.01"
     start = dt.datetime(2026, 3, 8, 14, 50, 0)
@@ -91,3 +97,65 @@ def test_dense_requests_match_sql(spark, strict):
     expected = con.execute(sql).fetchall()
     assert len(expected) > 300
     assert_same_rows(got, expected)
+
+
+def _large_then_small(spark):
+    """An archive made up for the test: 1e20 leaves a five-minute window before 5 and 7 do."""
+    rows = [("03/08/2026 10:00:00", "1e20"), ("03/08/2026 10:04:00", "5"), ("03/08/2026 10:04:30", "7")]
+    archive = spark.createDataFrame(
+        [("1", "A.x", t, v, "100", "2026-03-08 10:04:40.000", 2026, 3, 8, 10) for t, v in rows], ARCHIVE_SCHEMA)
+    return archive, spark.createDataFrame([("A.x", 5)], "tagname string, windowsec int"), [(1, "A.x")]
+
+
+def test_a_large_value_leaves_no_trace(spark):
+    archive, windows, monitored = _large_then_small(spark)
+    at = dt.datetime(2026, 3, 8, 10, 6)
+    direct = feature_snapshot(archive, windows, monitored, at).first()
+    times = spark.createDataFrame([(1, dt.datetime(2026, 3, 8, 10, 5)), (2, at)], "replay_id int, as_of timestamp")
+    replayed = {r.replay_id: r.A_x for r in snapshot_replay(archive, windows, monitored, times).collect()}
+    t0 = floor_seconds("2026-03-08 10:00:00")
+    grid = {r._k: r.avg for r in sweep.grid_means(archive, windows, ["A.x"], t0, 20).collect()}
+    assert direct.A_x == replayed[2] == grid[6] == 6.0
+    assert replayed[1] == grid[5] and grid[5] > 1e19 and set(grid) == {5, 6, 7, 8, 9}
+
+
+def test_blocks_cover_every_range_once(spark):
+    ranges = [(a, b) for a in range(18) for b in range(a, 18)]
+    frame = spark.createDataFrame([(i, a, b, 1) for i, (a, b) in enumerate(ranges)], "id int, _a bigint, _b bigint, n bigint")
+    got = {(r.id, r._k): r.n for r in totals_by_step(frame, ["id"], ["n"], 17).collect()}
+    assert got == {(i, k): 1 for i, (a, b) in enumerate(ranges) for k in range(a, b)}
+
+
+def test_revisions_equal_strict_snapshots_and_all_data(spark):
+    folder = f"{data_root()}/sf0.01"
+    t = Tables(spark, folder)
+    monitored = monitored_list(t.monitored)
+    got = jobs.late_data_feature_revisions(spark, folder).persist()
+    assert got.filter("published_samples > revised_samples").isEmpty()
+    assert got.filter("published_samples = revised_samples and not published <=> revised").isEmpty()
+    assert not got.filter("published_samples < revised_samples and published_samples > 0").isEmpty()
+    at = dt.datetime(2026, 3, 6, 13, 20)
+    values = {r.position: r for r in got.filter(F.col("as_of") == at).collect()}
+    snapshot = lambda archive: {p: v for (p, _), v in zip(monitored, feature_snapshot(archive, t.windows, monitored, at, STRICT).first()[1:29]) if v is not None}
+    assert {p: r.published for p, r in values.items() if r.published is not None} == pytest.approx(snapshot(t.archive))
+    # With every row in the instant's own hour and there in time, the snapshot is the revised one.
+    there = t.archive.withColumns({"processed_timestamp": F.lit("2026-03-06 13:00:00.000"), "year": F.lit(2026), "month": F.lit(3), "day": F.lit(6), "hour": F.lit(13)})
+    assert {p: r.revised for p, r in values.items()} == pytest.approx(snapshot(there))
+    got.unpersist()
+
+
+def test_coverage_counts_the_samples_of_each_window(spark):
+    folder = f"{data_root()}/sf0.01"
+    t = Tables(spark, folder)
+    monitored = monitored_list(t.monitored)
+    got = jobs.tag_window_coverage(spark, folder).persist()
+    assert got.count() == 28 * jobs.WEEK_MINUTES
+    assert got.filter("samples_1 > samples_5 or samples_5 > samples_10 or samples_10 > samples_240").isEmpty()
+    for at in (dt.datetime(2026, 3, 5, 5, 30), dt.datetime(2026, 3, 8, 19, 45)):
+        every = spark.createDataFrame([(name, w) for _, name in monitored for w in (1, 5, 10, 240)], "tagname string, windowsec int")
+        means = window_means(allowlist_filter(lookback_partition_scan(t.archive, at), [n for _, n in monitored]), every, F.lit(floor_seconds(at)))
+        expected = {(r.tagname, r.windowsec): r.samples for r in means.collect()}
+        rows = got.filter(F.col("as_of") == at).collect()
+        assert len(rows) == 28 and expected
+        assert {(r.tagname, w): r[f"samples_{w}"] for r in rows for w in (1, 5, 10, 240) if r[f"samples_{w}"]} == expected
+    got.unpersist()
