@@ -21,8 +21,9 @@ from sensorflow.llm.bytetext import mix, text_blocks
 SPECTRUM = (2, 3, 4)
 FEATURES = 1 << 14
 PASSAGE_BYTES = 2000
-#: Labelled documents of each language that the model learns from, and landmarks among their passages.
-DOCUMENTS_PER_LANGUAGE = 400
+#: Distinct labelled texts of each language that the model learns from, passages of each, which lie
+#: anywhere in it, and landmarks among all passages.
+DOCUMENTS_PER_LANGUAGE, PASSAGES_PER_DOCUMENT = 400, 2
 LANDMARKS = 400
 RIDGE = 1e-3
 UNDETERMINED = "und"
@@ -87,29 +88,43 @@ class LanguageModel:
         return total / np.maximum(passages, 1)[:, None]
 
 
+def _sample(labelled: DataFrame, per_language: int) -> list:
+    """``lang`` and ``passages`` of at most ``per_language`` distinct texts of each language.
+
+    Texts are chosen by their hashes alone; only the chosen ones are looked at again.
+    """
+    text = F.lower(F.col("text").cast("string"))
+    usable = labelled.select(text.alias("text"), F.col("lang").cast("string").alias("lang")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    hashed = usable.withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = hashed.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    # A row for each language and place: the bound makes it small enough to send everywhere.
+    texts = hashed.join(F.broadcast(chosen), ["lang", "hash"])
+    start = lambda i: F.pmod(F.xxhash64("text", F.lit(i)), F.greatest(F.char_length("text") - PASSAGE_BYTES, F.lit(0)) + 1).cast("int") + 1
+    passages = F.array(*[F.substring(F.col("text"), start(i), F.lit(PASSAGE_BYTES)) for i in range(PASSAGES_PER_DOCUMENT)])
+    return texts.select("lang", "place", F.array_distinct(passages).alias("passages")).dropDuplicates(["lang", "place"]).orderBy("lang", "place").collect()
+
+
 def train(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, landmarks: int = LANDMARKS) -> LanguageModel:
     """Fit the model to ``labelled`` (``text``, ``lang``).
 
-    It learns from at most ``per_language`` documents of each language, chosen by a hash of their
-    text. Rows without a text, a letter or a language are left out.
+    It learns from passages of at most ``per_language`` distinct texts of each language. Repeated rows
+    count once. Rows without a text, a letter or a language are left out; without any other row, the
+    model knows no language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    usable = labelled.select(F.lower("text").alias("text"), F.col("lang").cast("string").alias("lang")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).orderBy("lang", "place").collect()
+    sample = _sample(labelled, per_language)
     languages = sorted({r.lang for r in sample})
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32))
-    vectors, classes = [], []
-    known = np.array([languages.index(r.lang) for r in sample])
-    for first, row, presence in _passages(pa.array([r.text for r in sample])):
-        # Two passages of each text at most, so that no long text outweighs the others.
-        keep = np.array([i for i in range(len(row)) if i < 2 or row[i] != row[i - 2]], int)
-        vectors.append(_unit(presence[keep]))
-        classes.append(known[first + row[keep]])
-    vectors, classes = np.concatenate(vectors), np.concatenate(classes)
+    texts = pa.array([passage for r in sample for passage in r.passages])
+    known = np.array([languages.index(r.lang) for r in sample for _ in r.passages])
+    # Presence takes a byte each; only a few passages at a time are weighted.
+    found = [(first + row, presence.astype(np.uint8)) for first, row, presence in _passages(texts)]
+    classes = known[np.concatenate([row for row, _ in found])]
+    vectors = np.concatenate([presence for _, presence in found])
     chosen = np.random.default_rng(7).permutation(len(vectors))[:landmarks]
-    marks = vectors[chosen]
-    kernel = (vectors @ marks.T).astype(np.float64)
+    marks = _unit(vectors[chosen].astype(np.float32))
+    kernel = np.concatenate([_unit(vectors[low : low + 256].astype(np.float32)) @ marks.T for low in range(0, len(vectors), 256)]).astype(np.float64)
     targets = np.where(classes[:, None] == np.arange(len(languages)), 1.0, 0.0)
     balance = 1 / np.bincount(classes, minlength=len(languages))[classes][:, None]
     ridge = RIDGE * kernel[chosen] / len(languages) + 1e-9 * np.eye(len(marks))
@@ -121,7 +136,8 @@ def identify(docs: DataFrame, model: LanguageModel, carry: list[str] | None = No
     """Predict the language of the whole ``text`` of every document.
 
     Returns a struct ``carried`` of the columns named in ``carry`` (default: all), ``lang_pred``
-    and its ``score`` from 0 to 1. A text that is null or has no letter is ``und`` with score 0.
+    and its ``score`` from 0 to 1. A text that is null or has no letter is ``und`` with score 0, and
+    so is every text if the model knows no language. Repeated rows stay; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     carry = docs.columns if carry is None else carry

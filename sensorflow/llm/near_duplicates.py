@@ -2,10 +2,12 @@
 
 The join is exact. Texts with the same set of shingles form one class from the start. Two sets that
 are similar enough share one of their first shingles, in an order that puts frequent shingles last.
-Blocks of sets with a common first shingle are searched in two steps: every set is compared with the
-first one of its blocks, which joins most near copies; blocks that still hold several classes then get
-an R-tree over count vectors (shingles hashed into groups and counted), whose boxes bound the overlap
-of whole branches by summed coordinate minima. Surviving pairs are verified on their shingles.
+Blocks of sets with a common first shingle are searched in two steps. Every set is compared with its
+block's leader, the one that most others resemble, which joins most near copies. Blocks that still hold
+several classes are then put together by class and searched with R-trees over count vectors (shingles
+hashed into groups and counted), whose boxes bound the overlap of whole branches by summed coordinate
+minima. Surviving pairs are verified on their shingles at once and their classes merged, so a search
+of n sets gives n - 1 links at most.
 """
 
 from __future__ import annotations
@@ -20,15 +22,16 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.bytetext import ASCII_LOWER, RollingHash, byte_class, mix, text_blocks, word_spans
 from sensorflow.llm.components import connected_components
-from sensorflow.llm.tables import broadcast_if_small, written
+from sensorflow.llm.tables import written
 
 SHINGLE_WORDS = 5
 #: Least similarity (intersection over union) in hundredths.
 SIMILARITY = 80
 GROUPS = 256
-LEAF = 16
-#: Members of a block that one task compares at once; larger blocks are split into pairs of parts.
-BLOCK_MEMBERS = 20_000
+#: Entries of a tree's node, and pairs of nodes whose entries are compared at once.
+FANOUT, NODE_PAIRS = 16, 64
+#: Shingles of the sets that one task compares at once; larger blocks are split into pairs of parts.
+BLOCK_SHINGLES = 4_000_000
 #: Shingles counted together, occurrences among them that make one frequent, and frequent shingles
 #: that are kept. They only shape the order: any order gives the same links.
 COUNTED_TOGETHER, FREQUENT, FREQUENT_KEPT = 2_000_000, 8, 1 << 17
@@ -90,7 +93,10 @@ def _frequent(docs: DataFrame) -> pd.DataFrame:
 
 
 def _signatures(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the id of its ``set`` and the ``first`` shingles, one of which every similar set has among its own."""
+    """``doc_id``, ``n_shingles``, the id of its ``set``, the set's ``counts`` by group and its ``first`` shingles, one of which every similar set has among its own.
+
+    ``support`` tells how frequent the shingles are: among near copies, the text that all were made from has the most.
+    """
     order = np.argsort(frequent["shingle"].to_numpy(np.int64).view(np.uint64))
     shared = docs.sparkSession.sparkContext.broadcast((frequent["shingle"].to_numpy(np.int64).view(np.uint64)[order], frequent["n"].to_numpy(np.int64)[order]))
 
@@ -112,114 +118,212 @@ def _signatures(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
                 sets = _set_ids(hashes, size)
                 prefix = size - (size * SIMILARITY + 99) // 100 + (size > 0)
                 keep = np.arange(len(row)) - start[row] < prefix[row]
+                support = np.bincount(row, np.log1p(count[order][new]), minlength=rows) / np.maximum(size, 1)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32()), pa.array(hashes[keep].view(np.int64)))
+                groups = _groups(size)
+                at = np.concatenate([[0], np.cumsum(groups)])
+                group = (hashes >> np.uint64(32)).astype(np.int64) * groups[row] >> 32
+                # With few shingles to a group, a byte holds any count.
+                packed = np.bincount(at[row] + group, minlength=at[-1]).astype(np.uint8)
+                counts_by_group = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(packed)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first_row, rows), pa.array(size, pa.int64()), pa.array(sets), lists], names=["doc_id", "n_shingles", "set", "first"])
+                    [batch.column(0).slice(first_row, rows), pa.array(size, pa.int64()), pa.array(sets), pa.array(support), lists, counts_by_group],
+                    names=["doc_id", "n_shingles", "set", "support", "first", "counts"])
+
+    return docs.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set bigint, support double, first array<bigint>, counts binary")
+
+
+def _groups(size: np.ndarray) -> np.ndarray:
+    """Groups in which a set is counted: 256, and more for a long one, so that they hold 8 shingles each at most."""
+    groups = np.full(len(size), GROUPS)
+    while (crowded := size >= 8 * groups).any():
+        groups[crowded] *= FANOUT
+    return groups
+
+
+def _merged_groups(counts: np.ndarray, groups: int) -> np.ndarray:
+    return counts if len(counts) == groups else counts.reshape(groups, -1).sum(1, dtype=np.int64)
+
+
+def _may_be_similar(a: np.ndarray, b: np.ndarray, sizes: int) -> bool:
+    """Whether the summed minima of two count vectors, in the groups of the shorter one, allow for a similar pair."""
+    groups = min(len(a), len(b))
+    return int(np.minimum(_merged_groups(a, groups), _merged_groups(b, groups)).sum(dtype=np.int64)) * (100 + SIMILARITY) >= sizes * SIMILARITY
+
+
+def _bounded(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+    return pd.Series([_may_be_similar(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8), n) for x, y, n in zip(a, b, sizes)], dtype=bool)
 
-    return docs.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set bigint, first array<bigint>")
 
+def _grouped(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
+    """How many shingles of each row fall in each group."""
+    return np.bincount(row * GROUPS + (hashes >> np.uint64(56)).astype(np.int64), minlength=rows * GROUPS).reshape(rows, GROUPS)
 
-def _contents(docs: DataFrame) -> DataFrame:
-    """``set``, its sorted ``shingles`` and their ``counts`` by group, for every text."""
+
+def _contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each of the ``wanted`` sets (``set``, ``doc_id`` of a text that has it) with its sorted ``shingles``, 8 bytes each."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, rows, row, hashes in _shingles(batch.column(0)):
                 edges = np.searchsorted(row, np.arange(rows + 1))
                 own = [np.unique(hashes[a:b]) for a, b in zip(edges[:-1], edges[1:])]
-                counts = [np.bincount((h >> np.uint64(56)).astype(np.int64), minlength=GROUPS) for h in own]
                 sets = _set_ids(np.concatenate(own), np.array([len(h) for h in own]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(sets), pa.array([h.view(np.int64) for h in own], pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))],
-                    names=["set", "shingles", "counts"])
-
-    return docs.select("text").mapInArrow(collect, "set bigint, shingles array<bigint>, counts array<int>")
-
-
-def _enough(overlap: Column, sizes: Column) -> Column:
-    """Whether an overlap makes two sets similar; ``sizes`` is the sum of their sizes."""
-    return overlap * (100 + SIMILARITY) >= sizes * SIMILARITY
-
-
-def _verified(pairs: DataFrame, counts: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` (``a``, ``b``) that are similar: first by their counts, then by their shingles."""
-    side = lambda table, name, column: table.select(F.col("set").alias(name), F.col(column).alias(f"{column}_{name}"))
-    total = lambda values: F.aggregate(values, F.lit(0), lambda s, x: s + x)
-    counted = pairs.join(side(counts, "a", "counts"), "a").join(side(counts, "b", "counts"), "b")
-    bound = total(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)))
-    possible = written(counted.where(_enough(bound, total(F.col("counts_a")) + total(F.col("counts_b")))).select("a", "b").distinct(), "possible-pairs")
-    wanted = written(possible.select(F.col("a").alias("set")).union(possible.select("b")).distinct(), "possible-sets")
-    shingles = written(_contents(texts.join(broadcast_if_small(wanted), "set", "left_semi")).select("set", "shingles"), "shingles")
+                yield pa.RecordBatch.from_arrays([pa.array(sets), pa.array([h.tobytes() for h in own], pa.binary())], names=["set", "shingles"])
+
+    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+    return texts.mapInArrow(collect, "set bigint, shingles binary")
+
+
+def _similar(one: pd.Series, other: pd.Series) -> pd.Series:
+    """Whether two sets, given as their shingles, are similar."""
+    found = []
+    for a, b in zip(one, other):
+        overlap = len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
+        found.append(overlap * (100 + SIMILARITY) >= (len(a) + len(b)) // 8 * SIMILARITY)
+    return pd.Series(found, dtype=bool)
+
+
+def _links_to_leaders(sets: DataFrame, postings: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between sets and the leaders of their blocks: bounded by their counts, then verified."""
+    side = lambda table, name, *columns: table.select(F.col("set").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    pairs = postings.where("set != leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
+    counted = pairs.join(side(sets, "a", "counts", "n_shingles", "doc_id"), "a").join(side(sets, "b", "counts", "n_shingles", "doc_id"), "b")
+    near = F.pandas_udf(_bounded, "boolean")("counts_a", "counts_b", F.col("n_shingles_a") + F.col("n_shingles_b"))
+    possible = written(counted.where(near).select("a", "b", "doc_id_a", "doc_id_b"), "possible-pairs")
+    wanted = possible.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id"))
+    shingles = written(_contents(docs, wanted).dropDuplicates(["set"]), "shingles")
+    similar = F.pandas_udf(_similar, "boolean")
     full = possible.join(side(shingles, "a", "shingles"), "a").join(side(shingles, "b", "shingles"), "b")
-    overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return full.where(_enough(overlap, F.size("shingles_a") + F.size("shingles_b"))).select("a", "b")
+    return full.where(similar("shingles_a", "shingles_b")).select("a", "b")
 
 
 class CountTree:
-    """A packed R-tree over count vectors: leaves of similar size with their upper corners."""
+    """A packed R-tree over count vectors: every node keeps the upper corner of its entries and their least size."""
 
     def __init__(self, counts: np.ndarray):
         self.order = np.lexsort((counts.argmax(1), counts.sum(1)))
-        self.counts = counts[self.order]
-        self.sizes = self.counts.sum(1)
-        self.leaves = np.arange(0, len(counts), LEAF)
-        self.corners = np.maximum.reduceat(self.counts, self.leaves, axis=0)
-        self.least = self.sizes[self.leaves]
+        corners, least = counts[self.order], counts.sum(1)[self.order]
+        self.levels = [(corners, least)]
+        while len(corners) > 1:
+            first = np.arange(0, len(corners), FANOUT)
+            corners, least = np.maximum.reduceat(corners, first, axis=0), np.minimum.reduceat(least, first)
+            self.levels.append((corners, least))
+
+    def _level(self, height: int) -> tuple[np.ndarray, np.ndarray]:
+        return self.levels[min(height, len(self.levels) - 1)]
 
     def pairs(self, other: CountTree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of points, one of each tree, whose bound on the overlap allows them to be similar."""
-        for leaf, corner, least in zip(self.leaves, self.corners, self.least):
-            bound = np.minimum(corner, other.corners).sum(1)
-            for near in other.leaves[bound * (100 + SIMILARITY) >= (least + other.least) * SIMILARITY]:
-                mine, theirs = slice(leaf, leaf + LEAF), slice(near, near + LEAF)
-                bound = np.minimum(self.counts[mine, None], other.counts[None, theirs]).sum(2)
-                i, j = np.nonzero(bound * (100 + SIMILARITY) >= (self.sizes[mine, None] + other.sizes[None, theirs]) * SIMILARITY)
-                yield self.order[leaf + i], other.order[near + j]
-
-
-def _pairs_of_shelf(shelf: pd.DataFrame) -> pd.DataFrame:
-    """Candidate pairs of different classes in the blocks of a shelf: between two parts of a block, or within one."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    shelf = shelf.sort_values(["shingle", "low", "high"], kind="stable")
-    keys = shelf[["shingle", "low", "high"]].to_numpy()
-    edges = np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1
-    counts = np.stack(shelf["counts"].to_numpy()).astype(np.int64)
-    sets, roots, parts = (shelf[c].to_numpy() for c in ("set", "root", "part"))
-    for start, end in zip([0, *edges], [*edges, len(shelf)]):
-        low, high = keys[start, 1:]
-        left = start + np.flatnonzero(parts[start:end] == low)
-        right = left if low == high else start + np.flatnonzero(parts[start:end] == high)
-        if not len(left) or not len(right):
-            continue
-        tree = CountTree(counts[left])
-        for i, j in tree.pairs(tree if low == high else CountTree(counts[right])):
-            i, j = left[i], right[j]
-            apart = roots[i] != roots[j]
-            a, b = sets[i[apart]], sets[j[apart]]
-            found.append((np.maximum(a, b), np.minimum(a, b)))
-    return pd.DataFrame({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])}).drop_duplicates()
-
-
-def _links_between_classes(postings: DataFrame, roots: DataFrame, counts: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links that are still missing between sets of different classes in one block."""
-    members = postings.select("shingle", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
-    members = written(members, "members")
-    blocks = members.groupBy("shingle").agg(
-        F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n"), F.bit_xor("set").alias("one"), F.bit_xor(F.xxhash64("set")).alias("two"))
-    # Near copies share many shingles: of blocks with the same members, one is enough.
-    mixed = blocks.where("x != y").groupBy("n", "one", "two").agg(F.min("shingle").alias("shingle")).select("shingle", "n")
-    dealt = members.join(mixed, "shingle").withColumn("parts", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int"))
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")).cast("int"))
-    # A part meets every part of its block once; blocks of usual size have a single part.
+        height = max(len(self.levels), len(other.levels)) - 1
+        waiting = [(height, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+        while waiting:
+            height, i, j = waiting.pop()
+            (mine, least), (theirs, other_least) = self._level(height), other._level(height)
+            near = np.minimum(mine[i], theirs[j]).sum(1) * (100 + SIMILARITY) >= (least[i] + other_least[j]) * SIMILARITY
+            i, j = i[near], j[near]
+            if height == 0:
+                if len(i):
+                    yield self.order[i], other.order[j]
+                continue
+            for low in range(0, len(i), NODE_PAIRS):
+                left, right = self._entries(height, i[low : low + NODE_PAIRS]), other._entries(height, j[low : low + NODE_PAIRS])
+                x = np.repeat(left, right.shape[1], axis=1).ravel()
+                y = np.tile(right, left.shape[1]).ravel()
+                inside = (x < len(self._level(height - 1)[0])) & (y < len(other._level(height - 1)[0]))
+                waiting.append((height - 1, x[inside], y[inside]))
+
+    def _entries(self, height: int, nodes: np.ndarray) -> np.ndarray:
+        """The entries of nodes one level below; a tree that isn't as high keeps its root."""
+        return nodes[:, None] if height >= len(self.levels) else nodes[:, None] * FANOUT + np.arange(FANOUT)
+
+
+def _blocks(shelf: pd.DataFrame, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of a shelf, in pairs from different classes of one block, that may be similar by their ``counts``."""
+    roots, parts = shelf["root"].to_numpy(), shelf["part"].to_numpy()
+    for (_, low, high), rows in shelf.groupby(["block", "low", "high"], sort=True).indices.items():
+        # The largest class needs no search within itself.
+        names, members = np.unique(roots[rows], return_counts=True)
+        largest = roots[rows] == names[members.argmax()]
+        for left, right in {(low, high), (high, low)}:
+            ahead = rows[(parts[rows] == left) & ~largest]
+            if not len(ahead):
+                continue
+            tree = CountTree(counts[ahead])
+            for own in (rows[(parts[rows] == right) & largest], rows[(parts[rows] == right) & ~largest]):
+                for i, j in tree.pairs(CountTree(counts[own])) if len(own) else ():
+                    i, j = ahead[i], own[j]
+                    apart = roots[i] != roots[j]
+                    yield i[apart], j[apart]
+
+
+def members_with_partners(shelf: pd.DataFrame) -> pd.DataFrame:
+    """Sets that may be similar to one of another class in their block."""
+    possible = np.zeros(len(shelf), bool)
+    counts = [np.frombuffer(c, np.uint8) for c in shelf["counts"]]
+    sizes = shelf["n_shingles"].to_numpy()
+    long = np.array([len(c) > GROUPS for c in counts])
+    for i, j in _blocks(shelf, np.stack([_merged_groups(c, GROUPS) for c in counts]).astype(np.int64)):
+        new = ~(possible[i] & possible[j])
+        i, j = i[new], j[new]
+        # In 256 groups all long sets look alike.
+        near = np.array([not (long[a] and long[b]) or _may_be_similar(counts[a], counts[b], sizes[a] + sizes[b]) for a, b in zip(i, j)], bool)
+        possible[i[near]] = possible[j[near]] = True
+    return shelf.loc[possible, ["block", "set", "root", "doc_id", "n_shingles"]].drop_duplicates(["block", "set"])
+
+
+def merged_classes(shelf: pd.DataFrame) -> pd.DataFrame:
+    """Links that join different classes in the blocks of a shelf, each as soon as it is found: fewer than there are classes."""
+    parent: dict[int, int] = {}
+
+    def find(root: int) -> int:
+        while parent.get(root, root) != root:
+            parent[root] = root = parent.get(parent[root], parent[root])
+        return root
+
+    sets, roots = shelf["set"].to_numpy(), shelf["root"].to_numpy()
+    shingles = [np.frombuffer(b, np.uint64) for b in shelf["shingles"]]
+    sizes = np.array([len(h) for h in shingles])
+    counts = _grouped(np.repeat(np.arange(len(shelf)), sizes), np.concatenate(shingles), len(shelf))
+    links = []
+    for i, j in _blocks(shelf, counts):
+        for a, b in zip(i.tolist(), j.tolist()):
+            x, y = find(roots[a]), find(roots[b])
+            if x != y and len(np.intersect1d(shingles[a], shingles[b], assume_unique=True)) * (100 + SIMILARITY) >= (sizes[a] + sizes[b]) * SIMILARITY:
+                parent[max(x, y)] = min(x, y)
+                links.append((max(sets[a], sets[b]), min(sets[a], sets[b])))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _on_shelves(members: DataFrame, content: DataFrame, room: Column, search, schema: str, most: int) -> DataFrame:
+    """Search blocks of ``members`` (``block``, ``set``, ...) with their ``content``, of which each takes some ``room``.
+
+    A block that takes more than ``most`` is split, and each of its parts meets every part once.
+    """
+    sizes = members.groupBy("block").agg(F.ceil(F.sum(room) / most).cast("int").alias("parts"))
+    dealt = members.join(sizes, "block").withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = written(dealt.select("shingle", "set", "root", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")), "mixed-blocks")
-    shelves = max(1, dealt.count() // BLOCK_MEMBERS * 4)
-    shelf = F.pmod(F.xxhash64("shingle", "low", "high"), F.lit(shelves)).alias("shelf")
-    pairs = dealt.join(counts, "set").groupBy(shelf).applyInPandas(_pairs_of_shelf, "a bigint, b bigint").distinct()
-    return _verified(written(pairs, "class-pairs"), counts, texts)
+    dealt = dealt.select("*", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).drop("parts", "other")
+    shelves = 1 + 4 * (members.agg(F.sum(room)).first()[0] or 0) // most
+    shelf = F.pmod(F.xxhash64("block", "low", "high"), F.lit(shelves)).alias("shelf")
+    return dealt.join(content, "set").groupBy(shelf).applyInPandas(search, schema)
 
 
-def duplicate_classes(docs: DataFrame) -> DataFrame:
+def _links_between_classes(sets: DataFrame, postings: DataFrame, roots: DataFrame, docs: DataFrame, block_shingles: int) -> DataFrame:
+    """Links that are still missing between sets of different classes in one block."""
+    members = written(postings.select("shingle", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")), "members")
+    mixed = members.groupBy("shingle").agg(F.min("root").alias("block"), F.max("root").alias("last")).where("block != last").select("shingle", "block")
+    # Near copies share many shingles: blocks with the same first class are searched as one.
+    joined = written(members.join(mixed, "shingle").select("block", "set", "root").distinct(), "mixed-blocks")
+    columns = "block bigint, set bigint, root bigint, doc_id bigint, n_shingles bigint"
+    counted = sets.select("set", "doc_id", "n_shingles", "counts")
+    near = _on_shelves(joined, counted, F.lit(GROUPS), members_with_partners, columns, block_shingles)
+    near = written(near.distinct(), "possible-members")
+    shingles = written(_contents(docs, near).dropDuplicates(["set"]), "shingles")
+    return _on_shelves(near, shingles, F.col("n_shingles"), merged_classes, "a bigint, b bigint", block_shingles)
+
+
+def duplicate_classes(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Classes of documents (``doc_id``, ``text``) that are linked by a similarity of 0.8 or more.
 
     Words are runs of anything but ASCII white space, with ASCII letters in lower case; a document's
@@ -227,25 +331,24 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead
     to. A null or blank text has no shingles and is linked with nothing. Repeated rows stay; other
-    columns are ignored.
+    columns are ignored. Rows without a ``doc_id`` stay too, but links through them may be missed.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signatures = written(_signatures(docs, _frequent(docs)), "signatures")
     filled = signatures.where("n_shingles > 0")
-    postings = filled.select("set", "first").dropDuplicates(["set"]).select(F.explode("first").alias("shingle"), "set")
+    one_each = lambda *columns: filled.groupBy("set").agg(F.min(F.struct(*columns)).alias("own")).select("set", "own.*")
+    sets = written(one_each("doc_id", "n_shingles", "counts"), "sets")
     block = Window.partitionBy("shingle")
-    postings = postings.select("shingle", "set", F.count("*").over(block).alias("n"), F.min("set").over(block).alias("leader"))
+    postings = one_each("support", "first").select(F.explode("first").alias("shingle"), "support", "set").select(
+        "shingle", "set", F.count("*").over(block).alias("n"), F.max(F.struct("support", "set")).over(block)["set"].alias("leader"))
     postings = written(postings.where("n > 1").drop("n"), "postings")
-    sources = filled.select("set", "doc_id").join(postings.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    texts = written(docs.join(broadcast_if_small(written(sources, "sources")), "doc_id").select("set", "text"), "texts")
-    counts = written(_contents(texts).select("set", "counts"), "counts")
-    links = written(_verified(postings.where("set != leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct(), counts, texts), "links")
+    links = written(_links_to_leaders(sets, postings, docs), "links")
     roots = connected_components(links).withColumnRenamed("node", "set")
-    more = written(_links_between_classes(postings, roots, counts, texts), "more-links")
+    more = written(_links_between_classes(sets, postings, roots, docs, block_shingles), "more-links")
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more)).withColumnRenamed("node", "set")
-    classes = filled.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    classes = sets.select("set", "doc_id").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = classes.select("set", "root").join(smallest, "root").select("set", "component_id")
     empty = signatures.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return filled.join(named, "set").select("doc_id", "n_shingles", "component_id").unionByName(empty)
+    return filled.select("set", "doc_id", "n_shingles").join(named, "set").select("doc_id", "n_shingles", "component_id").unionByName(empty)

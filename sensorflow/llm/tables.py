@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sensorflow.session import run_dir
 
@@ -18,7 +17,3 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     rows.write.option("compression", "zstd").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-
-def broadcast_if_small(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """``rows``, a written table of a few numbers each, to be broadcast in a join only if they are at most ``most``."""
-    return F.broadcast(rows) if rows.count() <= most else rows

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from sensorflow.llm import near_duplicates
@@ -38,7 +39,7 @@ def corpus(seed):
     say = lambda n: [f"w{dice.randrange(3000)}" for _ in range(n)]
     passage = say(40)
     texts = [None, "", " \n\t", "one", "One", "a b c d e", "a b c d e f", "x y z", "same same same same same same same"]
-    for size in (12, 30, 60, 90):
+    for size in (12, 30, 60, 90, 2200):
         words = say(size)
         for _ in range(12):
             words = list(words)
@@ -51,12 +52,11 @@ def corpus(seed):
     return texts
 
 
-@pytest.mark.parametrize("seed, block", [(1, 20_000), (2, 5)])
-def test_same_classes_as_all_pairs(spark, monkeypatch, seed, block):
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)
+@pytest.mark.parametrize("seed, block", [(1, near_duplicates.BLOCK_SHINGLES), (2, 300)])
+def test_same_classes_as_all_pairs(spark, seed, block):
     texts = corpus(seed)
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id bigint, text string, set int").repartition(5)
-    found = sorted(tuple(r) for r in near_duplicates.duplicate_classes(docs).collect())
+    found = sorted(tuple(r) for r in near_duplicates.duplicate_classes(docs, block).collect())
     assert found == expected(texts)
     assert len({c for *_, c in found}) < len(texts) - 25
 
@@ -72,6 +72,29 @@ def test_tree_finds_every_pair_within_the_bound():
     assert found == {(int(i), int(j)) for i, j in zip(*np.nonzero(wanted))} and len(found) > 450
 
 
+def test_a_block_gives_fewer_links_than_sets():
+    """Near copies of one text, of which many are not similar to each other."""
+    dice = np.random.default_rng(2)
+    text = np.sort(dice.integers(0, 1 << 63, 400, dtype=np.uint64))
+    copies = []
+    for _ in range(150):
+        copy = text.copy()
+        copy[dice.permutation(400)[: dice.integers(30, 60)]] = dice.integers(0, 1 << 63, 1, dtype=np.uint64) + np.uint64(1)
+        copies.append(np.unique(copy))
+    sets = np.arange(150)
+    shelf = pd.DataFrame({"block": 0, "low": 0, "high": 0, "part": 0, "set": sets, "root": sets, "shingles": [c.tobytes() for c in copies]})
+    links = near_duplicates.merged_classes(shelf)
+    root = list(range(150))
+    find = lambda i: i if root[i] == i else find(root[i])
+    similar = 0
+    for i in range(150):
+        for j in range(i):
+            if 180 * len(np.intersect1d(copies[i], copies[j])) >= 80 * (len(copies[i]) + len(copies[j])):
+                similar += 1
+                root[find(i)] = find(j)
+    assert len(links) == 150 - len({find(i) for i in range(150)}) and 150 < similar < 150 * 149 // 2 * 0.9
+
+
 def test_repeated_ids_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "q r s t u v"), (2, "A b c d e f"), (2, "A b c d e f"), (3, None)], "doc_id bigint, text string")
     rows = sorted(tuple(r) for r in near_duplicates.duplicate_classes(docs).collect())
