@@ -453,12 +453,7 @@ def drop_tick_replay(spark: SparkSession, folder: str, after: str = TICKS_AFTER,
     archive = t.archive.select(*ARCHIVE_COLUMNS).unionByName(written)
     monitored = _monitored(t)
     t0, steps = lo + 60, (hi - lo) // 60
-    means = sweep.grid_means(archive, t.windows, _names(monitored), t0, steps, DEFAULT)
-    ticks = written.select(
-        ((F.unix_seconds(F.to_timestamp("processed_timestamp")) - t0) / 60).cast("bigint").alias("_k")).distinct()
-    wide = features.wide_features(means.join(ticks, "_k", "left_semi"), monitored, ["_k"])
-    out = features.with_time_parts(wide.withColumn("datetimeval", sweep.grid_instant(t0))).select(
-        "datetimeval", *features.feature_columns(monitored), *features.TIME_PART_COLUMNS, "alltagsinperiod")
+    out = sweep.tick_features(archive, written, t.windows, monitored, t0, steps, DEFAULT)
     return _publish(out, run_dir(spark, "feature_table"))
 
 

@@ -51,11 +51,22 @@ def create_empty(spark: SparkSession, path: str, schema) -> None:
     spark.createDataFrame([], schema).repartition(1).write.mode("errorifexists").parquet(path)
 
 
-def insert_into_by_name(df: DataFrame, table: str) -> None:
-    """Append to a catalog table by column name (DataFrameWriterV2 resolves by name)."""
-    target = df.sparkSession.table(table).schema
-    _aligned(df, target)
-    df.writeTo(table).append()
+def publish_once(df: DataFrame, table: str, key: str = "datetimeval") -> None:
+    """Append to a catalog table, by column name, the rows whose ``key`` it doesn't hold yet.
+
+    A batch that is repeated after a failure therefore leaves its rows once.  Only the
+    keys between the rows' first and last are looked up.
+    """
+    spark = df.sparkSession
+    spark.catalog.refreshTable(table)
+    rows = _aligned(df, spark.table(table).schema).persist()
+    try:
+        span = rows.agg(F.min(key).alias("low"), F.max(key).alias("high")).first()
+        if span.low is not None:
+            known = spark.table(table).filter(F.col(key).between(span.low, span.high)).select(key)
+            rows.join(known, key, "left_anti").select(*rows.columns).write.insertInto(table)
+    finally:
+        rows.unpersist()
 
 
 def sql_insert(df: DataFrame, table: str, view: str = "feature_rows") -> None:

@@ -3,7 +3,8 @@
 A drop is one file: ``file_path``, ``modified_at`` (when it landed) and ``body``.
 A record is a ``<tag>`` element, found in file order whether or not the file has a
 root element: it spans from ``<tag`` to the first following ``</tag>``, or to
-``/>`` when the start tag closes itself.  Each record is parsed on its own with
+``/>`` when the start tag closes itself.  A record that the file cuts off spans to
+its end and is malformed.  Each record is parsed on its own with
 ``from_xml`` and a declared all-text schema, so one malformed record never hides
 the good records after it and nothing is inferred (``007`` and ``5`` stay text).
 
@@ -16,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One <tag> record: a self-closing start tag, or everything up to the first </tag>.
-TAG_RECORD = r"(?s)<tag(?=[\s/>])(?:[^>]*?/>|.*?</tag>)"
+# One <tag> record: a self-closing start tag, or everything up to the first </tag> or the file's end.
+TAG_RECORD = r"(?s)<tag(?=[\s/>])(?:[^>]*?/>|.*?</tag>|.*)"
 
 # The record as the XML parser sees it: attribute tagno, repeated tagdata children
 # (attribute timestamp, elements value and confidence), all kept as text.

@@ -5,10 +5,13 @@ Each file is read whole (``wholetext``) so a drop is one row holding its path,
 landing time and body; the same record parsing as the batch ingest applies.
 Every micro-batch, inside ``foreachBatch``:
 
-1. skip the batch when it has no readings of a known tag (nothing is written),
-2. write its archive rows under ``batch_id`` with dynamic partition overwrite,
-3. publish the feature row at the batch time over the archive so far, written
-   under the same ``batch_id`` with dynamic partition overwrite.
+1. read the dimensions again, so that a new tag or window counts from the next batch on,
+2. keep malformed records in a quarantine and readings of unknown tags in a store of
+   their own (see :mod:`sensorflow.sinks.set_aside`), so no file may go with data that
+   is nowhere else,
+3. write the archive rows under ``batch_id`` with dynamic partition overwrite,
+4. unless there are none, publish the feature row at the batch time over the archive so
+   far: in a folder under the same ``batch_id``, or once in a catalog table.
 
 ``foreachBatch`` is at-least-once: after a failure between the writes and the
 checkpoint commit the batch runs again with the same id and the same batch time
@@ -20,6 +23,7 @@ can be deleted or moved by the file source (``cleanSource``).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -30,13 +34,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.config import FeatureConfig
 from sensorflow.functions.names import check_distinct_columns
-from sensorflow.operators.joins import BROADCAST_ROWS
-from sensorflow.plans.ingest import archive_rows
+from sensorflow.operators.enrich import unknown_tag_readings
+from sensorflow.operators.features import monitored_frame
+from sensorflow.operators.reports import refuse_colliding_allowlist
+from sensorflow.plans.ingest import archive_rows, minute_tick
 from sensorflow.plans.snapshot import feature_snapshot
+from sensorflow.plans.sweep import tick_features
 from sensorflow.sinks.archive import batch_identity, read_archive, read_archive_hours, write_archive_batch
+from sensorflow.sinks.feature_table import publish_once
+from sensorflow.sinks.set_aside import set_aside
 from sensorflow.sources.tables import ARCHIVE_COLUMNS
-from sensorflow.sources.xml_drops import drops_from_files
-from sensorflow.timeutil import instant_lit, previous_hours
+from sensorflow.sources.xml_drops import corrupt_from_records, drops_from_files, flatten_records, parsed_records
+from sensorflow.timeutil import floor_seconds, instant_lit, previous_hours
 
 
 # Spark skips files older than a week by default.
@@ -73,23 +82,46 @@ def drop_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return drops_from_files(reader.load(landing_dir).select("value", "_metadata"))
 
 
+def _current(dimension: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    return dimension() if callable(dimension) else dimension
+
+
 @dataclass
 class FeatureJob:
-    """Wiring of the live job.  ``archive`` is the archive written by earlier runs
-    (may be ``None``); new batches go to ``archive_root``; feature rows to
-    ``feature_root`` (one partition per batch id)."""
+    """Wiring of the live job.
+
+    ``catalog`` and ``windows`` are frames, or functions that give one, which are called
+    in every batch.  ``archive`` is the archive written by earlier runs (may be
+    ``None``); new batches go to ``archive_root``, malformed records and unknown readings
+    beside it; feature rows to ``feature_root`` (one partition per batch id) and to the
+    existing catalog table ``feature_table``.
+
+    With ``by_landing_minute``, readings arrive at the first whole minute after their drop
+    landed, not at the batch time, and a batch publishes a row for each such minute.  This
+    is how a job that was down catches up with the rows it owes; a batch should then
+    hold whole minutes.
+    """
 
-    catalog: DataFrame
-    windows: DataFrame
+    catalog: DataFrame | Callable[[], DataFrame]
+    windows: DataFrame | Callable[[], DataFrame]
     monitored: Sequence[tuple[int, str]]
     archive_root: str
     feature_root: str | None = None
     archive: DataFrame | None = None
+    feature_table: str | None = None
+    by_landing_minute: bool = False
     cfg: FeatureConfig = field(default_factory=FeatureConfig)
     # Called after the archive write of a batch and before its snapshot; tests use
     # it to stop the query between the write and the commit.
     after_archive_write: Callable[[int], None] | None = None
-    _catalog_small: bool | None = field(default=None, init=False, repr=False)
+
+    @property
+    def quarantine_root(self) -> str:
+        return f"{self.archive_root}_quarantine"
+
+    @property
+    def unknown_root(self) -> str:
+        return f"{self.archive_root}_unknown_tags"
 
     def archive_so_far(self, spark: SparkSession, as_of=None) -> DataFrame:
         """Earlier archive plus the batches written so far; with ``as_of`` only the
@@ -113,35 +145,55 @@ class FeatureJob:
         if not stamped:
             return
         as_of = datetime.fromtimestamp(stamped[0]["t"] / 1_000_000, tz=timezone.utc)
-        rows = archive_rows(batch.drop("_batch_time"), self.catalog, arrival=instant_lit(as_of),
-                            catalog_small=self._catalog_small)
-        rows = rows.persist()
+        catalog = _current(self.catalog)
+        records = parsed_records(batch).persist()
+        arrival = minute_tick(F.col("modified_at")) if self.by_landing_minute else instant_lit(as_of)
+        rows = archive_rows(batch, catalog, arrival=arrival, parsed=records).persist()
         try:
-            if rows.isEmpty():
+            corrupt_from_records(records).withColumn("batch_id", F.lit(identity).cast("bigint")).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.quarantine_root)
+            set_aside(unknown_tag_readings(flatten_records(records), catalog), self.unknown_root, identity)
+            span = rows.agg(F.min("processed_timestamp").alias("first"), F.max("processed_timestamp").alias("last")).first()
+            if span.first is None:
                 return
             write_archive_batch(rows, self.archive_root, identity)
+            if self.after_archive_write is not None:
+                self.after_archive_write(batch_id)
+            if self.feature_root is None and self.feature_table is None:
+                return
+            self._publish(self._feature_rows(spark, rows, as_of, span), identity)
         finally:
             rows.unpersist()
-        if self.after_archive_write is not None:
-            self.after_archive_write(batch_id)
-        if self.feature_root is None:
-            return
-        row = feature_snapshot(self.archive_so_far(spark, as_of), self.windows, self.monitored, as_of, self.cfg)
-        (
-            row.withColumn("batch_id", F.lit(identity).cast("bigint"))
-            .coalesce(1)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(self.feature_root)
-        )
+            records.unpersist()
+
+    def _feature_rows(self, spark: SparkSession, rows: DataFrame, as_of: datetime, span) -> DataFrame:
+        windows = _current(self.windows)
+        if not self.by_landing_minute:
+            return feature_snapshot(self.archive_so_far(spark, as_of), windows, self.monitored, as_of, self.cfg)
+        t0 = floor_seconds(span.first)
+        steps = (floor_seconds(span.last) - t0) // 60 + 1
+        return tick_features(self.archive_so_far(spark), rows, windows, self.monitored, t0, steps, self.cfg)
+
+    def _publish(self, row: DataFrame, identity: int) -> None:
+        if self.feature_table is not None:
+            publish_once(row, self.feature_table)
+        if self.feature_root is not None:
+            (
+                row.withColumn("batch_id", F.lit(identity).cast("bigint"))
+                .coalesce(1)
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id").parquet(self.feature_root)
+            )
 
     def start(self, drops: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         """Start the query; ``trigger`` defaults to a 60-second processing-time tick."""
         trig = trigger or {"processingTime": "60 seconds"}
-        # Size the catalog once per query rather than in every micro-batch.
-        self._catalog_small = self.catalog.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-        if self.feature_root is not None and self.monitored:
-            # Refuse an allow-list whose names would share a column before any batch runs.
+        if self.monitored:
+            # Refuse an allow-list whose names would share a column, with each other or with
+            # another tag of the catalog, before any batch runs.
             check_distinct_columns(name for _, name in self.monitored)
+            catalog = _current(self.catalog)
+            refuse_colliding_allowlist(monitored_frame(catalog.sparkSession, self.monitored), catalog)
         return (
             drops.withColumn("_batch_time", F.current_timestamp())
             .writeStream.foreachBatch(self.process_batch)
@@ -164,3 +216,16 @@ def run_available(job: FeatureJob, drops: DataFrame, checkpoint: str, timeout_s:
             query.stop()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_and_clean(job: FeatureJob, drops: Callable[[], DataFrame], landing_dir: str, checkpoint: str) -> None:
+    """Like :func:`run_available`, and let the file source clean up after the last batch too.
+
+    The source deletes or moves a batch's files when the next batch starts, and without
+    new drops there is none.  So an empty drop is added to ``landing_dir``, which then is
+    all that stays there.  ``drops`` opens the stream, once for each run.
+    """
+    run_available(job, drops(), checkpoint)
+    spark = SparkSession.active()
+    spark.createDataFrame([("",)], "value string").coalesce(1).write.text(f"{landing_dir}/end-{uuid.uuid4().hex[:12]}")
+    run_available(job, drops(), checkpoint)

@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 
 import pytest
 
 from sensorflow.session import run_dir
+from sensorflow.sinks import set_aside
 from sensorflow.sinks.archive import read_archive
-from sensorflow.streaming.job import FeatureJob, drop_stream, run_available
+from sensorflow.sinks.feature_table import publish_once
+from sensorflow.streaming.job import FeatureJob, drop_stream, run_and_clean, run_available
 
 # Made-up drops for the test.
 DROPS = {
@@ -100,3 +103,57 @@ def test_restart_after_write_before_commit_repeats_nothing(spark):
     second = FeatureJob(_catalog(spark), _windows(spark), [], root)
     run_available(second, drop_stream(spark, landing, max_files_per_trigger=1), ckpt)
     assert _rows(spark, root) == sorted(EXPECTED)
+
+
+def test_new_tags_and_windows_count_from_the_next_batch_on(spark):
+    landing, root, ckpt = (run_dir(spark, n) for n in ("landing", "archive", "ckpt"))
+    now = {"catalog": _catalog(spark).filter("tagno = 1"), "windows": _windows(spark).filter("tagname = 'P.one'")}
+    table = f"live_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {table} (alltagsinperiod bigint, P_two double, P_one double, datetimeval timestamp, "
+              f"ts_year int, ts_month int, ts_day int, ts_hour int, ts_minute int) USING parquet LOCATION '{run_dir(spark, table)}'")
+    job = FeatureJob(lambda: now["catalog"], lambda: now["windows"], [(1, "P.one"), (2, "P.two")], root, feature_table=table)
+    _land(landing, ["a/0001.xml", "a/0002.xml"])
+    run_available(job, drop_stream(spark, landing), ckpt)
+    assert _rows(spark, root) == [EXPECTED[0]]
+    now.update(catalog=_catalog(spark), windows=_windows(spark))
+    _land(landing, ["b/0004.xml"])
+    run_available(job, drop_stream(spark, landing), ckpt)
+    assert set_aside.unknown_readings(spark, job.unknown_root).count() == 3
+    arrival = "2026-03-09 00:00:00"
+    added = set_aside.recover_unknown_readings(spark, job.unknown_root, root, _catalog(spark), arrival)
+    assert sorted(r.value for r in added.collect()) == ["7.5", "8"]
+    assert set_aside.recover_unknown_readings(spark, job.unknown_root, root, _catalog(spark), arrival).count() == 0
+    assert _rows(spark, root) == sorted(EXPECTED)
+    assert [r.tagno for r in set_aside.unknown_readings(spark, job.unknown_root).collect()] == ["9"]
+    spark.catalog.refreshTable(table)
+    rows = spark.table(table).orderBy("datetimeval").collect()
+    assert [(r.P_one, r.P_two) for r in rows] == [(5.0, None), (5.5, None)]
+    publish_once(spark.createDataFrame(rows, spark.table(table).schema), table)
+    assert spark.table(table).count() == 2
+
+
+def test_a_recovery_cut_short_is_finished_once(spark):
+    landing, root, ckpt = (run_dir(spark, n) for n in ("landing", "archive", "ckpt"))
+    _land(landing, sorted(DROPS))
+    job = FeatureJob(_catalog(spark).limit(0), _windows(spark), [], root)
+    run_available(job, drop_stream(spark, landing), ckpt)
+    recover = lambda: set_aside.recover_unknown_readings(spark, job.unknown_root, root, _catalog(spark), "2026-03-09 00:00:00")
+    recover()
+    # As if the recovery had stopped between archiving and its mark (a folder that this test made).
+    done = f"{job.unknown_root.removeprefix('file:')}/done/0/_SUCCESS"
+    os.rename(done, f"{done}.unfinished")
+    assert recover().count() == 0
+    assert _rows(spark, root) == sorted(EXPECTED)
+
+
+def test_malformed_records_stay_when_files_go_and_none_is_left(spark):
+    landing, root, ckpt = (run_dir(spark, n) for n in ("landing", "archive", "ckpt"))
+    _land(landing, sorted(DROPS))
+    local = landing.removeprefix("file:")
+    with open(f"{local}/a/0005.xml", "w", encoding="utf-8") as file:  # cut off, made up for the test
+        file.write('<readings><tag tagno="1"><tagdata timestamp="03/08/2026 20:05:00"><value>9')
+    job = FeatureJob(_catalog(spark), _windows(spark), [], root)
+    run_and_clean(job, lambda: drop_stream(spark, landing, clean_source="delete"), landing, ckpt)
+    assert [r.record for r in spark.read.parquet(job.quarantine_root).collect()] == ['<tag tagno="1"><tagdata timestamp="03/08/2026 20:05:00"><value>9']
+    assert not [f for _, _, names in os.walk(local) for f in names if f.endswith(".xml")]
+    assert _rows(spark, root) == sorted(EXPECTED)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import xml.etree.ElementTree as ET
 
-RECORD = re.compile(r"<tag(?=[\s/>])(?:[^>]*?/>|.*?</tag>)", re.S)
+RECORD = re.compile(r"<tag(?=[\s/>])(?:[^>]*?/>|.*?</tag>|.*)", re.S)
 
 
 def records(body: str | None):
