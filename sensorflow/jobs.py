@@ -186,6 +186,11 @@ def hourly_tag_averages(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_tag_averages(_tables(spark, folder).archive)
 
 
+def clean_tag_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive as a typed history with one value per tag and sample time."""
+    return reports.clean_tag_series(_tables(spark, folder).archive)
+
+
 def late_and_future_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Samples filed under a later hour than measured, or dated after arrival."""
     return reports.late_and_future_readings(_tables(spark, folder).archive)
@@ -266,6 +271,16 @@ def pivot_tag_averages(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_A
     return _stages(spark, folder, as_of).pivot
 
 
+def pad_missing_columns(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """A feature row of the tags that reported, completed with a column for every monitored tag."""
+    t = _tables(spark, folder)
+    monitored = _monitored(t)
+    values = _stages(spark, folder, as_of).feature_values
+    reported = [r.feature_name for r in values.select("feature_name").collect()]
+    row = values.groupBy(instant_lit(as_of).alias("datetimeval")).pivot("feature_name", reported or [""]).agg(F.first("value"))
+    return features.pad_missing_columns(row.select("datetimeval", *[f"`{c}`" for c in reported]), features.feature_columns(monitored))
+
+
 def count_tags_in_period(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """How many window means make up the feature row."""
     return _stages(spark, folder, as_of).count_in_period
@@ -363,6 +378,12 @@ def xml_corrupt_records(spark: SparkSession, folder: str, quarantine_path: str |
     return spark.read.schema(bad.schema).parquet(path).select("file_path", "modified_at").distinct()
 
 
+def drop_deletion_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """For each drop, what became of its samples and whether it can be deleted without losing any."""
+    t = _tables(spark, folder)
+    return reports.drop_deletion_audit(t.xml_drops, xml_drops.parsed_records(t.xml_drops), catalog.tag_catalog_scan(t.catalog))
+
+
 def distinct_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each non-empty drop, once."""
     return xml_drops.distinct_source_files(_tables(spark, folder).xml_drops)

@@ -84,12 +84,12 @@ def feature_row(means: DataFrame, monitored: Sequence[tuple[int, str]], keys: Se
 
 
 def pad_missing_columns(df: DataFrame, columns: Sequence[str], data_type: str = "double") -> DataFrame:
-    """Add each expected column the frame lacks as a typed NULL, in one projection.
+    """Complete ``df`` with a typed NULL for each expected column that it lacks, in one projection.
 
-    The feature row itself never needs this (its columns come from the
-    allow-list), but frames built elsewhere, such as a pivot without explicit
-    values, can be brought to the feature table's columns this way.
+    Its other columns come first, then the expected ones in the order of ``columns``,
+    whichever were missing.  Frames built elsewhere, such as a pivot over the tags that
+    reported, then fit the feature table.
     """
     present = set(df.columns)
-    missing = [F.lit(None).cast(data_type).alias(c) for c in columns if c not in present]
-    return df.select("*", *missing) if missing else df
+    expected = [F.col(f"`{c}`") if c in present else F.lit(None).cast(data_type).alias(c) for c in columns]
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in set(columns)], *expected)

@@ -15,6 +15,7 @@ from sensorflow.functions.names import NameCollisionError, clean_name
 from sensorflow.functions.timeparse import arrival_time, hour_start, sample_epoch, sample_time
 from sensorflow.functions.values import value_double
 from sensorflow.operators.dedupe import SAMPLE_KEYS
+from sensorflow.operators.enrich import tagno_key
 from sensorflow.sources.tables import ARCHIVE_DATA_COLUMNS
 
 
@@ -184,3 +185,36 @@ def archive_hour_counts(archive: DataFrame) -> DataFrame:
     """Rows per arrival hour (hour_start, rows)."""
     return archive.groupBy("year", "month", "day", "hour").agg(F.count(F.lit(1)).alias("rows")).select(
         hour_start().alias("hour_start"), "rows")
+
+
+def clean_tag_series(archive: DataFrame) -> DataFrame:
+    """The archive as a typed history: one value per tag and sample time, the latest delivery winning.
+
+    Of different numbers in one delivery the greatest counts, NaN being greater than any
+    other.  ``versions`` is how many different numbers were delivered.  Rows without a
+    sample time or a number are left out.
+    """
+    typed = archive.select("tagname", sample_time("timestamp1").alias("sample_time"), value_double("value").alias("value"), "processed_timestamp")
+    by_value = typed.filter(F.col("sample_time").isNotNull() & F.col("value").isNotNull()).groupBy("tagname", "sample_time", "value").agg(
+        F.max("processed_timestamp").alias("arrival"))
+    latest = by_value.groupBy("tagname", "sample_time").agg(F.max(F.struct("arrival", "value")).alias("last"), F.count(F.lit(1)).alias("versions"))
+    return latest.select("tagname", "sample_time", "last.value", F.col("last.arrival").alias("last_arrival"), "versions")
+
+
+def drop_deletion_audit(drops: DataFrame, records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each drop, what became of its samples and whether the archive holds them all.
+
+    ``records`` are the drops' parsed records and ``catalog`` the ``tag_catalog_scan``
+    frame; a sample whose id has two names is archived twice.
+    """
+    names = catalog.groupBy(F.col("tagno").alias("_id")).agg(F.count(F.lit(1)).alias("_names"))
+    samples = F.when(F.col("well_formed"), F.size("tagdata")).otherwise(0).cast("bigint")
+    read = records.select("file_path", tagno_key("tagno").alias("_id"), samples.alias("samples"), (~F.col("well_formed")).alias("malformed")).join(names, "_id", "left")
+    known = F.coalesce("_names", F.lit(0))
+    counted = read.select(
+        "file_path", "samples", F.when(known == 0, F.col("samples")).otherwise(0).alias("unknown_samples"), (F.col("samples") * known).alias("archived_rows"), "malformed")
+    none = F.lit(0).cast("bigint")
+    every = drops.select("file_path", none.alias("samples"), none.alias("unknown_samples"), none.alias("archived_rows"), F.lit(False).alias("malformed"))
+    totals = counted.unionByName(every).groupBy("file_path").agg(
+        *[F.sum(c).alias(c) for c in ("samples", "unknown_samples", "archived_rows")], F.max("malformed").alias("malformed"))
+    return totals.withColumn("complete", ~F.col("malformed") & (F.col("unknown_samples") == 0))
