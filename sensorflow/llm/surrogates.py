@@ -1,7 +1,8 @@
 """Replacing personal data with surrogates of the same kind.
 
 E-mail and network addresses, phone, card, account and social security numbers, access keys and
-names after a form of address are found by one pattern. Each distinct entity gets a surrogate that
+names after a form of address are found by one pattern; the words of such a name are then found
+everywhere else in the same text. Each distinct entity gets a surrogate that
 a keyed hash derives: the same format, and for names the same gender and script. Surrogates that
 collide with each other or with a real entity are drawn again, so different entities stay
 different, and every mention of one entity gets the same surrogate.
@@ -40,8 +41,12 @@ PATTERNS = {
 }
 #: Forms of address by the gender that they tell.
 TITLES = {"m": ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин"], "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"]}
-_NAME = r"(?=\p{Lu})(?<!\p{L})(?:" + "|".join(t for own in TITLES.values() for t in own) + r")\.? \p{Lu}[\p{L}'’]+(?:[ -]\p{Lu}[\p{L}'’]+){0,2}"
+#: A name's word with its inner apostrophes, but without an 's at its end.
+_WORD = r"\p{Lu}(?:\p{L}+(?:['’]\p{L}{2,})*|(?:['’]\p{L}{2,})+)"
+_NAME = r"(?=\p{Lu})(?<!\p{L})(?:" + "|".join(t for own in TITLES.values() for t in own) + rf")\.? {_WORD}(?:[ -]{_WORD}){{0,2}}"
 PATTERN = "|".join([*PATTERNS.values(), _NAME])
+_TITLED = "^(?:" + "|".join(t for own in TITLES.values() for t in own) + r")\.? "
+_CYRILLIC = "абвгдежзийклмнопрстуфхцчшщъыьэюя"
 
 #: Parts that surrogate names are put together from, by script.
 SYLLABLES = {
@@ -49,7 +54,7 @@ SYLLABLES = {
     "cyrillic": ["ба", "ве", "га", "да", "жа", "за", "ка", "ле", "ли", "ма", "ми", "но", "ра", "ро", "са", "та"],
 }
 ENDINGS = {
-    ("latin", "m", "given"): "n", ("latin", "f", "given"): "na", ("latin", "m", "family"): "sen", ("latin", "f", "family"): "sen",
+    ("latin", "m", "given"): "n", ("latin", "f", "given"): "na", ("latin", "m", "family"): "sen",
     ("cyrillic", "m", "given"): "н", ("cyrillic", "f", "given"): "на", ("cyrillic", "m", "family"): "ров", ("cyrillic", "f", "family"): "рова",
 }
 _MAX_ROUNDS = 200
@@ -59,6 +64,18 @@ def _matches(text: Column) -> Column:
     return F.coalesce(text.rlike(PATTERN), F.lit(False))
 
 
+def _names(text: Column) -> Column:
+    """The distinct words of the names that follow a form of address in ``text``."""
+    words = F.transform(F.regexp_extract_all(text, F.lit(_NAME), F.lit(0)), lambda n: F.split(F.regexp_replace(n, _TITLED, ""), "[ -]"))
+    return F.array_distinct(F.flatten(words))
+
+
+def _pattern(names: Column) -> Column:
+    """The pattern for one text: every kind of entity, and the words of the text's own names."""
+    own = F.concat(F.lit(PATTERN + r"|(?=\p{Lu})(?<![\p{L}\p{M}])(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{M}])"))
+    return F.when(F.size(names) > 0, own).otherwise(F.lit(PATTERN))
+
+
 def _kind(value: Column) -> Column:
     """The kind of a found entity; whatever no pattern matches in full is a name."""
     return F.coalesce(*[F.when(value.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()], F.lit("name"))
@@ -67,8 +84,9 @@ def _kind(value: Column) -> Column:
 def _parts(value: Column, kind: Column) -> Column:
     """``(kind, text)`` of what is replaced on its own: each word of a name, else the whole entity.
 
-    A name's kind also tells script, gender and whether it is a given or a family name; its title
-    has no kind and stays.
+    A name's kind also tells script, gender and whether it is a given or a family name, but Latin
+    family names are the same for everyone. The title has no kind and stays. A name without a title
+    is a later mention, of kind ``name``.
     """
     words = F.split(value, r"(?<=[ -])")
     female = value.rlike("^(?:" + "|".join(TITLES["f"]) + r")\.? ")
@@ -76,10 +94,10 @@ def _parts(value: Column, kind: Column) -> Column:
     def word(text: Column, i: Column) -> Column:
         script = F.when(text.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin")
         role = F.when(i == F.size(words) - 1, "family").otherwise("given")
-        own = F.concat_ws("/", F.lit("name"), script, F.when(female, "f").otherwise("m"), role)
+        own = F.concat_ws("/", F.lit("name"), script, F.when(female & ~((script == "latin") & (role == "family")), "f").otherwise("m"), role)
         return F.struct(F.when(i > 0, own).alias("kind"), text.alias("text"))
 
-    return F.when(kind == "name", F.transform(words, word)).otherwise(F.array(F.struct(kind.alias("kind"), value.alias("text"))))
+    return F.when((kind == "name") & value.rlike(_TITLED), F.transform(words, word)).otherwise(F.array(F.struct(kind.alias("kind"), value.alias("text"))))
 
 
 def _plain(kind: Column, text: Column) -> Column:
@@ -104,7 +122,8 @@ def _surrogate(kind: Column, plain: Column, attempt: Column, key: str) -> Column
 
     def same_class(keep: int = 0):
         def one(c: Column, i: Column) -> Column:
-            other = F.when(c.rlike(r"\p{N}"), F.pmod(number(i), F.lit(10)).cast("string")).when(c.rlike(r"[\p{L}\p{M}]"), F.char(F.pmod(number(i), F.lit(26)) + 97)).otherwise(c)
+            cyrillic = F.substring(F.lit(_CYRILLIC), F.pmod(number(i), F.lit(32)) + F.lit(1), F.lit(1))
+            other = F.when(c.rlike(r"\p{N}"), F.pmod(number(i), F.lit(10)).cast("string")).when(c.rlike(r"\p{IsCyrillic}"), cyrillic).when(c.rlike(r"[\p{L}\p{M}]"), F.char(F.pmod(number(i), F.lit(26)) + 97)).otherwise(c)
             return F.when(i < keep, c).otherwise(other)
         return one
 
@@ -168,17 +187,20 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     empty text stays as it is, and repeated rows are changed alike.
     """
     text = F.col("text").cast("string")
-    # Texts with personal data are few; only they are written, joined and put together again.
-    found = written(docs.where(_matches(text)).select(F.struct("*").alias("doc")), "personal")
-    found = found.withColumn("row", F.monotonically_increasing_id())
-    mentions = found.select("row", F.posexplode(F.regexp_extract_all("doc.text", F.lit(PATTERN), F.lit(0))).alias("place", "value"))
+    # Texts with personal data are few; only they are written, joined and put together again. Their
+    # row numbers are written with them: numbers drawn at each reading depend on how files are split.
+    found = written(docs.where(_matches(text)).select(F.monotonically_increasing_id().alias("row"), _names(text).alias("names"), F.struct("*").alias("doc")), "personal")
+    mentions = found.select("row", F.posexplode(F.regexp_extract_all("doc.text", _pattern(F.col("names")), F.lit(0))).alias("place", "value"))
     parts = mentions.select("row", "place", F.posexplode(_parts(F.col("value"), _kind(F.col("value")))).alias("part", "own"))
     parts = written(parts.select("row", "place", "part", "own.kind", "own.text", _plain(F.col("own.kind"), F.col("own.text")).alias("plain")), "mentions")
+    titled = parts.where(F.col("kind").startswith("name/")).groupBy("row", "plain").agg(F.min("kind").alias("full"))
+    parts = parts.where("kind is distinct from 'name'").unionByName(
+        parts.where("kind = 'name'").join(titled, ["row", "plain"]).withColumn("kind", F.col("full")).drop("full"))
     surrogates = assign_surrogates(parts.where("kind is not null").select("kind", "plain").distinct(), key)
     replaced = parts.join(surrogates, ["kind", "plain"], "left").select(
         "row", F.struct("place", "part", _laid_out(F.col("kind"), F.col("text"), F.col("surrogate")).alias("text")).alias("part"))
     by_row = replaced.groupBy("row").agg(F.array_sort(F.collect_list("part")).alias("parts"))
-    between = F.split("doc.text", PATTERN, -1)
+    between = F.split("doc.text", _pattern(F.col("names")), -1)
     joined = F.transform(between, lambda s, i: F.concat(s, F.array_join(F.transform(F.filter("parts", lambda p: p["place"] == i), lambda p: p["text"]), "")))
     changed = found.join(by_row, "row").select(
         *[F.array_join(joined, "").alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])

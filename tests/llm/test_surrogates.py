@@ -55,7 +55,7 @@ def test_addresses_in_any_script(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     got = [r.text for r in pseudonymize(docs, "k").orderBy("id").collect()]
     mail = r"[a-z.]+@mail\d+\.example\.org"
-    for form, text in zip([rf"an {mail}\.", rf"{mail}, {mail}", rf"写信给{mail}谢谢", mail, mail], got):
+    for form, text in zip([rf"an {mail}\.", rf"{mail}, [а-я]{{4}}@mail\d+\.example\.org", rf"写信给{mail}谢谢", mail, mail], got):
         assert re.fullmatch(form, text), text
 
 
@@ -77,3 +77,35 @@ def test_collisions_are_drawn_again(spark):
 
 def test_another_key_gives_other_surrogates(spark):
     assert changed(spark, "10.20.30.40", key="a") != changed(spark, "10.20.30.40", key="b")
+
+
+def test_later_mentions_follow_their_name(spark):
+    # Names made up for the test.
+    text, other = changed(spark, "Mr. John Smith came. John Smith left, and Smith's son rang Smithson. Mrs. Smith-Roe knew Smith.", "Smith and John stay.")
+    form = r"Mr\. (\w+n) (\w+sen) came\. (\w+) (\w+) left, and (\w+)'s son rang Smithson\. Mrs\. (\w+)-(\w+sen) knew (\w+)\."
+    match = re.fullmatch(form, text)
+    assert match and "John" not in text and "Roe" not in text and "Smith " not in text, text
+    assert match[3] == match[1] and match[4] == match[5]
+    assert other == "Smith and John stay."
+    husband, wife = re.fullmatch(r"Mr\. (\w+)'s and Mrs\. (\w+)", changed(spark, "Mr. Smith's and Mrs. Smith")[0]).groups()
+    assert husband == wife != "Smith"
+
+
+def test_a_change_of_cores_between_two_readings(spark, tmp_path):
+    """Written files are split by the number of cores at each reading; rows must still find their own surrogates."""
+    key = "spark.sql.files.minPartitionNum"
+    docs = spark.range(3000).select(F.concat(F.lit("host 10.1."), F.floor(F.col("id") / 250), F.lit("."), F.col("id") % 250).alias("text"), "id")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        spark.conf.set(key, "1")
+        rows = pseudonymize(docs, "k")
+        expected = sorted(map(tuple, rows.collect()))
+        spark.conf.set(key, "13")
+        assert sorted(map(tuple, pseudonymize(docs, "k").collect())) == expected
+        rows = pseudonymize(docs, "k")
+        spark.conf.set(key, "3")
+        assert sorted(map(tuple, rows.collect())) == expected
+    finally:
+        spark.conf.unset(key)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(expected) == 3000
