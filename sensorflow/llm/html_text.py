@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,9 +27,10 @@ TRAINING_PAGES = 1000
 TREES, TREE_DEPTH = 8, 4
 WORD_FEATURES = 24
 
+#: A tag ends at its ``>``, or else before the next tag or with the page, so nothing is scanned twice.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
+    r"|<(/?)([a-z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|(?=<)|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 _WORD_ATTRIBUTES = re.compile(r"""\b(?:class|id|role|itemprop|hidden|aria-label)\b\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _WORD = re.compile(r"[a-z]+")
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -55,6 +57,7 @@ def parse(page: str | None) -> list[Block]:
     """Block elements of a page in order, each with the runs of text that stand directly in it."""
     blocks = [Block("html", -1, 0, frozenset())]
     open_blocks = [0]
+    open_tags: Counter[str] = Counter()
     in_link = False
     order = 0
     pending: list[str] = []
@@ -87,20 +90,22 @@ def parse(page: str | None) -> list[Block]:
         end_run()
         in_link = False
         if token[2]:
-            for place in range(len(open_blocks) - 1, 0, -1):
-                if blocks[open_blocks[place]].tag == tag:
-                    del open_blocks[place:]
+            while open_tags[tag]:
+                last = blocks[open_blocks.pop()].tag
+                open_tags[last] -= 1
+                if last == tag:
                     break
             continue
         closes = _ENDS.get(tag, {"p"} | (_HEADINGS if tag in _HEADINGS else set()))
         while len(open_blocks) > 1 and blocks[open_blocks[-1]].tag in closes:
-            open_blocks.pop()
+            open_tags[blocks[open_blocks.pop()].tag] -= 1
         if tag in _VOID or tag in ("html", "head"):
             continue
         attributes = " ".join((m[0] if m[1] is None else m[1]) for m in _WORD_ATTRIBUTES.finditer(token[4] or ""))
         words = frozenset([tag, *_WORD.findall(attributes.lower())])
         blocks.append(Block(tag, open_blocks[-1], len(open_blocks), words))
         open_blocks.append(len(blocks) - 1)
+        open_tags[tag] += 1
     pending.append(page[position:])
     end_run()
     return blocks
@@ -189,7 +194,10 @@ def train(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> BoostedTree
                         labels.append(label)
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.float64())], names=["features", "label"])
 
-    sample = pages.select(F.col("html").cast("string").alias("html")).where("html is not null").orderBy(F.xxhash64("html"), "html").limit(training_pages)
+    # Only hashes are sorted; the pages themselves are read again for the few that are chosen.
+    whole = pages.select(F.col("html").cast("string").alias("html")).where("html is not null").withColumn("hash", F.sha2("html", 256))
+    chosen = whole.select("hash").distinct().orderBy("hash").limit(training_pages)
+    sample = whole.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"]).select("html")
     rows = sample.mapInArrow(examples, "features array<double>, label double").coalesce(2).persist()
     try:
         if rows.select("label").distinct().count() < 2:

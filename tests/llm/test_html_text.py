@@ -2,10 +2,12 @@
 
 import html
 import re
+import time
 
 import numpy as np
+import pytest
 
-from sensorflow.llm.html_text import BoostedTrees, choose, extract_text, parse
+from sensorflow.llm.html_text import BoostedTrees, choose, extract_text, parse, train
 from sensorflow.llm.jobs import page_texts
 
 
@@ -35,3 +37,23 @@ def test_nothing_is_kept_below_a_dropped_block():
     blocks = parse("<div>menu menu<p>good</p></div><div>x<p>long enough text</p></div>")
     keep = choose(blocks, np.array([0.0, -1, 1, -1, 1]))
     assert keep.tolist() == [True, False, False, True, True]
+
+
+@pytest.mark.parametrize("piece", ["<p ", "<p '", '<x" "', "<!", "</", "</b x", "<div></p></li>", "<div></span></table>", "<p a=\"'", "<a<a"])
+def test_broken_markup_takes_linear_time(piece):
+    began = time.process_time()
+    parse(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 20
+
+
+def test_text_around_broken_tags_stays():
+    texts = lambda page: [t for _, t in sorted(p for b in parse(page) for p in b.pieces)]
+    assert texts("<p>one</p><div class='x' <p>two</p></nothing>three") == ["one", "two", "three"]
+    assert texts('<div title="a<b>c">x</div>') == ["x"]
+
+
+def test_repeated_pages_and_empty_tables(spark):
+    pages = spark.createDataFrame([("<p>a</p>",)] * 3, "html string")
+    model = train(pages)
+    assert [r.text for r in extract_text(pages, model).collect()] == ["a"] * 3
+    assert extract_text(pages.limit(0), train(pages.limit(0))).collect() == []
