@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sensorflow.config import DEFAULT, STRICT, FeatureConfig
 from sensorflow.operators import dedupe as dedupe_ops
-from sensorflow.operators import enrich, features, keywords, reports
+from sensorflow.operators import enrich, features, keywords, reports, series
 from sensorflow.plans import ingest, replay, stages, sweep
 from sensorflow.plans import snapshot as snapshot_plan
 from sensorflow.session import run_dir, use_utc
@@ -37,6 +37,8 @@ BACKFILL_MINUTES = 1200
 # Every minute of the archived week (first instant and count).
 WEEK_START = "2026-03-02 00:00:00"
 WEEK_MINUTES = 9841
+# Whole hours of the archived week that are averaged by holding time.
+WEEK_HOURS = 164
 # Batch time and largest file age of the age-filtered pickup.
 PICKUP_TIME = "2026-03-09 00:00:00"
 PICKUP_MAX_AGE_SECONDS = 3600
@@ -191,6 +193,16 @@ def clean_tag_series(spark: SparkSession, folder: str) -> DataFrame:
     return reports.clean_tag_series(_tables(spark, folder).archive)
 
 
+def stuck_value_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a tag kept reporting exactly the same value, as frozen instruments do."""
+    return series.stuck_value_runs(clean_tag_series(spark, folder))
+
+
+def time_weighted_hourly_averages(spark: SparkSession, folder: str, start: str = WEEK_START, hours: int = WEEK_HOURS) -> DataFrame:
+    """Each tag's hourly mean, every value weighted by how long it held."""
+    return series.time_weighted_hours(clean_tag_series(spark, folder), floor_seconds(start), hours)
+
+
 def late_and_future_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Samples filed under a later hour than measured, or dated after arrival."""
     return reports.late_and_future_readings(_tables(spark, folder).archive)
