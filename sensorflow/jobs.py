@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from sensorflow.config import DEFAULT, STRICT, FeatureConfig
 from sensorflow.operators import dedupe as dedupe_ops
 from sensorflow.operators import enrich, features, keywords, reports, series
-from sensorflow.plans import ingest, replay, stages, sweep
+from sensorflow.plans import ingest, replay, stages, sweep, withdrawal
 from sensorflow.plans import snapshot as snapshot_plan
 from sensorflow.session import run_dir, use_utc
 from sensorflow.sinks import archive as archive_sink
@@ -39,6 +39,10 @@ WEEK_START = "2026-03-02 00:00:00"
 WEEK_MINUTES = 9841
 # Whole hours of the archived week that are averaged by holding time.
 WEEK_HOURS = 164
+# Arrival times of a delivery found to be faulty, and the minutes checked for values it touched.
+FAULTY_FROM = "2026-03-08 12:00:00"
+FAULTY_UNTIL = "2026-03-08 13:10:00"
+FAULTY_MINUTES = 481
 # Batch time and largest file age of the age-filtered pickup.
 PICKUP_TIME = "2026-03-09 00:00:00"
 PICKUP_MAX_AGE_SECONDS = 3600
@@ -347,6 +351,29 @@ def tag_window_coverage(spark: SparkSession, folder: str, start: str = WEEK_STAR
         sweep.grid_instant(t0).alias("as_of"), "position", "tagname", "samples_1", "samples_5", "samples_10", "samples_240")
 
 
+def withdraw_faulty_batches(spark: SparkSession, folder: str, first: str = FAULTY_FROM, until: str = FAULTY_UNTIL,
+                            minutes: int = FAULTY_MINUTES, table_path: str | None = None) -> DataFrame:
+    """Take a faulty delivery out of the archive and correct the feature table; returns every value that lost samples.
+
+    The withdrawn rows are kept apart. The feature table at ``table_path`` (default: a new one) gets
+    the rows of the checked minutes as they were published, then the corrected ones in their place.
+    """
+    t = _tables(spark, folder)
+    monitored = _monitored(t)
+    t0 = floor_seconds(first)
+    withdrawn = withdrawal.withdraw(t.archive, run_dir(spark, "withdrawn"), first, until)
+    path = run_dir(spark, "means")
+    withdrawal.means_before_and_after(
+        t.archive, withdrawal.without_withdrawn(t.archive, withdrawn), t.windows, monitored, t0, minutes).write.parquet(path)
+    means = spark.read.parquet(path)
+    touched = withdrawal.touched_values(means, monitored)
+    before = means.filter("not after")
+    table = table_path or run_dir(spark, "feature_table")
+    feature_table.merge_by_key(withdrawal.feature_rows(before, before, monitored, t0), table)
+    feature_table.merge_by_key(withdrawal.feature_rows(means.filter("after"), touched, monitored, t0), table)
+    return touched.select(sweep.grid_instant(t0).alias("as_of"), "position", "tagname", "old_value", "new_value", "old_samples", "new_samples")
+
+
 # ---------------------------------------------------------------- XML drops
 
 def xml_tag_records(spark: SparkSession, folder: str) -> DataFrame:
