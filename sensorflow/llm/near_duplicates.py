@@ -311,10 +311,16 @@ def _on_shelves(members: DataFrame, content: DataFrame, room: Column, search, sc
 
 def _links_between_classes(sets: DataFrame, postings: DataFrame, roots: DataFrame, docs: DataFrame, block_shingles: int) -> DataFrame:
     """Links that are still missing between sets of different classes in one block."""
-    members = written(postings.select("shingle", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")), "members")
-    mixed = members.groupBy("shingle").agg(F.min("root").alias("block"), F.max("root").alias("last")).where("block != last").select("shingle", "block")
+    root_of = lambda name: roots.select(F.col("set").alias(name), F.col("root").alias(f"root_{name}"))
+    # A block is mixed if some set of it is not in its leader's class. Only mixed blocks are written again.
+    pairs = postings.where("set != leader").select("set", "leader").distinct().join(root_of("set"), "set", "left").join(root_of("leader"), "leader", "left")
+    apart = pairs.where(F.coalesce("root_set", "set") != F.coalesce("root_leader", "leader")).select("set", "leader")
+    mixed = postings.join(apart, ["set", "leader"], "left_semi").select("shingle").distinct()
+    members = postings.select("shingle", "set").join(mixed, "shingle", "left_semi").join(roots, "set", "left")
+    members = written(members.withColumn("root", F.coalesce("root", "set")), "members")
+    blocks = members.groupBy("shingle").agg(F.min("root").alias("block"))
     # Near copies share many shingles: blocks with the same first class are searched as one.
-    joined = written(members.join(mixed, "shingle").select("block", "set", "root").distinct(), "mixed-blocks")
+    joined = written(members.join(blocks, "shingle").select("block", "set", "root").distinct(), "mixed-blocks")
     columns = "block bigint, set bigint, root bigint, doc_id bigint, n_shingles bigint"
     counted = sets.select("set", "doc_id", "n_shingles", "counts")
     near = _on_shelves(joined, counted, F.lit(GROUPS), members_with_partners, columns, block_shingles)
@@ -339,7 +345,9 @@ def duplicate_classes(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) ->
     one_each = lambda *columns: filled.groupBy("set").agg(F.min(F.struct(*columns)).alias("own")).select("set", "own.*")
     sets = written(one_each("doc_id", "n_shingles", "counts"), "sets")
     block = Window.partitionBy("shingle")
-    postings = one_each("support", "first").select(F.explode("first").alias("shingle"), "support", "set").select(
+    # The support, a mean of logarithms, is kept to three decimals in two bytes: there is a posting for every fifth shingle.
+    support = F.round(F.col("support") * 1000).cast("smallint").alias("support")
+    postings = one_each("support", "first").select(F.explode("first").alias("shingle"), support, "set").select(
         "shingle", "set", F.count("*").over(block).alias("n"), F.max(F.struct("support", "set")).over(block)["set"].alias("leader"))
     postings = written(postings.where("n > 1").drop("n"), "postings")
     links = written(_links_to_leaders(sets, postings, docs), "links")
