@@ -61,7 +61,14 @@ _MAX_ROUNDS = 200
 
 
 def _matches(text: Column) -> Column:
-    return F.coalesce(text.rlike(PATTERN), F.lit(False))
+    """Whether ``PATTERN`` matches somewhere in ``text``.
+
+    The kinds are looked for one by one, which takes far less time than all at every place, and only
+    in texts with a character that they can't do without.
+    """
+    numbers = reduce(Column.__or__, [text.rlike(PATTERNS[kind]) for kind in ("account", "address", "card", "phone", "social")])
+    found = (text.contains("@") & text.rlike(PATTERNS["email"])) | (text.rlike("[0-9]") & numbers) | text.rlike(PATTERNS["secret"]) | text.rlike(_NAME)
+    return F.coalesce(found, F.lit(False))
 
 
 def _names(text: Column) -> Column:

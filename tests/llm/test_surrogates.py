@@ -1,10 +1,11 @@
 """Surrogates keep format, gender and script, tell entities apart and follow every mention."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
-from sensorflow.llm.surrogates import _luhn, assign_surrogates, pseudonymize
+from sensorflow.llm.surrogates import PATTERN, _luhn, _matches, assign_surrogates, pseudonymize
 
 # Personal data made up for the test.
 TEXT = ("Mr. John Smith (j.smith+1@corp.example.com) met Mrs. Smith and Frau Anna Maria Weber. Call +1 (017) 555-7713 or +10175557713, "
@@ -109,3 +110,20 @@ def test_a_change_of_cores_between_two_readings(spark, tmp_path):
         spark.conf.unset(key)
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert len(expected) == 3000
+
+
+def test_texts_without_personal_data_are_ruled_out_fast(spark):
+    docs = spark.range(0, 400, 1, 8).select(F.repeat(F.concat(F.lit("plain words that name nobody "), F.char(97 + F.col("id") % 26)), 1500).alias("text")).cache()
+    docs.count()
+
+    def seconds(found):
+        start = time.perf_counter()
+        assert docs.where(found).count() == 0
+        return time.perf_counter() - start
+
+    # Each kind on its own is found where the whole pattern finds it.
+    parts = spark.createDataFrame([(p,) for p in re.split(r"(?<=[,;.)]) ", TEXT)] + [(None,), ("",), ("F" * 32,)], "text string")
+    assert parts.where(_matches(F.col("text")) != F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))).count() == 0
+    whole, own = (min(seconds(found) for _ in range(3)) for found in (F.col("text").rlike(PATTERN), _matches(F.col("text"))))
+    docs.unpersist()
+    assert own < 0.6 * whole
