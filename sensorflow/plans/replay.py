@@ -3,8 +3,8 @@
 Every instant in one arrival hour ``H`` reads the same lookback hours, and a
 sample seen through an earlier hour is visible at every instant of ``H``; only
 copies arriving within ``H`` itself and the window bounds depend on the exact
-instant.  So the archive is joined to (request hour, lookback hour) pairs, which
-copies a row at most five times whatever the number of requests, and each
+instant.  So the distinct samples are joined to (request hour, lookback hour) pairs,
+which copies one at most five times whatever the number of requests, and each
 sample gets one visibility interval per request hour:
 
 * from its first arrival in ``H`` (or the start of ``H`` when an earlier hour
@@ -21,13 +21,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.config import FeatureConfig
 from sensorflow.functions.timeparse import arrival_time, hour_start, sample_epoch
 from sensorflow.functions.values import value_double
-from sensorflow.operators.dedupe import SAMPLE_KEYS
+from sensorflow.operators.dedupe import SAMPLE_KEYS, dealt_by_sample
 from sensorflow.operators.enrich import allowlist_filter
 from sensorflow.operators.features import feature_row
 from sensorflow.operators.joins import BROADCAST_ROWS
@@ -104,30 +104,36 @@ def replay_means(archive: DataFrame, windows: DataFrame, monitored: Sequence[tup
         lo = datetime.fromtimestamp(span["lo"] / 1e6, tz=timezone.utc) - timedelta(hours=cfg.lookback_hours)
         scoped = hour_range(archive, lo, datetime.fromtimestamp(span["hi"] / 1e6, tz=timezone.utc))
 
-    pairs = _hour_pairs(scoped, hours, cfg)
+    # With the first archive hour that each request hour reads.
+    pairs = _hour_pairs(scoped, hours, cfg).select("_H", F.unix_micros(hour_start()).alias("_filed"))
+    pairs = pairs.withColumn("_first_read", F.min("_filed").over(Window.partitionBy("_H")))
     if n_hours * (cfg.lookback_hours + 1) <= BROADCAST_ROWS:
         pairs = F.broadcast(pairs)
     supported = window_class_filter(allowlist_filter(windows, names).select("tagname", "windowsec"), cfg).distinct()
     copies = (
         allowlist_filter(scoped, names)
-        .select(*SAMPLE_KEYS, *PARTITION_COLUMNS, "processed_timestamp",
+        .select(*SAMPLE_KEYS, F.unix_micros(hour_start()).alias("_filed"), F.unix_micros(arrival_time("processed_timestamp")).alias("_p"),
                 value_double("value").alias("_v"), sample_epoch("timestamp1").alias("_st"))
         .filter(F.col("_v").isNotNull())
-        .join(pairs, list(PARTITION_COLUMNS), "inner")
+    )
+    per_hour = dealt_by_sample(copies).groupBy(*SAMPLE_KEYS, "_filed").agg(
+        F.min("_p").alias("_p"), F.first("_v").alias("_v"), F.first("_st").alias("_st"))
+    # Of a sample filed under several hours, a request hour takes the first copy that it reads.
+    before = F.lag("_filed").over(Window.partitionBy(*SAMPLE_KEYS).orderBy("_filed"))
+    samples = (
+        per_hour.withColumn("_filed_before", before)
+        .join(pairs, "_filed", "inner")
+        .filter(F.col("_filed_before").isNull() | (F.col("_filed_before") < F.col("_first_read")))
         .join(F.broadcast(supported), "tagname", "inner")
     )
     untimed = F.col("windowsec").isin(list(cfg.untimed_windows)) if cfg.untimed_windows else F.lit(False)
-    copies = copies.filter(untimed | F.col("_st").isNotNull())
+    samples = samples.filter(untimed | F.col("_st").isNotNull())
     h_us = F.unix_micros("_H")
     # A copy filed under an earlier hour is visible from the start of H; one filed
     # under H from its own arrival.
-    opens = F.when(F.unix_micros(hour_start()) < h_us, h_us).otherwise(
-        F.unix_micros(arrival_time("processed_timestamp")))
-    group = ["_H", "tagname", "windowsec", *SAMPLE_KEYS[1:]]
-    samples = copies.groupBy(*group).agg(
-        F.min(opens).alias("_open"), F.first("_v").alias("_v"), F.first("_st").alias("_st"))
+    opens = F.when(F.col("_filed") < h_us, h_us).otherwise(F.col("_p"))
     st_us = F.col("_st") * 1_000_000
-    lo = F.col("_open") if not cfg.strict else F.greatest(F.col("_open"), F.coalesce(st_us, F.col("_open")))
+    lo = opens if not cfg.strict else F.greatest(opens, F.coalesce(st_us, opens))
     # Timed windows: floor(T) - 60 W <= st  <=>  T < st + 60 W + 1 (seconds).
     hi = F.when(untimed, F.lit(None).cast("bigint")).otherwise(
         (F.col("_st") + F.col("windowsec") * 60 + 1) * 1_000_000)
