@@ -2,14 +2,14 @@
 
 import pytest
 
-from sensorflow.config import DEFAULT
+from sensorflow.config import DEFAULT, STRICT
 from sensorflow.plans.replay import distinct_instants, replay_means
 
 # Readings made up for the test.
 READINGS = [("A", "3/2/2026 10:00:01", str(i % 3), "100", "2026-03-02 10:01:00") for i in range(20)]
 
 
-@pytest.mark.parametrize("cfg", [DEFAULT])
+@pytest.mark.parametrize("cfg", [DEFAULT, STRICT])
 def test_a_replay_deals_samples_before_it_copies_them_to_request_hours(spark, cfg):
     archive = spark.createDataFrame(
         [(*r, 2026, 3, 2, 10) for r in READINGS],
