@@ -20,7 +20,7 @@ def steps_before_first_shuffle(df) -> list[str]:
 
 
 @pytest.mark.parametrize("report", [
-    reports.clean_tag_series, lambda a: stuck_value_runs(reports.clean_tag_series(a)), reports.avg_by_tag])
+    reports.clean_tag_series, lambda a: stuck_value_runs(reports.clean_tag_series(a)), reports.avg_by_tag, reports.hourly_tag_averages])
 def test_samples_are_dealt_before_they_are_grouped(spark, report):
     archive = spark.createDataFrame(READINGS, "tagname string, timestamp1 string, value string, confidence string, processed_timestamp string")
     assert not [step for step in steps_before_first_shuffle(report(archive)) if "Aggregate" in step]
