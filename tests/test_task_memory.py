@@ -5,6 +5,7 @@ import re
 import pytest
 
 from sensorflow.operators import reports
+from sensorflow.operators.dedupe import dedupe_readings
 from sensorflow.operators.series import stuck_value_runs
 
 # Readings made up for the test.
@@ -20,7 +21,7 @@ def steps_before_first_shuffle(df) -> list[str]:
 
 
 @pytest.mark.parametrize("report", [
-    reports.clean_tag_series, lambda a: stuck_value_runs(reports.clean_tag_series(a)), reports.avg_by_tag, reports.hourly_tag_averages])
+    reports.clean_tag_series, lambda a: stuck_value_runs(reports.clean_tag_series(a)), reports.avg_by_tag, reports.hourly_tag_averages, dedupe_readings])
 def test_samples_are_dealt_before_they_are_grouped(spark, report):
     archive = spark.createDataFrame(READINGS, "tagname string, timestamp1 string, value string, confidence string, processed_timestamp string")
     assert not [step for step in steps_before_first_shuffle(report(archive)) if "Aggregate" in step]
