@@ -32,9 +32,9 @@ GROUPS = 256
 FANOUT, NODE_PAIRS = 16, 64
 #: Shingles of the sets that one task compares at once; larger blocks are split into pairs of parts.
 BLOCK_SHINGLES = 4_000_000
-#: Shingles counted together, occurrences among them that make one frequent, and frequent shingles
-#: that are kept. They only shape the order: any order gives the same links.
-COUNTED_TOGETHER, FREQUENT, FREQUENT_KEPT = 2_000_000, 8, 1 << 17
+#: Shingles are counted by cell, the top bits of their hashes. A task adds up so many of them at a time,
+#: and its cells are added to other tasks' in pages. Counts only shape the order: any order gives the same links.
+CELLS, PAGE, COUNTED_TOGETHER = 1 << 20, 1 << 14, 2_000_000
 
 _WORDS = byte_class((0x00, 0x08), (0x0E, 0x1F), (0x21, 0xFF))
 
@@ -68,46 +68,55 @@ def _set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(mix(sums[0] + sizes.astype(np.uint64)) ^ sums[1]).view(np.int64)
 
 
-def _frequent(docs: DataFrame) -> pd.DataFrame:
-    """Shingles that many documents have, with their counts."""
+def _frequencies(docs: DataFrame) -> np.ndarray:
+    """How often the shingles of each cell occur, beyond what rare ones add up to.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-
-        def flush() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found[n >= FREQUENT].view(np.int64)), pa.array(n[n >= FREQUENT])], names=["shingle", "n"])
+    Rare shingles fill all cells about evenly. The least count that stands out grows with the square root of
+    the documents' number, so the sets that share a shingle of no known frequency stay few.
+    """
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, waiting, size = np.zeros(CELLS, np.int64), [], 0
         for batch in batches:
             for _, _, _, hashes in _shingles(batch.column(0)):
-                waiting.append(hashes)
+                waiting.append(_cell(hashes))
                 size += len(hashes)
                 if size >= COUNTED_TOGETHER:
-                    yield flush()
+                    cells += np.bincount(np.concatenate(waiting), minlength=CELLS)
                     waiting, size = [], 0
         if waiting:
-            yield flush()
+            cells += np.bincount(np.concatenate(waiting), minlength=CELLS)
+        pages = np.minimum(cells, np.iinfo(np.uint16).max).astype(np.uint16).reshape(-1, PAGE)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(pages)), pa.int32()), pa.array([p.tobytes() for p in pages], pa.binary())], names=["page", "counts"])
+
+    def add(pages: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(PAGE, np.int64)
+        for counts in pages["counts"]:
+            total += np.frombuffer(counts, np.uint16)
+        return pd.DataFrame({"page": pages["page"].iloc[:1], "counts": [total.tobytes()]})
+
+    schema = "page int, counts binary"
+    pages = docs.select("text").mapInArrow(count, schema).groupBy("page").applyInPandas(add, schema).toPandas().sort_values("page")
+    cells = np.frombuffer(b"".join(pages["counts"]), np.int64) if len(pages) else np.zeros(CELLS, np.int64)
+    usual = np.median(cells)
+    return np.maximum(cells - int(usual + 3 * np.sqrt(usual)), 0)
+
 
-    counts = docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_KEPT).toPandas()
+def _cell(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(65 - CELLS.bit_length())).astype(np.int64)
 
 
-def _signatures(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
+def _signatures(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
     """``doc_id``, ``n_shingles``, the id of its ``set``, the set's ``counts`` by group and its ``first`` shingles, one of which every similar set has among its own.
 
     ``support`` tells how frequent the shingles are: among near copies, the text that all were made from has the most.
     """
-    order = np.argsort(frequent["shingle"].to_numpy(np.int64).view(np.uint64))
-    shared = docs.sparkSession.sparkContext.broadcast((frequent["shingle"].to_numpy(np.int64).view(np.uint64)[order], frequent["n"].to_numpy(np.int64)[order]))
+    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = shared.value
         for batch in batches:
             for first_row, rows, row, hashes in _shingles(batch.column(1)):
-                count = np.zeros(len(hashes), np.int64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    count = np.where(known[at] == hashes, counts[at], 0)
+                count = shared.value[_cell(hashes)]
                 order = np.lexsort((hashes, count, row))
                 row, hashes = row[order], hashes[order]
                 new = np.ones(len(row), bool)
@@ -340,7 +349,7 @@ def duplicate_classes(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) ->
     columns are ignored. Rows without a ``doc_id`` stay too, but links through them may be missed.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signatures = written(_signatures(docs, _frequent(docs)), "signatures")
+    signatures = written(_signatures(docs, _frequencies(docs)), "signatures")
     filled = signatures.where("n_shingles > 0")
     one_each = lambda *columns: filled.groupBy("set").agg(F.min(F.struct(*columns)).alias("own")).select("set", "own.*")
     sets = written(one_each("doc_id", "n_shingles", "counts"), "sets")

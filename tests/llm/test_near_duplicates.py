@@ -106,3 +106,13 @@ def test_long_chains_are_one_component(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)]
     rows = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     assert rows == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_a_passage_that_few_documents_share_puts_them_in_no_common_block(spark):
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = [f"{passage} {' '.join(f'd{d}w{i}' for i in range(200))}" for d in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    signed = near_duplicates._signatures(docs, near_duplicates._frequencies(docs)).collect()
+    first = [shingle for row in signed for shingle in row["first"]]
+    assert len(signed) == 6 and len(first) > 200
+    assert len(set(first)) == len(first)
