@@ -5,7 +5,7 @@ import re
 import pytest
 
 from sensorflow.operators import reports
-from sensorflow.operators.dedupe import dedupe_readings
+from sensorflow.operators.dedupe import dealt_by_sample, dedupe_readings
 from sensorflow.operators.series import stuck_value_runs
 
 # Readings made up for the test.
@@ -26,3 +26,11 @@ def test_samples_are_dealt_before_they_are_grouped(spark, report):
     archive = spark.createDataFrame(READINGS, "tagname string, timestamp1 string, value string, confidence string, processed_timestamp string")
     assert not [step for step in steps_before_first_shuffle(report(archive)) if "Aggregate" in step]
     assert report(archive).count() <= 3
+
+
+@pytest.mark.parametrize("splits", [1, 20])
+def test_more_input_is_dealt_to_more_tasks(spark, splits):
+    rows = spark.range(0, 100, 1, splits).selectExpr("'A' as tagname", "cast(id as string) as timestamp1", "'1' as value", "'100' as confidence")
+    dealt = dealt_by_sample(rows)
+    assert dealt.rdd.getNumPartitions() >= 10 * splits
+    assert dealt.count() == 100
