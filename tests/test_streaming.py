@@ -157,3 +157,18 @@ def test_malformed_records_stay_when_files_go_and_none_is_left(spark):
     assert [r.record for r in spark.read.parquet(job.quarantine_root).collect()] == ['<tag tagno="1"><tagdata timestamp="03/08/2026 20:05:00"><value>9']
     assert not [f for _, _, names in os.walk(local) for f in names if f.endswith(".xml")]
     assert _rows(spark, root) == sorted(EXPECTED)
+
+
+def test_the_files_of_a_batch_are_listed_by_a_few_tasks_per_core(spark):
+    landing, root, ckpt = (run_dir(spark, n) for n in ("landing", "archive", "ckpt"))
+    local = landing.removeprefix("file:")
+    os.makedirs(local)
+    for i in range(60):
+        with open(f"{local}/{i:04d}.xml", "w", encoding="utf-8") as file:
+            file.write(DROPS["a/0001.xml"])
+    query = FeatureJob(_catalog(spark), _windows(spark), [], root).start(drop_stream(spark, landing), ckpt, {"availableNow": True})
+    assert query.awaitTermination(120)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    tasks = [s.numTasks for s in stages if s is not None]
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
