@@ -106,14 +106,16 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(65 - CELLS.bit_length())).astype(np.int64)
 
 
-def _signatures(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
+def _signatures(docs: DataFrame, frequencies: np.ndarray, once: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles``, the id of its ``set``, the set's ``counts`` by group and its ``first`` shingles, one of which every similar set has among its own.
 
     ``support`` tells how frequent the shingles are: among near copies, the text that all were made from has the most.
+    With ``once``, a task leaves out the sets that it has met before.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
         for batch in batches:
             for first_row, rows, row, hashes in _shingles(batch.column(1)):
                 count = shared.value[_cell(hashes)]
@@ -135,9 +137,14 @@ def _signatures(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 # With few shingles to a group, a byte holds any count.
                 packed = np.bincount(at[row] + group, minlength=at[-1]).astype(np.uint8)
                 counts_by_group = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(packed)])
-                yield pa.RecordBatch.from_arrays(
+                signed = pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first_row, rows), pa.array(size, pa.int64()), pa.array(sets), pa.array(support), lists, counts_by_group],
                     names=["doc_id", "n_shingles", "set", "support", "first", "counts"])
+                if once:
+                    own, at = np.unique(sets, return_index=True)
+                    signed = signed.take(pa.array(np.sort(at[[s not in met for s in own.tolist()]])))
+                    met.update(own.tolist())
+                yield signed
 
     return docs.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set bigint, support double, first array<bigint>, counts binary")
 
@@ -146,10 +153,42 @@ def _groups(size: np.ndarray) -> np.ndarray:
     """Groups in which a set is counted: 256, and more for a long one, so that they hold 8 shingles each at most."""
     groups = np.full(len(size), GROUPS)
     while (crowded := size >= 8 * groups).any():
-        groups[crowded] *= FANOUT
+        groups[crowded] *= 4
     return groups
 
 
+def _postings(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """``shingle``, ``set``, the ``leader`` of the shingle's block and whether their sizes are ``near`` enough to be similar.
+
+    The first shingle that two similar sets share, at places i and j, leaves them n - i and m - j shingles to
+    have in common at most. Sets for which a block has no partner by that measure are left out of it.
+    """
+    signed = _signatures(docs, frequencies, once=True).where("n_shingles > 0")
+    placed = signed.select("set", "n_shingles", "support", F.posexplode("first").alias("place", "shingle"))
+    # There is a posting for every fifth shingle, so it has to be short: 40 bits of the shingle tell blocks apart well
+    # enough, and the size, the place (in thousandths of the size) and the support (likewise) share one number.
+    place = F.floor(F.col("place") * 1000 / F.col("n_shingles"))
+    support = F.least(F.round(F.col("support") * 1000), F.lit(0xFFFF)).cast("bigint")
+    sent = placed.select(
+        F.col("shingle").bitwiseAND(F.lit(-1 << 24)).alias("shingle"), "set",
+        (F.shiftleft("n_shingles", 24) + F.shiftleft(place, 16) + support).alias("traits")).repartition("shingle")
+    size, place = F.shiftright("traits", 24), F.shiftright("traits", 16).bitwiseAND(F.lit(0xFF))
+    largest = F.floor(F.col("size") * ((100 + SIMILARITY) * (1000 - place) - 1000 * SIMILARITY) / (1000 * SIMILARITY))
+    rows = sent.withColumn("size", size).withColumn("largest", largest)
+    by_size, block = Window.partitionBy("shingle").orderBy("traits", "set"), Window.partitionBy("shingle")
+    before = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select(
+        "shingle", "set", "traits", "size",
+        F.coalesce((F.lag("traits").over(by_size) == F.col("traits")) & (F.lag("set").over(by_size) == F.col("set")), F.lit(False)).alias("again"),
+        (F.lead("size").over(by_size) <= F.col("largest")).alias("has_larger"),
+        ((F.lag("size").over(by_size) * 100 >= F.col("size") * SIMILARITY) & (F.max("largest").over(before) >= F.col("size"))).alias("has_smaller"))
+    rows = rows.where("not again and (has_larger or has_smaller)").select(
+        "shingle", "set", "size", F.count("*").over(block).alias("n"),
+        F.max(F.struct(F.col("traits").bitwiseAND(F.lit(0xFFFF)), "set", "size")).over(block).alias("leader"))
+    near = F.least("size", "leader.size") * 100 >= F.greatest("size", "leader.size") * SIMILARITY
+    return rows.where("n > 1").select("shingle", "set", F.col("leader.set").alias("leader"), near.alias("near"))
+
+
 def _merged_groups(counts: np.ndarray, groups: int) -> np.ndarray:
     return counts if len(counts) == groups else counts.reshape(groups, -1).sum(1, dtype=np.int64)
 
@@ -196,7 +235,7 @@ def _similar(one: pd.Series, other: pd.Series) -> pd.Series:
 def _links_to_leaders(sets: DataFrame, postings: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between sets and the leaders of their blocks: bounded by their counts, then verified."""
     side = lambda table, name, *columns: table.select(F.col("set").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-    pairs = postings.where("set != leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
+    pairs = postings.where("near and set != leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
     counted = pairs.join(side(sets, "a", "counts", "n_shingles", "doc_id"), "a").join(side(sets, "b", "counts", "n_shingles", "doc_id"), "b")
     near = F.pandas_udf(_bounded, "boolean")("counts_a", "counts_b", F.col("n_shingles_a") + F.col("n_shingles_b"))
     possible = written(counted.where(near).select("a", "b", "doc_id_a", "doc_id_b"), "possible-pairs")
@@ -349,16 +388,13 @@ def duplicate_classes(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) ->
     columns are ignored. Rows without a ``doc_id`` stay too, but links through them may be missed.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signatures = written(_signatures(docs, _frequencies(docs)), "signatures")
+    frequencies = _frequencies(docs)
+    # The first shingles take more room than all else, so the texts are read once more for them.
+    signatures = written(_signatures(docs, frequencies).select("doc_id", "n_shingles", "set", "counts"), "signatures")
     filled = signatures.where("n_shingles > 0")
-    one_each = lambda *columns: filled.groupBy("set").agg(F.min(F.struct(*columns)).alias("own")).select("set", "own.*")
-    sets = written(one_each("doc_id", "n_shingles", "counts"), "sets")
-    block = Window.partitionBy("shingle")
-    # The support, a mean of logarithms, is kept to three decimals in two bytes: there is a posting for every fifth shingle.
-    support = F.round(F.col("support") * 1000).cast("smallint").alias("support")
-    postings = one_each("support", "first").select(F.explode("first").alias("shingle"), support, "set").select(
-        "shingle", "set", F.count("*").over(block).alias("n"), F.max(F.struct("support", "set")).over(block)["set"].alias("leader"))
-    postings = written(postings.where("n > 1").drop("n"), "postings")
+    own = F.min(F.struct("doc_id", "n_shingles", "counts")).alias("own")
+    sets = written(filled.groupBy("set").agg(own).select("set", "own.*"), "sets")
+    postings = written(_postings(docs, frequencies), "postings")
     links = written(_links_to_leaders(sets, postings, docs), "links")
     roots = connected_components(links).withColumnRenamed("node", "set")
     more = written(_links_between_classes(sets, postings, roots, docs, block_shingles), "more-links")

@@ -1,6 +1,7 @@
 """Classes of near copies equal those of a comparison of all pairs."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 
 from sensorflow.llm import near_duplicates
 from sensorflow.llm.components import connected_components
+from sensorflow.session import shared_dir
 
 
 def shingles(text):
@@ -116,3 +118,27 @@ def test_a_passage_that_few_documents_share_puts_them_in_no_common_block(spark):
     first = [shingle for row in signed for shingle in row["first"]]
     assert len(signed) == 6 and len(first) > 200
     assert len(set(first)) == len(first)
+
+
+def test_texts_that_are_just_similar_enough_are_linked(spark):
+    """A text and its beginning or end, with 80 and with 79 in 100 of its shingles."""
+    texts = []
+    for i in range(60):
+        words = [f"t{i}w{j}" for j in range(100 * (1 + i % 3) + 4)]
+        n = (80 - i % 2) * (1 + i % 3) + 4
+        texts += [" ".join(words), " ".join(words[:n] if i % 4 < 2 else words[-n:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    found = sorted(tuple(r) for r in near_duplicates.duplicate_classes(docs).collect())
+    assert found == expected(texts)
+    assert len({c for *_, c in found}) == 90
+
+
+def test_unrelated_texts_take_little_room(spark):
+    dice = random.Random(4)
+    texts = [" ".join(f"w{dice.randrange(10**6)}" for _ in range(1500)) for _ in range(200)]
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    size = lambda: sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+    before = size()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(2)
+    assert near_duplicates.duplicate_classes(docs).where("doc_id = component_id").count() == 200
+    assert 0 < size() - before < sum(map(len, texts)) / 10
