@@ -3,7 +3,8 @@
 Every string of the least length has an anchor: its short window with the smallest hash. Equal
 strings have equal anchors, so texts are compared around anchors that occur more than once. Where
 whole surroundings agree, all but the first are repeats; the others are sorted in shards, each with
-a suffix array whose neighbours' common prefixes show the strings that occur more than once.
+a suffix array whose neighbours' common prefixes show the strings that occur more than once. An anchor
+with more surroundings than a shard holds has its strings compared by their hashes, dealt to all tasks.
 """
 
 from __future__ import annotations
@@ -22,9 +23,12 @@ from sensorflow.llm.tables import written
 LEAST_BYTES = 100
 ANCHOR_BYTES = 24
 #: Anchors that a task compares before they are shuffled.
-LOCAL_ANCHORS = 1_000_000
-#: Bytes of surroundings that share a suffix array; those of one anchor are never parted.
-SHARD_BYTES = 4 << 20
+LOCAL_ANCHORS = 500_000
+#: Bytes of surroundings that share a suffix array, which takes about a hundred times as much memory. Those of one
+#: anchor are never parted; an anchor with more than that is crowded and not sorted.
+SHARD_BYTES = 1 << 20
+#: Texts that are cut at once.
+CUT_ROWS = 500
 
 _SURROUNDINGS = "anchor bigint, around bigint, id bigint, crc bigint, start int, end int, gone boolean"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -69,6 +73,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def flush() -> pa.RecordBatch:
         rows = np.concatenate(waiting, axis=1)
+        waiting.clear()
         anchor, around, ids, crc, start, end = rows[:, np.lexsort(rows[[4, 3, 2, 1, 0]])]
         new = np.append(True, (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1]))
         first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
@@ -94,7 +99,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 size += len(row)
             if size >= LOCAL_ANCHORS:
                 yield flush()
-                waiting, size = [], 0
+                size = 0
     if waiting:
         yield flush()
 
@@ -102,13 +107,13 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _repeated_in_shard(ids: np.ndarray, crcs: np.ndarray, starts: np.ndarray, pieces: list[bytes]) -> list[np.ndarray]:
     """``id, crc, start, end`` of the strings in ``pieces`` of texts that also occur earlier."""
     data = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)  # no byte of UTF-8
-    text = data.astype(np.int64) + 1
+    text = data.astype(np.uint16) + 1
     text[-1] = 0
     lengths = np.array([len(p) for p in pieces])
     first = np.cumsum(lengths + 1) - lengths - 1
     order = suffix_array(text)
-    shared = common_prefixes(data, order, LEAST_BYTES)
-    string = np.empty(len(data), np.int64)
+    shared = common_prefixes(data, order, LEAST_BYTES, LEAST_BYTES)
+    string = np.empty(len(data), np.int32)
     string[order] = np.cumsum(shared[order] < LEAST_BYTES)
     piece = np.repeat(np.arange(len(pieces)), lengths + 1)
     place = np.flatnonzero(np.arange(len(data)) + LEAST_BYTES <= (first + lengths)[piece])
@@ -149,9 +154,24 @@ def _sorted_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield flush()
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of the least length in ``piece``, as a hash with its place."""
+    for batch in batches:
+        ids, crcs, starts = (np.asarray(batch.column(i)) for i in range(1, 4))
+        for first_row, data, offsets in text_blocks(batch.column(4)):
+            hashes = RollingHash(data).windows(LEAST_BYTES)
+            row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(hashes)]
+            place = np.flatnonzero(np.arange(len(hashes)) + LEAST_BYTES <= offsets[row + 1])
+            row = row[place]
+            start = starts[first_row + row] + place - offsets[row]
+            columns = [hashes[place].view(np.int64), ids[first_row + row], crcs[first_row + row], start.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["string", "id", "crc", "start"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``carried, n_bytes, spans, kept`` of texts with their unsorted, overlapping spans."""
-    for batch in batches:
+    span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    for batch in (batch.slice(low, CUT_ROWS) for batch in batches for low in range(0, len(batch), CUT_ROWS)):
         sizes, spans, kept = [], [], []
         for text, own in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
             text, merged = text or b"", []
@@ -164,7 +184,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(text))
             spans.append([{"start": a, "end": b} for a, b in merged])
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-        span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(sizes, pa.int64()), pa.array(spans, span_type), pa.array(kept, pa.binary())], names=["carried", "n_bytes", "spans", "kept"])
 
 
@@ -188,13 +207,23 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None) -> DataFrame
     same = Window.partitionBy("gone", "anchor", "around").orderBy("id", "crc", "start")
     rows = keyed.select("id", "crc", "text").mapInArrow(_surroundings, _SURROUNDINGS)
     rows = rows.withColumn("mixed", ~F.col("gone") & (F.min("around").over(whole) != F.max("around").over(whole))).withColumn("place", F.rank().over(same))
-    rows = rows.withColumn("gone", F.col("gone") | (F.col("place") > 1)).where("gone or mixed")
-    found = written(rows.select("anchor", "id", "crc", "start", "end", "gone"), "surroundings")
-    wanted = found.where("not gone").groupBy("id", "crc").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("pieces"))
+    rows = rows.withColumn("again", F.col("gone") | (F.col("place") > 1)).where("again or mixed")
+    room = F.sum(F.when(~F.col("again"), F.col("end") - F.col("start"))).over(whole)
+    rows = rows.withColumn("crowded", ~F.col("again") & (room > SHARD_BYTES))
+    found = written(rows.select("anchor", "id", "crc", "start", "end", F.col("again").alias("gone"), "crowded"), "surroundings")
+
+    wanted = found.where("not gone").groupBy("id", "crc").agg(F.collect_list(F.struct("anchor", "start", "end", "crowded")).alias("pieces"))
     pieces = keyed.select("id", "crc", F.col("text").cast("binary").alias("text")).join(wanted, ["id", "crc"]).select("id", "crc", "text", F.explode("pieces").alias("p"))
-    pieces = pieces.select("p.anchor", "id", "crc", "p.start", F.substring("text", F.col("p.start") + 1, F.col("p.end") - F.col("p.start")).alias("piece"))
-    shards = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_shards, "id bigint, crc bigint, start int, end int")
-    spans = found.where("gone").select("id", "crc", "start", "end").unionByName(written(shards, "repeats"))
+    piece = F.substring("text", F.col("p.start") + 1, F.col("p.end") - F.col("p.start")).alias("piece")
+    pieces = pieces.select("p.anchor", "id", "crc", "p.start", piece, "p.crowded")
+    shards = pieces.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
+    repeats = shards.mapInArrow(_sorted_shards, "id bigint, crc bigint, start int, end int")
+    if not found.where("crowded").isEmpty():
+        # Both ways need the same columns, so Spark shuffles the texts once for the two.
+        strings = pieces.where("crowded").drop("crowded").mapInArrow(_strings, "string bigint, id bigint, crc bigint, start int")
+        later = strings.withColumn("place", F.rank().over(Window.partitionBy("string").orderBy("id", "crc", "start"))).where("place > 1")
+        repeats = repeats.unionByName(later.select("id", "crc", "start", (F.col("start") + LEAST_BYTES).alias("end")))
+    spans = found.where("gone").select("id", "crc", "start", "end").unionByName(written(repeats, "repeats"))
     spans = spans.groupBy("id", "crc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     carried = keyed.schema["carried"].dataType.simpleString()
     return keyed.join(spans, ["id", "crc"], "left").select("text", "carried", "spans").mapInArrow(_cut, f"carried {carried}, n_bytes bigint, spans {_SPANS}, kept binary")

@@ -34,7 +34,7 @@ def _induce(text: np.ndarray, small: np.ndarray, leftmost: np.ndarray, starts: n
     letters = len(starts) - 1
     marks = text[leftmost]
     mark_edges = np.searchsorted(marks, np.arange(letters + 1))
-    order = np.full(len(text), -1, np.int64)
+    order = np.full(len(text), -1, np.int32)
 
     def before(suffixes: np.ndarray, wanted: bool) -> np.ndarray:
         earlier = suffixes[suffixes > 0] - 1
@@ -63,18 +63,21 @@ def _induce(text: np.ndarray, small: np.ndarray, leftmost: np.ndarray, starts: n
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Suffixes of ``text`` in order; its last letter must be 0 and stand nowhere else."""
-    text = text.astype(np.int64)
+    """Suffixes of ``text`` in order; its last letter must be 0 and stand nowhere else.
+
+    Letters are below 65,536 and places below 2**31: short numbers take less room and are sorted faster.
+    """
+    text = text.astype(np.uint16)
     small = _small_types(text)
     is_leftmost = small.copy()
     is_leftmost[1:] &= ~small[:-1]
     is_leftmost[0] = False
-    leftmost = np.flatnonzero(is_leftmost)
+    leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
     starts = np.concatenate([[0], np.cumsum(np.bincount(text))])
     if len(leftmost) > 1:
         rough = _induce(text, small, leftmost[np.argsort(text[leftmost], kind="stable")], starts)
         rough = rough[is_leftmost[rough]]
-        names = np.empty(len(text), np.int64)
+        names = np.empty(len(text), np.int32)
         names[rough] = np.cumsum(np.append(False, ~_same_substrings(text, leftmost, rough)))
         # The names of the leftmost-smaller substrings form a shorter text, sorted in turn.
         leftmost = leftmost[suffix_order(names[leftmost])]
@@ -83,7 +86,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 def _same_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Whether neighbours in ``order`` have equal substrings up to their next leftmost-smaller suffix."""
-    length = np.zeros(len(text), np.int64)
+    length = np.zeros(len(text), np.int32)
     length[leftmost[:-1]] = np.diff(leftmost) + 1
     length[leftmost[-1]] = 1
     a, b = order[:-1], order[1:]
@@ -98,21 +101,31 @@ def _same_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
     return same
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """For each suffix by position: what it shares with the one before it in ``order``, up to ``most`` letters."""
+def common_prefixes(data: np.ndarray, order: np.ndarray, most: int, least: int = 0) -> np.ndarray:
+    """For each suffix by position: what it shares with the one before it in ``order``, up to ``most`` letters.
+
+    Fewer than ``least`` letters count as none, which saves the search for their number.
+    """
     hashes = RollingHash(data)
-    previous = np.full(len(data), -1, np.int64)
+    previous = np.full(len(data), -1, np.int32)
     previous[order[1:]] = order[:-1]
-    here = np.flatnonzero(previous >= 0)
+    here = np.flatnonzero(previous >= 0).astype(np.int32)
     there = previous[here]
-    shared = np.zeros(len(here), np.int64)
-    width = 1 << (most.bit_length() - 1)
+
+    def same(at: np.ndarray, offset: np.ndarray | int, width: int) -> np.ndarray:
+        a, b = here[at] + offset, there[at] + offset
+        return hashes.ranges(a, a + width) == hashes.ranges(b, b + width)
+
+    if least:
+        at = np.flatnonzero(np.maximum(here, there) + least <= len(data))
+        at = at[same(at, 0, least)]
+        here, there = here[at], there[at]
+    shared = np.full(len(here), least, np.int32)
+    width = (1 << (most - least).bit_length()) >> 1
     while width:
-        fits = np.maximum(here, there) + shared + width <= len(data)
-        at = np.flatnonzero(fits)
-        same = hashes.ranges(here[at] + shared[at], here[at] + shared[at] + width) == hashes.ranges(there[at] + shared[at], there[at] + shared[at] + width)
-        shared[at[same]] += width
+        at = np.flatnonzero(np.maximum(here, there) + shared + width <= len(data))
+        shared[at[same(at, shared[at], width)]] += width
         width //= 2
-    result = np.zeros(len(data), np.int64)
+    result = np.zeros(len(data), np.int32)
     result[here] = np.minimum(shared, most)
     return result

@@ -1,8 +1,10 @@
 """Removed bytes equal those of a search for every string."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorflow.llm import repeats
@@ -62,3 +64,25 @@ def test_repeated_rows_are_one_document(spark):
     rows = sorted((r.carried.doc_id or 0, len(r.kept)) for r in repeats.remove_repeats(table).collect())
     assert rows == [(0, 1), (1, 150), (1, 150), (2, 0)]
     assert repeats.remove_repeats(table.limit(0)).count() == 0
+
+
+def test_sorting_takes_little_memory():
+    dice = np.random.default_rng(2)
+    pieces = [dice.integers(97, 101, 170).astype(np.uint8).tobytes() for _ in range(24_000)]
+    rows = pa.RecordBatch.from_arrays([pa.array(range(len(pieces)))] * 2 + [pa.array([0] * len(pieces))] * 2 + [pa.array(pieces)], names=["anchor", "id", "crc", "start", "piece"])
+    tracemalloc.start()
+    try:
+        assert sum(len(b) for b in repeats._sorted_shards(iter([rows]))) == 0
+        assert tracemalloc.get_traced_memory()[1] < 200e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_one_line_in_many_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 2000)
+    dice = random.Random(3)
+    say = lambda n: "".join(dice.choice("abcdefgh ") for _ in range(n))
+    line, endings = say(90), [say(30) for _ in range(4)]
+    docs = [(i, say(dice.randrange(60)) + line + dice.choice(endings) + say(40)) for i in range(80)]
+    found = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id bigint, text string"), carry=["doc_id"])
+    assert sorted((r.carried.doc_id, r.n_bytes, sum(s["end"] - s["start"] for s in r.spans), bytes(r.kept)) for r in found.collect()) == expected(docs)
