@@ -64,7 +64,9 @@ def _presence(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 
 def _unit(presence: np.ndarray) -> np.ndarray:
-    return presence / np.maximum(np.sqrt(presence.sum(1, keepdims=True)), 1)
+    """Scale the rows to unit length, in place."""
+    presence /= np.maximum(np.sqrt(presence.sum(1, keepdims=True)), 1)
+    return presence
 
 
 @dataclass
@@ -118,18 +120,20 @@ def train(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, landm
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32))
     texts = pa.array([passage for r in sample for passage in r.passages])
     known = np.array([languages.index(r.lang) for r in sample for _ in r.passages])
-    # Presence takes a byte each; only a few passages at a time are weighted.
-    found = [(first + row, presence.astype(np.uint8)) for first, row, presence in _passages(texts)]
+    # Presence takes a bit each; only a few passages at a time are weighted.
+    found = [(first + row, np.packbits(presence.astype(bool), axis=1)) for first, row, presence in _passages(texts)]
     classes = known[np.concatenate([row for row, _ in found])]
     vectors = np.concatenate([presence for _, presence in found])
     chosen = np.random.default_rng(7).permutation(len(vectors))[:landmarks]
-    marks = _unit(vectors[chosen].astype(np.float32))
-    kernel = np.concatenate([_unit(vectors[low : low + 256].astype(np.float32)) @ marks.T for low in range(0, len(vectors), 256)]).astype(np.float64)
+    weighted = lambda packed: _unit(np.unpackbits(packed, axis=1).astype(np.float32))
+    marks = weighted(vectors[chosen])
+    kernel = np.concatenate([weighted(vectors[low : low + 256]) @ marks.T for low in range(0, len(vectors), 256)]).astype(np.float64)
     targets = np.where(classes[:, None] == np.arange(len(languages)), 1.0, 0.0)
     balance = 1 / np.bincount(classes, minlength=len(languages))[classes][:, None]
     ridge = RIDGE * kernel[chosen] / len(languages) + 1e-9 * np.eye(len(marks))
     coefficients = np.linalg.solve(kernel.T @ (balance * kernel) + ridge, kernel.T @ (balance * targets))
-    return LanguageModel(languages, (marks.T @ coefficients).astype(np.float32))
+    weights = [(marks[:, low : low + 1024].T @ coefficients).astype(np.float32) for low in range(0, FEATURES, 1024)]
+    return LanguageModel(languages, np.concatenate(weights))
 
 
 def identify(docs: DataFrame, model: LanguageModel, carry: list[str] | None = None) -> DataFrame:

@@ -1,5 +1,9 @@
 """Languages are told apart on documents that the model hasn't seen."""
 
+import tracemalloc
+
+from pyspark.sql import functions as F
+
 from sensorflow.llm import language
 from sensorflow.llm.jobs import document_languages
 
@@ -26,3 +30,14 @@ def test_without_labels_all_is_undetermined(spark):
     model = language.train(spark.createDataFrame([], "text string, lang string"))
     docs = spark.createDataFrame([(1, "word")], "doc_id bigint, text string")
     assert language.identify(docs, model).first().lang_pred == "und"
+
+
+def test_training_takes_little_memory(spark):
+    text = F.repeat(F.sha2(F.col("id").cast("string"), 256), 70)
+    labelled = spark.range(1600).select(text.alias("text"), F.concat(F.lit("x"), F.col("id") % 4).alias("lang"))
+    tracemalloc.start()
+    try:
+        assert len(language.train(labelled).languages) == 4
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
